@@ -22,7 +22,8 @@ _LOCAL_FOLDERS: dict[str, str] = {}
 
 
 def build_session(app_name: str = "audience-lake", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the settings every job here assumes.
 
     UTC session time (all calendar logic is UTC), adaptive execution with partition
@@ -40,6 +41,8 @@ def build_session(app_name: str = "audience-lake", master: str | None = None,
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
