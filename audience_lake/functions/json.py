@@ -39,32 +39,40 @@ def finite(x: Column) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
-def parse_fields(text: Column, fields: list[tuple[str, str]], whole_decimals: bool = False) -> list[Column]:
-    """Typed columns for top-level JSON fields of an object held in ``text``.
+def parse_object(df: DataFrame, text: str, fields: list[tuple[str, str]],
+                 whole_decimals: bool = False, prefix: str = "") -> DataFrame:
+    """Add typed columns for top-level JSON fields of an object held in column ``text``.
 
     ``fields`` are (name, type) pairs with type ``string``, ``bigint`` or ``double``.
     Names are matched case-sensitively; other keys are ignored. A ``bigint`` field
     takes JSON integers only; with ``whole_decimals`` it also takes numbers with a
     zero fraction such as ``3.0``. A ``double`` field takes any JSON number. A value
     of the wrong JSON type nulls only its own field. Text that is not one JSON object
-    gives NULL in every field.
+    gives NULL in every field. A boolean ``_is_object`` column is added as well.
+
+    The parse runs in its own projection and the fields are taken from it in the next
+    one: Spark does not merge projections that would repeat an expensive expression,
+    so each message is parsed once, not once per field.
     """
-    is_object = is_json_object(text)
-    parsed = F.from_json(text, ddl(fields))
+    src = F.col(text)
+    parsed_cols = [is_json_object(src).alias("_is_object"),
+                   F.from_json(src, ddl(fields)).alias("_parsed")]
+    longs = [name for name, kind in fields if kind == "bigint"]
+    if whole_decimals and longs:
+        parsed_cols.append(F.from_json(src, ddl([(n, "double") for n in longs])).alias("_as_double"))
+    staged = df.select("*", *parsed_cols)
     out = []
-    if whole_decimals:
-        longs = [name for name, kind in fields if kind == "bigint"]
-        as_double = F.from_json(text, ddl([(n, "double") for n in longs]))
     for name, kind in fields:
-        value = parsed[name]
+        value = F.col("_parsed")[name]
         if kind == "double":
             value = finite(value)
         elif kind == "bigint" and whole_decimals:
-            d = finite(as_double[name])
+            d = finite(F.col("_as_double")[name])
             whole = F.when((d == F.floor(d)) & (F.abs(d) < F.lit(9.2e18)), d.cast("bigint"))
             value = F.coalesce(value, whole)
-        out.append(F.when(is_object, value).alias(name))
-    return out
+        out.append(F.when(F.col("_is_object"), value).alias(prefix + name))
+    keep = [F.col(f"`{c}`") for c in df.columns]
+    return staged.select(*keep, F.col("_is_object"), *out)
 
 
 def iso_timestamp(ts: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from audience_lake.functions.calendar import calendar_parts
-from audience_lake.functions.json import is_json_object, parse_fields, utf8_text
+from audience_lake.functions.json import is_json_object, parse_object, utf8_text
 from audience_lake.schemas import NARROW_PAYLOAD, TABLE_TOPICS, WIDE_PAYLOAD
 
 
@@ -53,13 +53,14 @@ def typed_bronze(log: DataFrame, wide: bool = False, ingested_at: Column | None
     fields = WIDE_PAYLOAD if wide else NARROW_PAYLOAD
     ingested = ingested_at if ingested_at is not None else F.current_timestamp()
     env = project_envelope(log).withColumn("ingested_at", ingested)
-    text = utf8_text(F.col("value"))
-    parsed = env.select(
+    decoded = env.select("kafka_key", "kafka_timestamp", "kafka_partition", "kafka_offset",
+                         "ingested_at", utf8_text(F.col("value")).alias("_text"))
+    with_fields = parse_object(decoded, "_text", fields, whole_decimals=wide)
+    corrupt = ([F.when(F.col("_text").isNotNull() & ~F.col("_is_object"), F.col("_text"))
+                .alias("_corrupt_record")] if wide else [])
+    parsed = with_fields.select(
         "kafka_key", "kafka_timestamp", "kafka_partition", "kafka_offset", "ingested_at",
-        *parse_fields(text, fields, whole_decimals=wide),
-        *([F.when(text.isNotNull() & ~is_json_object(text), text).alias("_corrupt_record")]
-          if wide else []),
-    )
+        *[name for name, _ in fields], *corrupt)
     fixes = {"report_type": F.coalesce(F.col("report_type"), F.lit("unknown"))}
     if wide:
         fixes["source"] = F.coalesce(F.col("source"), F.col("sessionSource"))

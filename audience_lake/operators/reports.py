@@ -172,10 +172,11 @@ def late_arrivals(hits: DataFrame) -> DataFrame:
 def approx_daily_users(hits: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC day: exact distinct hits and a HyperLogLog++ estimate of distinct users.
 
-    The estimate keeps a fixed-size sketch per day, so its cost does not grow with the
-    number of users; ``rsd`` is the target relative standard deviation.
+    Hits are de-duplicated on ``event_id`` first, so the exact count is a plain count
+    and the estimate keeps one fixed-size sketch per day and task, whose cost does not
+    grow with the number of users. ``rsd`` is the target relative standard deviation.
     """
-    return (hits.select(yyyymmdd(F.col("ts")).alias("date"), "event_id", "user_id")
-            .groupBy("date")
-            .agg(F.count_distinct("event_id").alias("hits"),
+    events = hits.select("event_id", "ts", "user_id").dropDuplicates(["event_id"])
+    return (events.groupBy(yyyymmdd(F.col("ts")).alias("date"))
+            .agg(F.count(F.lit(1)).alias("hits"),
                  F.approx_count_distinct("user_id", rsd).cast("double").alias("active_users_est")))
