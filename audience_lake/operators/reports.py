@@ -5,10 +5,11 @@ any of the standard metrics; the live reports and the daily history report are
 presets of it. Hits delivered twice share an ``event_id`` and count once.
 
 Plan shape: hits are pruned to the needed columns and filtered by time at the scan,
-de-duplicated on ``event_id`` (one shuffle), then aggregated by the dimensions. The
-distinct counts (users, sessions, engaged sessions...) are planned by Spark as one
-expanded aggregate with partial aggregation, so hot groups such as the home page or
-a crawler's user id are combined on the map side before they are shuffled.
+copies removed (one shuffle), folded to one row per dimensions, session and user
+(hash aggregate, combined map-side), then aggregated by the dimensions. The distinct
+counts (users, sessions, engaged sessions...) are planned by Spark as one expanded
+aggregate with partial aggregation over those session rows, so hot groups such as the
+home page or a crawler's user id are combined on the map side before any shuffle.
 """
 
 from __future__ import annotations
@@ -32,19 +33,30 @@ def _seconds(msec_sum: Column) -> Column:
     return msec_sum.cast("double") / F.lit(1000.0)
 
 
-# Partial aggregates every metric is derived from.
-_PARTS = {
+# Per-session partial aggregates: a hit's session and user are fixed, so counts over
+# events fold into one row per (dimensions, session, user) before any distinct count.
+_SESSION_PARTS = {
     "events": lambda: F.count(F.lit(1)),
     "page_views": lambda: F.count_if(F.col("eventName") == PAGE_VIEW_EVENT),
-    "users": lambda: F.count_distinct(F.col("user_id")),
-    "sessions": lambda: F.count_distinct(F.col("session_id")),
-    "new_users": lambda: F.count_distinct(
-        F.when(F.col("eventName") == FIRST_VISIT_EVENT, F.col("user_id"))),
-    "engaged_sessions": lambda: F.count_distinct(
-        F.when(F.col("session_engaged"), F.col("session_id"))),
-    "scrolled_users": lambda: F.count_distinct(
-        F.when(F.col("eventName") == SCROLL_EVENT, F.col("user_id"))),
     "engagement_msec": lambda: F.sum(F.coalesce(F.col("engagement_msec"), F.lit(0))),
+    "engaged": lambda: F.bool_or(F.coalesce(F.col("session_engaged"), F.lit(False))),
+    "first_visit": lambda: F.bool_or(F.col("eventName") == FIRST_VISIT_EVENT),
+    "scrolled": lambda: F.bool_or(F.col("eventName") == SCROLL_EVENT),
+}
+
+# Group-level partial aggregates every metric is derived from, over session rows.
+_PARTS = {
+    "events": (("events",), lambda: F.sum("_events")),
+    "page_views": (("page_views",), lambda: F.sum("_page_views")),
+    "engagement_msec": (("engagement_msec",), lambda: F.sum("_engagement_msec")),
+    "users": ((), lambda: F.count_distinct(F.col("user_id"))),
+    "sessions": ((), lambda: F.count_distinct(F.col("session_id"))),
+    "new_users": (("first_visit",),
+                  lambda: F.count_distinct(F.when(F.col("_first_visit"), F.col("user_id")))),
+    "engaged_sessions": (("engaged",),
+                         lambda: F.count_distinct(F.when(F.col("_engaged"), F.col("session_id")))),
+    "scrolled_users": (("scrolled",),
+                       lambda: F.count_distinct(F.when(F.col("_scrolled"), F.col("user_id")))),
 }
 
 
@@ -96,19 +108,30 @@ def unique_hits(hits: DataFrame, dimensions: list[str], start=None, end=None,
         df = df.filter(F.col("received_at") <= F.lit(received_by))
     stored = [d for d in dimensions if d != "date"]
     cols = list(dict.fromkeys(HIT_COLUMNS + stored))
-    df = df.select(*cols).dropDuplicates(["event_id"])
+    # Rows sharing an event_id are identical copies, so a distinct over the pruned
+    # columns removes them; unlike dropDuplicates it plans as a code-generated hash
+    # aggregate (no sort, no per-column first()).
+    df = df.select(*cols).distinct()
     if "date" in dimensions:
         df = df.withColumn("date", yyyymmdd(F.col("ts")))
     return df
 
 
 def aggregate_report(events: DataFrame, dimensions: list[str], metrics: list[str]) -> DataFrame:
-    """Group unique hits by ``dimensions`` (stored text, NULL its own group) and compute ``metrics``."""
+    """Group unique hits by ``dimensions`` (stored text, NULL its own group) and compute ``metrics``.
+
+    Two aggregations: first one row per dimensions, session and user (event counts,
+    engagement time and flags, combined map-side), then the group level, where the
+    distinct counts of users and sessions run over session rows instead of events.
+    """
     unknown = [m for m in metrics if m not in METRICS]
     if unknown:
         raise ValueError(f"unknown metrics: {unknown}; known: {sorted(METRICS)}")
     needed = list(dict.fromkeys(p for m in metrics for p in METRICS[m].parts))
-    grouped = events.groupBy(*dimensions).agg(*[_PARTS[p]().alias(f"_{p}") for p in needed])
+    session_parts = list(dict.fromkeys(sp for p in needed for sp in _PARTS[p][0]))
+    sessions = events.groupBy(*dimensions, "session_id", "user_id").agg(
+        *[_SESSION_PARTS[sp]().alias(f"_{sp}") for sp in session_parts])
+    grouped = sessions.groupBy(*dimensions).agg(*[_PARTS[p][1]().alias(f"_{p}") for p in needed])
     parts = {p: F.col(f"_{p}") for p in needed}
     return grouped.select(*dimensions, *[METRICS[m].value(parts).cast(METRICS[m].kind).alias(m)
                                          for m in metrics])
@@ -160,7 +183,7 @@ def snapshot_of_live_reports(hits: DataFrame, as_of: dt.datetime) -> DataFrame:
 def late_arrivals(hits: DataFrame) -> DataFrame:
     """Per event day: events, late arrivals (received on a later UTC day), early ones
     (received before the event time) and the longest delay in seconds."""
-    events = hits.select("event_id", "ts", "received_at").dropDuplicates(["event_id"])
+    events = hits.select("event_id", "ts", "received_at").distinct()
     delay = (F.unix_micros("received_at") - F.unix_micros("ts")).cast("double") / F.lit(1e6)
     return (events.groupBy(yyyymmdd(F.col("ts")).alias("date"))
             .agg(F.count(F.lit(1)).alias("events"),
@@ -172,11 +195,11 @@ def late_arrivals(hits: DataFrame) -> DataFrame:
 def approx_daily_users(hits: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC day: exact distinct hits and a HyperLogLog++ estimate of distinct users.
 
-    Hits are de-duplicated on ``event_id`` first, so the exact count is a plain count
+    Copies of a hit are removed first (they are identical rows), so the exact count is a plain count
     and the estimate keeps one fixed-size sketch per day and task, whose cost does not
     grow with the number of users. ``rsd`` is the target relative standard deviation.
     """
-    events = hits.select("event_id", "ts", "user_id").dropDuplicates(["event_id"])
+    events = hits.select("event_id", "ts", "user_id").distinct()
     return (events.groupBy(yyyymmdd(F.col("ts")).alias("date"))
             .agg(F.count(F.lit(1)).alias("hits"),
                  F.approx_count_distinct("user_id", rsd).cast("double").alias("active_users_est")))
