@@ -129,8 +129,12 @@ def aggregate_report(events: DataFrame, dimensions: list[str], metrics: list[str
         raise ValueError(f"unknown metrics: {unknown}; known: {sorted(METRICS)}")
     needed = list(dict.fromkeys(p for m in metrics for p in METRICS[m].parts))
     session_parts = list(dict.fromkeys(sp for p in needed for sp in _PARTS[p][0]))
-    sessions = events.groupBy(*dimensions, "session_id", "user_id").agg(
-        *[_SESSION_PARTS[sp]().alias(f"_{sp}") for sp in session_parts])
+    keys = [*dimensions, "session_id", "user_id"]
+    if session_parts:
+        sessions = events.groupBy(*keys).agg(
+            *[_SESSION_PARTS[sp]().alias(f"_{sp}") for sp in session_parts])
+    else:
+        sessions = events.select(*keys).distinct()
     grouped = sessions.groupBy(*dimensions).agg(*[_PARTS[p][1]().alias(f"_{p}") for p in needed])
     parts = {p: F.col(f"_{p}") for p in needed}
     return grouped.select(*dimensions, *[METRICS[m].value(parts).cast(METRICS[m].kind).alias(m)
