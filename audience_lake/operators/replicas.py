@@ -88,24 +88,43 @@ def typed_current_state(latest: DataFrame, table_name: str, fields: list[tuple[s
     return rows.select("id", *cols, "kafka_partition", "kafka_offset")
 
 
-def changes(log: DataFrame) -> DataFrame:
+def changes(log: DataFrame, bucket: str = "hour") -> DataFrame:
     """Messages that changed their row: value differs byte for byte from the previous
     message of the same table and id (broker time, partition, offset order). The first
     message of a row and identical resends are not changes.
 
-    A row's history is a handful of snapshots, so the window partitions stay small;
-    Spark's window operator spills if one ever grows large.
+    A row that is updated all the time must not gather in one task, so messages are
+    cut into time buckets (``date_trunc(bucket, kafka_timestamp)``). The previous
+    message inside a bucket comes from a window over that bucket only; for the first
+    message of a bucket it is the last message of the row's previous non-empty
+    bucket, found by a window over per-bucket summaries (one row per bucket).
     """
-    msgs = id_keyed_messages(log)
-    w = Window.partitionBy("table_name", "id").orderBy(*MESSAGE_ORDER)
-    return (msgs
-            .withColumn("prev_value", F.lag("value").over(w))
-            .withColumn("previous_partition", F.lag("kafka_partition").over(w))
-            .withColumn("previous_offset", F.lag("kafka_offset").over(w))
-            .filter(F.col("previous_offset").isNotNull()
-                    & ~F.col("value").eqNullSafe(F.col("prev_value")))
+    msgs = id_keyed_messages(log).withColumn(
+        "_bucket", F.date_trunc(bucket, F.col("kafka_timestamp")))
+    row_key = ["table_name", "id"]
+    order = [F.col(c) for c in MESSAGE_ORDER]
+    inner_w = Window.partitionBy(*row_key, "_bucket").orderBy(*order)
+    inner = (msgs
+             .withColumn("_prev", F.lag(F.struct(F.col("value").alias("value"),
+                                                 F.col("kafka_partition").alias("p"),
+                                                 F.col("kafka_offset").alias("o"))).over(inner_w)))
+    summary = (msgs.groupBy(*row_key, "_bucket")
+               .agg(F.max_by(F.struct(F.col("value").alias("value"),
+                                      F.col("kafka_partition").alias("p"),
+                                      F.col("kafka_offset").alias("o")),
+                             F.struct(*order)).alias("_last")))
+    outer_w = Window.partitionBy(*row_key).orderBy("_bucket")
+    carried = (summary.withColumn("_carried", F.lag("_last").over(outer_w))
+               .select(*row_key, "_bucket", "_carried"))
+    firsts = inner.filter(F.col("_prev").isNull()).join(carried, [*row_key, "_bucket"], "left") \
+        .withColumn("_prev", F.col("_carried")).drop("_carried")
+    rest = inner.filter(F.col("_prev").isNotNull())
+    both = rest.unionByName(firsts)
+    return (both.filter(F.col("_prev").isNotNull()
+                        & ~F.col("value").eqNullSafe(F.col("_prev.value")))
             .select("table_name", "id", "kafka_timestamp", "kafka_partition", "kafka_offset",
-                    "previous_partition", "previous_offset"))
+                    F.col("_prev.p").alias("previous_partition"),
+                    F.col("_prev.o").alias("previous_offset")))
 
 
 def newest_snapshot(log: DataFrame, topics: list[str] = KEYLESS_TOPICS) -> DataFrame:

@@ -194,3 +194,17 @@ def test_landed_period_names(spark):
     listing = spark.createDataFrame([(folder + n,) for n in names], "path string")
     got = sorted(r["period"] for r in periods.landed_periods(listing, folder).collect())
     assert got == ["2024-01", "2024-05 (1)", "2024-10", "2024-13"]
+
+
+def test_change_log_across_buckets(spark):
+    # Replication messages made up for the test: one row updated across hours.
+    t = dt.datetime(2025, 10, 1, 8, 0, tzinfo=UTC)
+    vals = [("a", 0), ("a", 10), ("b", 20), ("b", 65), ("c", 130), ("c", 131), ("a", 300)]
+    rows = [(b"7", v.encode(), "ops.users", 0, i, t + dt.timedelta(minutes=m), 0)
+            for i, (v, m) in enumerate(vals)]
+    rows.append((b"x", b"z", "ops.users", 0, 99, t, 0))
+    log = log_frame(spark, rows)
+    for bucket in ("hour", "minute", "year"):
+        got = sorted((r["kafka_offset"], r["previous_offset"])
+                     for r in replicas.changes(log, bucket).collect())
+        assert got == [(2, 1), (4, 3), (6, 5)], bucket
