@@ -73,23 +73,25 @@ def read_log(spark: SparkSession, log: MessageLog, topics: list[str] | None = No
     return df
 
 
-def stream_log(spark: SparkSession, log: MessageLog, max_per_trigger: int | None = None,
+def stream_log(spark: SparkSession, log: MessageLog, max_offsets_per_trigger: int | None = None,
+               max_files_per_trigger: int | None = None,
                topics: list[str] | None = None) -> DataFrame:
     """Streaming read of a message log from its first offset.
 
-    ``max_per_trigger`` bounds each micro-batch: offsets for Kafka
-    (``maxOffsetsPerTrigger``), files for a Parquet log (``maxFilesPerTrigger``).
+    Each micro-batch is bounded by ``max_offsets_per_trigger`` for Kafka
+    (``maxOffsetsPerTrigger``, spread over all topic partitions) and by
+    ``max_files_per_trigger`` for a Parquet log (``maxFilesPerTrigger``).
     """
     if log.kind == "kafka":
         reader = (spark.readStream.format("kafka").options(**log.options)
                   .option("startingOffsets", "earliest").option("failOnDataLoss", "false"))
-        if max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         df = reader.load()
     else:
         reader = spark.readStream.schema(MESSAGE_LOG_SCHEMA)
-        if max_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         df = reader.parquet(_glob_of(log.path))
     if topics is not None:
         df = df.filter(F.col("topic").isin(*topics))

@@ -23,7 +23,9 @@ log = logging.getLogger(__name__)
 
 
 def land_raw_bronze(spark: SparkSession, source: MessageLog, bronze_root: str, checkpoint: str,
-                    topics: dict[str, str] = TABLE_TOPICS, max_per_trigger: int | None = None,
+                    topics: dict[str, str] = TABLE_TOPICS,
+                    max_offsets_per_trigger: int | None = 50_000,
+                    max_files_per_trigger: int | None = None,
                     trigger: dict | None = None, isolate_topics: bool = False,
                     wait: bool = True) -> list[StreamingQuery]:
     """Append every replication message as raw JSON text with lineage."""
@@ -37,7 +39,8 @@ def land_raw_bronze(spark: SparkSession, source: MessageLog, bronze_root: str, c
         plans = [(list(topics), bronze_root, RAW_BRONZE_PARTITIONS, "all")]
     queries = []
     for group, root, partition_by, name in plans:
-        stream = stream_log(spark, source, max_per_trigger, topics=group)
+        stream = stream_log(spark, source, max_offsets_per_trigger, max_files_per_trigger,
+                            topics=group)
         rows = raw_bronze(stream, {t: topics[t] for t in group})
         if isolate_topics:
             rows = rows.drop("table_name")

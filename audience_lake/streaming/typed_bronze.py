@@ -3,7 +3,7 @@
 The log is read from its first offset over every partition; progress lives in the
 query checkpoint, committed together with the files by the Parquet file sink, so a
 stop and restart adds no duplicate and loses no message. Each trigger is bounded
-(``max_per_trigger``) and an empty trigger writes nothing. The quarantine of
+(``max_offsets_per_trigger`` for Kafka, ``max_files_per_trigger`` for a Parquet log) and an empty trigger writes nothing. The quarantine of
 unparseable messages is a second query over the same log with its own checkpoint.
 """
 
@@ -28,7 +28,8 @@ def _start(df, root: str, checkpoint: str, partition_by: list[str], trigger: dic
 
 
 def land_typed_bronze(spark: SparkSession, log: MessageLog, bronze_root: str, checkpoint: str,
-                      wide: bool = False, max_per_trigger: int | None = 50_000,
+                      wide: bool = False, max_offsets_per_trigger: int | None = 50_000,
+                      max_files_per_trigger: int | None = None,
                       trigger: dict | None = None, wait: bool = True) -> StreamingQuery:
     """Append every report message to typed Bronze, partitioned by ingest date and type.
 
@@ -36,7 +37,7 @@ def land_typed_bronze(spark: SparkSession, log: MessageLog, bronze_root: str, ch
     ``{"processingTime": "60 seconds"}`` to keep polling. With ``wait`` the call
     returns when the query has stopped.
     """
-    stream = stream_log(spark, log, max_per_trigger)
+    stream = stream_log(spark, log, max_offsets_per_trigger, max_files_per_trigger)
     query = _start(typed_bronze(stream, wide=wide), bronze_root, checkpoint,
                    TYPED_BRONZE_PARTITIONS, trigger or {"availableNow": True})
     if wait:
@@ -45,10 +46,11 @@ def land_typed_bronze(spark: SparkSession, log: MessageLog, bronze_root: str, ch
 
 
 def land_quarantine(spark: SparkSession, log: MessageLog, quarantine_root: str, checkpoint: str,
-                    max_per_trigger: int | None = 50_000, trigger: dict | None = None,
+                    max_offsets_per_trigger: int | None = 50_000,
+                    max_files_per_trigger: int | None = None, trigger: dict | None = None,
                     wait: bool = True) -> StreamingQuery:
     """Append unparseable report messages, with the reason, beside typed Bronze."""
-    stream = stream_log(spark, log, max_per_trigger)
+    stream = stream_log(spark, log, max_offsets_per_trigger, max_files_per_trigger)
     out = corrupt_messages(stream).withColumn("quarantined_at", F.current_timestamp())
     query = _start(out, quarantine_root, checkpoint, ["reason"], trigger or {"availableNow": True})
     if wait:

@@ -49,7 +49,7 @@ def test_typed_bronze_small_triggers_land_everything(spark, scratch):
     log_dir, bronze, ckpt = (os.path.join(scratch, d) for d in ("log", "bronze", "ckpt"))
     for i, v in enumerate(FIRST):
         write_log(spark, message_rows([v], first_offset=i), log_dir)
-    land_typed_bronze(spark, MessageLog.parquet(log_dir), bronze, ckpt, max_per_trigger=1)
+    land_typed_bronze(spark, MessageLog.parquet(log_dir), bronze, ckpt, max_files_per_trigger=1)
     assert read_lake(spark, [bronze], typed_bronze_ddl()).count() == len(FIRST)
 
 
@@ -86,3 +86,16 @@ def test_raw_bronze_isolated_topics_keep_the_same_layout(spark, scratch):
     land_raw_bronze(spark, MessageLog.parquet(log_dir), bronze, ckpt, isolate_topics=True)
     landed = read_lake(spark, [bronze], RAW_BRONZE_DDL)
     assert sorted(r["table_name"] for r in landed.collect()) == ["programs", "users"]
+
+
+def test_batch_read_honours_offset_ranges_per_partition(spark, scratch):
+    from audience_lake.sources.message_log import _offsets_json, read_log
+    log_dir = os.path.join(scratch, "log")
+    rows = (message_rows(["{}"] * 10, partition=0) + message_rows(["{}"] * 10, partition=1))
+    write_log(spark, rows, log_dir)
+    got = read_log(spark, MessageLog.parquet(log_dir),
+                   starting={("web.reports", 0): 3}, ending={("web.reports", 0): 6})
+    offsets = sorted((r["partition"], r["offset"]) for r in got.collect())
+    assert [o for p, o in offsets if p == 0] == [3, 4, 5]
+    assert [o for p, o in offsets if p == 1] == list(range(10))
+    assert _offsets_json({("t", 0): 5, ("t", 2): 7}) == '{"t": {"0": 5, "2": 7}}'
