@@ -1,9 +1,10 @@
 """Bronze to Silver: clean, deduplicate, enrich.
 
 Cleaning and enrichment are projections. Deduplication keeps the newest message per
-grain with ``max_by`` inside a hash aggregate, which Spark pre-aggregates on the map
-side: a hot grain (one report row republished in every snapshot) collapses to one
-row per task before the shuffle instead of being sorted as a whole in one task.
+grain with a grouped ``max_by``, which Spark pre-aggregates on the map side: a hot
+grain (one report row republished in every snapshot) collapses to one row per task
+before the shuffle instead of gathering in one task. Because the kept row holds
+strings, Spark plans it as a sort-based aggregate on both sides of the shuffle.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from audience_lake.functions.calendar import calendar_parts
 from audience_lake.functions.numbers import decimal_text, metric_double
 from audience_lake.functions.text import lower_trim, null_if_in
 from audience_lake.schemas import (
-    MESSAGE_ORDER, SILVER_COLUMNS, SILVER_DEDUP_KEYS, SILVER_HISTORY_KEYS, SILVER_METRICS,
+    CALENDAR_COLUMNS, MESSAGE_ORDER, SILVER_COLUMNS, SILVER_DEDUP_KEYS, SILVER_HISTORY_KEYS,
+    SILVER_METRICS,
 )
 
 # Placeholder values that mean "no value", per column, after normalisation.
@@ -100,7 +102,7 @@ def enrich(df: DataFrame, transformed_at: Column | None = None) -> DataFrame:
 def keep_newest(df: DataFrame, keys: list[str], order: list[str] = MESSAGE_ORDER) -> DataFrame:
     """One row per ``keys`` (NULLs equal): the row greatest in ``order``.
 
-    A hash aggregate with ``max_by``, so it combines on the map side.
+    A grouped ``max_by``, so it combines on the map side before the shuffle.
     """
     rest = [c for c in df.columns if c not in keys]
     winner = F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in order]))
@@ -130,7 +132,8 @@ def silver_wide(bronze_wide: DataFrame, keys: list[str],
     """Wide typed Bronze to Silver, keeping every emitted dimension and metric."""
     extra = ["engagedSessions", "scrolledUsers", "eventCountPerUser", "userEngagementDuration"]
     out = enrich(keep_newest(clean(bronze_wide, extra), keys), transformed_at)
-    return out.select(*bronze_wide.columns, "transformed_at", "device_category_fr",
+    kept = [c for c in bronze_wide.columns if c not in CALENDAR_COLUMNS]
+    return out.select(*kept, "transformed_at", "device_category_fr",
                       "is_new_user", "bounce_rate_pct", "avg_session_duration_min")
 
 

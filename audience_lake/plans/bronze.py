@@ -38,9 +38,12 @@ def table_log(root: str) -> MessageLog:
 
 
 def _typed_columns(wide: bool) -> list[str]:
+    """Columns a typed Bronze job returns; the wide table keeps its ingest-date parts
+    as partition folders only."""
     fields = WIDE_PAYLOAD if wide else NARROW_PAYLOAD
-    return (LINEAGE_COLUMNS + [n for n, _ in fields] + (["_corrupt_record"] if wide else [])
-            + CALENDAR_COLUMNS)
+    if wide:
+        return LINEAGE_COLUMNS + [n for n, _ in fields] + ["_corrupt_record"]
+    return LINEAGE_COLUMNS + [n for n, _ in fields] + CALENDAR_COLUMNS
 
 
 def stream_typed_bronze(spark: SparkSession, root: str) -> DataFrame:
