@@ -143,10 +143,22 @@ def newest_snapshot(log: DataFrame, topics: list[str] = KEYLESS_TOPICS) -> DataF
                     F.col("value").cast("string").alias("raw_json")))
 
 
-def smallest_ids(df: DataFrame, n: int, key: str = "id") -> DataFrame:
+def smallest_ids(df: DataFrame, n: int, key: str = "id", margin: float = 0.05) -> DataFrame:
     """The ``n`` rows with the smallest ``key``: an ordered, opt-in cap.
 
-    Planned as a top-k (each task keeps its own ``n`` smallest, then one merge), so
-    only ``n`` rows per task move.
+    An ordered limit over a large table would send ``n`` rows from every input
+    partition to one task. Instead a threshold is chosen with ``percentile_approx``
+    slightly above the wanted fraction, only rows at or below it are kept (about
+    ``n`` of them), and the exact ordered limit runs on those. If the estimate falls
+    short the fraction is widened and tried again, so the result is always exact.
     """
-    return df.orderBy(F.col(key).asc()).limit(n)
+    total = df.count()
+    if total <= n:
+        return df
+    fraction = min(1.0, n / total * (1 + margin) + 1.0 / total)
+    while True:
+        threshold = df.agg(F.percentile_approx(key, fraction, 10_000).alias("t")).first()["t"]
+        candidates = df.filter(F.col(key) <= F.lit(threshold))
+        if fraction >= 1.0 or candidates.count() >= n:
+            return candidates.orderBy(F.col(key).asc()).limit(n)
+        fraction = min(1.0, fraction * 2)

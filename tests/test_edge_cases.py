@@ -208,3 +208,11 @@ def test_change_log_across_buckets(spark):
         got = sorted((r["kafka_offset"], r["previous_offset"])
                      for r in replicas.changes(log, bucket).collect())
         assert got == [(2, 1), (4, 3), (6, 5)], bucket
+
+
+def test_smallest_ids_is_exact(spark):
+    df = spark.range(0, 20_000, 1, 16).select((F.col("id") * 7 % 20_011).alias("id"))
+    for n in (1, 10, 999, 5_000, 20_000, 30_000):
+        got = [r["id"] for r in replicas.smallest_ids(df, n).collect()]
+        want = sorted(r["id"] for r in df.collect())[:n]
+        assert sorted(got) == want, n
