@@ -5,11 +5,11 @@ any of the standard metrics; the live reports and the daily history report are
 presets of it. Hits delivered twice share an ``event_id`` and count once.
 
 Plan shape: hits are pruned to the needed columns and filtered by time at the scan,
-copies removed (one shuffle), folded to one row per dimensions, session and user
-(hash aggregate, combined map-side), then aggregated by the dimensions. The distinct
-counts (users, sessions, engaged sessions...) are planned by Spark as one expanded
-aggregate with partial aggregation over those session rows, so hot groups such as the
-home page or a crawler's user id are combined on the map side before any shuffle.
+copies removed (one shuffle), then folded twice: one row per (dimensions, session)
+and one per (dimensions, user), each a hash aggregate combined on the map side, so
+hot groups such as the home page or a crawler's user id shrink before any shuffle.
+A last aggregation per dimensions counts and sums the stacked folds: distinct counts
+become plain counts and no row is expanded per distinct column.
 """
 
 from __future__ import annotations
@@ -33,31 +33,41 @@ def _seconds(msec_sum: Column) -> Column:
     return msec_sum.cast("double") / F.lit(1000.0)
 
 
-# Per-session partial aggregates: a hit's session and user are fixed, so counts over
-# events fold into one row per (dimensions, session, user) before any distinct count.
-_SESSION_PARTS = {
+# Each metric part is computed on one of two folds of the unique hits: one row per
+# (dimensions, session) or one row per (dimensions, user). Counting those rows gives
+# the distinct counts, so no distinct aggregate (and no row expansion) is needed.
+_SESSION_FOLD = {
     "events": lambda: F.count(F.lit(1)),
     "page_views": lambda: F.count_if(F.col("eventName") == PAGE_VIEW_EVENT),
     "engagement_msec": lambda: F.sum(F.coalesce(F.col("engagement_msec"), F.lit(0))),
     "engaged": lambda: F.bool_or(F.coalesce(F.col("session_engaged"), F.lit(False))),
+}
+_USER_FOLD = {
     "first_visit": lambda: F.bool_or(F.col("eventName") == FIRST_VISIT_EVENT),
     "scrolled": lambda: F.bool_or(F.col("eventName") == SCROLL_EVENT),
 }
 
-# Group-level partial aggregates every metric is derived from, over session rows.
+
+def _is_session() -> Column:
+    return F.col("_fold") == F.lit("s")
+
+
+def _is_user() -> Column:
+    return (F.col("_fold") == F.lit("u")) & F.col("user_id").isNotNull()
+
+
+# Group-level parts: (fold columns needed, aggregate over the union of both folds).
 _PARTS = {
     "events": (("events",), lambda: F.sum("_events")),
     "page_views": (("page_views",), lambda: F.sum("_page_views")),
     "engagement_msec": (("engagement_msec",), lambda: F.sum("_engagement_msec")),
-    "users": ((), lambda: F.count_distinct(F.col("user_id"))),
-    "sessions": ((), lambda: F.count_distinct(F.col("session_id"))),
-    "new_users": (("first_visit",),
-                  lambda: F.count_distinct(F.when(F.col("_first_visit"), F.col("user_id")))),
-    "engaged_sessions": (("engaged",),
-                         lambda: F.count_distinct(F.when(F.col("_engaged"), F.col("session_id")))),
-    "scrolled_users": (("scrolled",),
-                       lambda: F.count_distinct(F.when(F.col("_scrolled"), F.col("user_id")))),
+    "sessions": ((), lambda: F.count_if(_is_session())),
+    "engaged_sessions": (("engaged",), lambda: F.count_if(_is_session() & F.col("_engaged"))),
+    "users": ((), lambda: F.count_if(_is_user())),
+    "new_users": (("first_visit",), lambda: F.count_if(_is_user() & F.col("_first_visit"))),
+    "scrolled_users": (("scrolled",), lambda: F.count_if(_is_user() & F.col("_scrolled"))),
 }
+_USER_PARTS = {"users", "new_users", "scrolled_users"}
 
 
 @dataclass(frozen=True)
@@ -120,22 +130,33 @@ def unique_hits(hits: DataFrame, dimensions: list[str], start=None, end=None,
 def aggregate_report(events: DataFrame, dimensions: list[str], metrics: list[str]) -> DataFrame:
     """Group unique hits by ``dimensions`` (stored text, NULL its own group) and compute ``metrics``.
 
-    Two aggregations: first one row per dimensions, session and user (event counts,
-    engagement time and flags, combined map-side), then the group level, where the
-    distinct counts of users and sessions run over session rows instead of events.
+    Hits are folded to one row per (dimensions, session) for session counts, event
+    counts and sums, and to one row per (dimensions, user) for user counts; both folds
+    combine on the map side. The two folds are stacked and one final aggregation per
+    dimensions counts and sums them, so every distinct count becomes a plain count.
     """
     unknown = [m for m in metrics if m not in METRICS]
     if unknown:
         raise ValueError(f"unknown metrics: {unknown}; known: {sorted(METRICS)}")
     needed = list(dict.fromkeys(p for m in metrics for p in METRICS[m].parts))
-    session_parts = list(dict.fromkeys(sp for p in needed for sp in _PARTS[p][0]))
-    keys = [*dimensions, "session_id", "user_id"]
-    if session_parts:
-        sessions = events.groupBy(*keys).agg(
-            *[_SESSION_PARTS[sp]().alias(f"_{sp}") for sp in session_parts])
-    else:
-        sessions = events.select(*keys).distinct()
-    grouped = sessions.groupBy(*dimensions).agg(*[_PARTS[p][1]().alias(f"_{p}") for p in needed])
+    session_cols = [c for p in needed if p not in _USER_PARTS for c in _PARTS[p][0]]
+    user_cols = [c for p in needed if p in _USER_PARTS for c in _PARTS[p][0]]
+    folds = []
+    if any(p not in _USER_PARTS for p in needed):
+        folds.append(events.groupBy(*dimensions, "session_id")
+                     .agg(F.lit("s").alias("_fold"),
+                          *[_SESSION_FOLD[c]().alias(f"_{c}") for c in dict.fromkeys(session_cols)])
+                     .drop("session_id"))
+    if any(p in _USER_PARTS for p in needed):
+        folds.append(events.groupBy(*dimensions, "user_id")
+                     .agg(F.lit("u").alias("_fold"),
+                          *[_USER_FOLD[c]().alias(f"_{c}") for c in dict.fromkeys(user_cols)]))
+    stacked = folds[0]
+    for fold in folds[1:]:
+        stacked = stacked.unionByName(fold, allowMissingColumns=True)
+    if "user_id" not in stacked.columns:
+        stacked = stacked.withColumn("user_id", F.lit(None).cast("bigint"))
+    grouped = stacked.groupBy(*dimensions).agg(*[_PARTS[p][1]().alias(f"_{p}") for p in needed])
     parts = {p: F.col(f"_{p}") for p in needed}
     return grouped.select(*dimensions, *[METRICS[m].value(parts).cast(METRICS[m].kind).alias(m)
                                          for m in metrics])
