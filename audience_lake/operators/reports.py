@@ -102,6 +102,17 @@ HIT_COLUMNS = ["event_id", "ts", "user_id", "session_id", "eventName", "engageme
                "session_engaged"]
 
 
+def hits_in_days(hits: DataFrame, start=None, end=None) -> DataFrame:
+    """Hits whose ``ts`` falls on a UTC day of ``[start, end]``; a range on ``ts`` that
+    reaches the Parquet scan. Either bound may be None."""
+    df = hits
+    if start is not None:
+        df = df.filter(F.col("ts") >= day_start(as_date(start)))
+    if end is not None:
+        df = df.filter(F.col("ts") < day_start(as_date(end) + dt.timedelta(days=1)))
+    return df
+
+
 def unique_hits(hits: DataFrame, dimensions: list[str], start=None, end=None,
                 received_by: dt.datetime | None = None) -> DataFrame:
     """Hits of the inclusive UTC date range, one row per ``event_id``, needed columns only.
@@ -109,11 +120,7 @@ def unique_hits(hits: DataFrame, dimensions: list[str], start=None, end=None,
     ``date`` (``yyyyMMdd`` of ``ts``) is derived when asked for as a dimension.
     ``received_by`` keeps only hits received at or before that time.
     """
-    df = hits
-    if start is not None:
-        df = df.filter(F.col("ts") >= day_start(as_date(start)))
-    if end is not None:
-        df = df.filter(F.col("ts") < day_start(as_date(end) + dt.timedelta(days=1)))
+    df = hits_in_days(hits, start, end)
     if received_by is not None:
         df = df.filter(F.col("received_at") <= F.lit(received_by))
     stored = [d for d in dimensions if d != "date"]

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience_lake.functions.calendar import as_timestamp, chunk_of, day_chunks
+from audience_lake.functions.calendar import as_timestamp, chunk_of, day_chunks, yyyymmdd
 from audience_lake.operators import reports
 from audience_lake.operators.periods import chunk_coverage
 from audience_lake.operators.summaries import load_summary
@@ -136,8 +136,19 @@ def backfill_history(spark: SparkSession, root: str) -> DataFrame:
     return landed.select("chunk", *[c for c in landed.columns if c != "chunk"])
 
 
+def backfill_groups(hits: DataFrame, start: str, end: str, days: int = CHUNK_DAYS) -> DataFrame:
+    """One row per row the backfill writes, tagged with its chunk: the distinct
+    (date, dimensions) groups of hits in the range. Copies of a hit fall into the same
+    group, so no event-level de-duplication is needed to count them."""
+    dims = [d for d in HISTORY_DIMENSIONS if d != "date"]
+    groups = (reports.hits_in_days(hits, start, end)
+              .select(yyyymmdd(F.col("ts")).alias("date"), *dims).distinct())
+    return groups.select(chunk_of(F.to_date(F.col("date"), "yyyyMMdd"), start, end, days)
+                         .alias("chunk"))
+
+
 def backfill_load_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per planned backfill chunk: rows, status, and run totals."""
-    rows = backfill_rows(_hits(spark, root), BACKFILL_START, BACKFILL_END).select("chunk")
+    rows = backfill_groups(_hits(spark, root), BACKFILL_START, BACKFILL_END)
     planned = day_chunks(spark, BACKFILL_START, BACKFILL_END, CHUNK_DAYS)
     return load_summary(planned, rows, "chunk").withColumnRenamed("written_units", "written_chunks")
