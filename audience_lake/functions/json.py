@@ -23,15 +23,14 @@ def is_json_object(text: Column) -> Column:
     """True when ``text`` is exactly one JSON object, white space around it allowed.
 
     Spark's JSON readers stop after the first value and ignore what follows, so the
-    text is also parsed inside an array and inside an object: trailing content then
-    either breaks the parse or adds an array element. Never NULL.
+    text is parsed inside an array and inside an object: trailing content then either
+    breaks one of the parses or adds an array element. A text that opens with ``{``
+    and passes both is one object. Never NULL.
     """
+    starts_as_object = text.rlike(r"^[ \t\n\r]*\{")
     as_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     as_member = F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}")))
-    return F.coalesce(
-        F.json_object_keys(text).isNotNull() & (as_array == 1) & as_member.isNotNull(),
-        F.lit(False),
-    )
+    return F.coalesce(starts_as_object & (as_array == 1) & as_member.isNotNull(), F.lit(False))
 
 
 def finite(x: Column) -> Column:

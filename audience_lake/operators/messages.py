@@ -151,23 +151,30 @@ def payload_field_coverage(log: DataFrame, kept_fields: list[str] | None = None)
     Only values that are one JSON object count. ``report_type`` is the object's
     string field as written (NULL when missing, null or not a string).
     ``in_typed_bronze`` marks the fields typed Bronze keeps.
+
+    Messages are first counted per report type and set of non-null fields (a handful
+    of distinct sets, combined map-side); only those counts are then split into
+    fields, so the per-field rows never scale with the number of messages.
     """
     kept = kept_fields or [name for name, _ in NARROW_PAYLOAD]
     text = utf8_text(F.col("value"))
     objects = log.select(text.alias("text")).filter(is_json_object(F.col("text")))
     fields = F.from_json(F.col("text"), "map<string,string>")
+    present = F.array_sort(F.map_keys(F.map_filter(fields, lambda k, v: v.isNotNull())))
     rtype = F.from_json(F.col("text"), "report_type string")["report_type"]
     # from_json renders a non-string value as its JSON text; the variant form of the
     # same field tells whether it really is a JSON string.
     rtype_is_string = F.expr(
         "schema_of_variant(try_variant_get(try_parse_json(text), '$.report_type', 'variant'))"
     ) == F.lit("STRING")
-    return (objects
-            .select(F.when(rtype_is_string, rtype).alias("report_type"),
-                    F.explode(fields).alias("field", "v"))
-            .filter(F.col("v").isNotNull())
+    field_sets = (objects
+                  .select(F.when(rtype_is_string, rtype).alias("report_type"),
+                          present.alias("fields"))
+                  .groupBy("report_type", "fields")
+                  .agg(F.count(F.lit(1)).alias("n")))
+    return (field_sets.select("report_type", "n", F.explode("fields").alias("field"))
             .groupBy("report_type", "field")
-            .agg(F.count(F.lit(1)).alias("messages"))
+            .agg(F.sum("n").cast("bigint").alias("messages"))
             .withColumn("in_typed_bronze", F.col("field").isin(*kept)))
 
 

@@ -216,3 +216,14 @@ def test_smallest_ids_is_exact(spark):
         got = [r["id"] for r in replicas.smallest_ids(df, n).collect()]
         want = sorted(r["id"] for r in df.collect())[:n]
         assert sorted(got) == want, n
+
+
+def test_exactly_one_json_object(spark):
+    from audience_lake.functions.json import is_json_object
+    cases = {' {"a":1} ': True, '\t{"a":1}\n': True, "{}": True, '{"a":{"b":[1,2]}}': True,
+             '{"a":1} {"b":2}': False, '[{"a":1}]': False, "": False, '{"a":1}]': False,
+             '{"a":1}}': False, '{"a": 1, "b"': False, "null": False, '"x"': False,
+             '{"a":1},{"b":1}': False, '{"a":1}] [': False, "{bad": False}
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    got = {r["t"]: r["ok"] for r in df.select("t", is_json_object(F.col("t")).alias("ok")).collect()}
+    assert got == cases
