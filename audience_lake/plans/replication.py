@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from audience_lake.operators import replicas
 from audience_lake.operators.periods import status_of
@@ -14,7 +15,6 @@ from audience_lake.schemas import REPLICATED_TABLES
 from audience_lake.sinks.messages import write_messages
 from audience_lake.sources.message_log import MessageLog, read_log
 from audience_lake.sources.tables import read_table
-from pyspark.sql.window import Window
 
 log = logging.getLogger(__name__)
 
@@ -64,9 +64,10 @@ def run_replication(spark: SparkSession, tables: dict[str, DataFrame], sink: Mes
     results = []
     for table, df in tables.items():
         try:
+            sent = Observation(f"replicated_{table}")
             msgs = replicas.publish_rows(df, REPLICATED_TABLES.get(table, f"ops.{table}"))
-            write_messages(msgs, sink)
-            n = df.count()
+            write_messages(msgs.observe(sent, F.count(F.lit(1)).alias("rows")), sink)
+            n = sent.get["rows"]
             results.append((table, n, "ok" if n > 0 else "empty"))
         except Exception as err:
             log.error("table %s not replicated: %s", table, err)

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from audience_lake.operators import responses as ops
 from audience_lake.operators.summaries import load_summary
-from audience_lake.schemas import HISTORY_DIMENSIONS, HISTORY_METRICS, REPORT_TOPIC
+from audience_lake.schemas import HISTORY_DIMENSIONS, HISTORY_METRICS, LIVE_REPORTS, REPORT_TOPIC
 from audience_lake.session import run_folder
 from audience_lake.sinks.messages import write_messages
 from audience_lake.sinks.writers import overwrite_periods
 from audience_lake.sources.message_log import MessageLog
 from audience_lake.sources.tables import read_lake, read_table
-from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -27,24 +27,39 @@ def publish_report_responses(spark: SparkSession, root: str) -> DataFrame:
     return ops.report_messages(read_table(spark, root, "report_responses"))
 
 
-def publish_reports(messages: DataFrame, sink: MessageLog, topic: str = REPORT_TOPIC) -> DataFrame:
+def publish_reports(messages: DataFrame, sink: MessageLog, topic: str = REPORT_TOPIC,
+                    report_types: list[str] | None = None) -> DataFrame:
     """Send report messages unkeyed to ``topic``; returns rows sent per report type.
 
-    Report types are sent one after another so that a failing report does not stop
-    the others; its count is then NULL.
+    All messages go out in one write, with the count per report type observed on the
+    way. If that write fails, each report type is sent on its own so that a failing
+    report does not stop the others; its count is then NULL.
     """
-    counts = []
-    types = [r["report_type"] for r in messages.select("report_type").distinct().collect()]
-    for report_type in types:  # a handful of report types
-        batch = messages.filter(F.col("report_type") == report_type)
-        try:
-            write_messages(batch.select(F.lit(topic).alias("topic"),
-                                        F.lit(None).cast("string").alias("key"), "value"), sink)
-            counts.append((report_type, batch.count()))
-        except Exception as err:
-            log.error("report %s not published: %s", report_type, err)
-            counts.append((report_type, None))
-    return messages.sparkSession.createDataFrame(counts, "report_type string, rows bigint")
+    types = report_types or list(LIVE_REPORTS)
+    spark = messages.sparkSession
+    unkeyed = messages.select(F.lit(topic).alias("topic"),
+                              F.lit(None).cast("string").alias("key"), "value", "report_type")
+    seen = Observation("published_reports")
+    observed = unkeyed.observe(seen, *[F.count_if(F.col("report_type") == t).alias(t)
+                                       for t in types])
+    try:
+        write_messages(observed.drop("report_type"), sink)
+        got = seen.get
+        counts = [(t, got[t]) for t in types]
+    except Exception as err:
+        log.error("publishing all reports at once failed (%s); sending them one by one", err)
+        counts = []
+        for report_type in types:
+            batch = unkeyed.filter(F.col("report_type") == report_type)
+            one = Observation(f"published_{report_type}")
+            try:
+                write_messages(batch.observe(one, F.count(F.lit(1)).alias("rows"))
+                               .drop("report_type"), sink)
+                counts.append((report_type, one.get["rows"]))
+            except Exception as type_err:
+                log.error("report %s not published: %s", report_type, type_err)
+                counts.append((report_type, None))
+    return spark.createDataFrame(counts, "report_type string, rows bigint")
 
 
 def decode_report_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from audience_lake.operators import refine, summaries
@@ -105,8 +105,8 @@ def run_silver_pipeline(spark: SparkSession, live_bronze_roots: list[str],
 
     Bronze is read with its declared schema. History lands in its own Bronze root(s)
     (``daily_history`` extract layout) and is read together with live Bronze. The
-    dedup counts come from one aggregate over the cleaned rows; Silver is written
-    once and re-read with its declared schema for the summaries.
+    dedup counts are observed during the single write; Silver is then re-read with
+    its declared schema for the summaries.
     """
     live = read_lake(spark, live_bronze_roots, typed_bronze_ddl())
     history_schema = ("chunk string, date string, pagePath string, deviceCategory string, "
@@ -115,15 +115,21 @@ def run_silver_pipeline(spark: SparkSession, live_bronze_roots: list[str],
                       "screenPageViews string, bounceRate string, "
                       "averageSessionDuration string, eventCount string")
     history = read_lake(spark, history_bronze_roots, history_schema)
-    counts = refine.dedup_counts(refine.clean(live)).first()
-    log.info("silver dedup: before=%s after=%s removed=%s", *counts)
+    # Dedup counts are observed while Silver is written: no extra pass over Bronze.
+    before, after = Observation("silver_before_dedup"), Observation("silver_after_dedup")
     now = F.current_timestamp()
-    rows = refine.silver(live, transformed_at=now).unionByName(
-        refine.silver_history(history, transformed_at=now))
+    cleaned = refine.clean(live).observe(before, F.count(F.lit(1)).alias("rows"))
+    kept = refine.keep_newest(cleaned, SILVER_DEDUP_KEYS).observe(
+        after, F.count(F.lit(1)).alias("rows"))
+    live_rows = refine.enrich(kept, now).select(*SILVER_COLUMNS)
+    rows = live_rows.unionByName(refine.silver_history(history, transformed_at=now))
     overwrite_table(rows.select(*SILVER_COLUMNS), silver_root, SILVER_PARTITIONS)
+    counts = (before.get["rows"], after.get["rows"])
+    log.info("silver dedup: before=%s after=%s removed=%s", counts[0], counts[1],
+             counts[0] - counts[1])
     written = read_lake(spark, [silver_root], SILVER_DDL).select(*SILVER_COLUMNS)
     total = written.count()
     log.info("silver rows: %s", total)
-    return SilverRun(counts["rows_before"], counts["rows_after"], counts["rows_removed"], total,
+    return SilverRun(counts[0], counts[1], counts[0] - counts[1], total,
                      summaries.rows_by_report_type(written), summaries.top_countries(written),
                      summaries.users_by_device(written))

@@ -92,3 +92,28 @@ def test_silver_pipeline_round_trip(spark, sf001, scratch):
     assert run.top_countries.count() <= 10
     written = spark.read.parquet(silver_root)
     assert dict(written.dtypes)["date"] in ("string", "int")
+
+
+def test_publish_reports_counts_each_type(spark, sf001, scratch):
+    from audience_lake.sources.message_log import MessageLog
+    msgs = responses.publish_report_responses(spark, sf001)
+    sink = MessageLog.parquet(os.path.join(scratch, "topic"))
+    counts = {r["report_type"]: r["rows"]
+              for r in responses.publish_reports(msgs, sink).collect()}
+    expected = {r["report_type"]: r["count"] for r in msgs.groupBy("report_type").count().collect()}
+    assert {k: v for k, v in counts.items() if v} == expected
+    sent = spark.read.parquet(os.path.join(scratch, "topic"))
+    assert sent.count() == sum(expected.values()) and sent.filter("key IS NOT NULL").count() == 0
+
+
+def test_replication_run_reports_rows_per_table(spark, sf001, scratch):
+    from audience_lake.plans import replication
+    from audience_lake.sources.message_log import MessageLog
+    tables = {t: read_table(spark, sf001, t) for t in ["programs", "contents"]}
+    sink = MessageLog.parquet(os.path.join(scratch, "topics"))
+    got = {r["table_name"]: (r["rows"], r["status"])
+           for r in replication.run_replication(spark, tables, sink).collect()}
+    assert got == {t: (df.count(), "ok") for t, df in tables.items()}
+    sent = spark.read.parquet(os.path.join(scratch, "topics"))
+    assert sorted(r["topic"] for r in sent.select("topic").distinct().collect()) == \
+        ["ops.contents", "ops.programs"]
