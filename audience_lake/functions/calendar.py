@@ -85,10 +85,3 @@ def month_calendar(spark: SparkSession, first_month, as_of) -> DataFrame:
             .select(F.date_format("period_start", "yyyy-MM").alias("period"),
                     "period_start",
                     F.add_months("period_start", 1).alias("period_end")))
-
-
-def months_between_count(first_month, as_of) -> int:
-    """Number of rows ``month_calendar`` yields; used to bound broadcasts."""
-    first = as_date(first_month)
-    last = as_timestamp(as_of).date()
-    return (last.year - first.year) * 12 + (last.month - first.month) + 1

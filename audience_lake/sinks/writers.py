@@ -12,7 +12,6 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def _rebalanced(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -56,8 +55,3 @@ def overwrite_periods(df: DataFrame, root: str, partition_by: list[str], fmt: st
 def write_manifest(df: DataFrame, root: str) -> None:
     """Write a small manifest table (period, rows, status) after the data it describes."""
     df.coalesce(1).write.mode("append").parquet(root)
-
-
-def with_counts(df: DataFrame, unit: str) -> DataFrame:
-    """Rows per ``unit`` value, for load summaries."""
-    return df.groupBy(unit).agg(F.count(F.lit(1)).alias("rows"))

@@ -2,13 +2,13 @@
 
 The table is split on a numeric column into ``num_partitions`` ranges that executors
 read in parallel; ``num_partitions`` also caps the connections opened on the source.
-Range filters (such as a ``created_at`` window) are pushed into the SQL sent.
+Range filters applied to the result (such as ``operators.periods.in_range`` on
+``created_at``) are pushed into the SQL sent to the source.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_snapshot(spark: SparkSession, url: str, table: str, partition_column: str = "id",
@@ -28,8 +28,3 @@ def table_snapshot(spark: SparkSession, url: str, table: str, partition_column:
                   .option("lowerBound", str(lo)).option("upperBound", str(hi))
                   .option("numPartitions", str(num_partitions)))
     return reader.load()
-
-
-def created_between(df: DataFrame, start, end, column: str = "created_at") -> DataFrame:
-    """Rows with ``column`` in ``[start, end)``; pushed to the source as a range."""
-    return df.filter((F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(end)))
