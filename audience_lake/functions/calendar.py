@@ -12,15 +12,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def utc_wall(ts: Column) -> Column:
+    """The UTC wall-clock time of a timestamp, as a zone-less value.
+
+    Calendar parts taken from it are UTC parts whatever the session time zone is.
+    """
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+
+
+def utc_date(ts: Column) -> Column:
+    """UTC calendar date of a timestamp."""
+    return F.to_date(utc_wall(ts))
+
+
 def calendar_parts(ts: Column) -> list[Column]:
-    """``year``, ``month``, ``day`` of a timestamp in the session time zone (UTC here)."""
-    return [F.year(ts).alias("year"), F.month(ts).alias("month"),
-            F.dayofmonth(ts).alias("day")]
+    """``year``, ``month``, ``day`` of a timestamp, in UTC."""
+    wall = utc_wall(ts)
+    return [F.year(wall).alias("year"), F.month(wall).alias("month"),
+            F.dayofmonth(wall).alias("day")]
 
 
 def yyyymmdd(ts: Column) -> Column:
     """UTC calendar date of a timestamp as ``yyyyMMdd`` text."""
-    return F.date_format(ts, "yyyyMMdd")
+    return F.date_format(utc_wall(ts), "yyyyMMdd")
 
 
 def day_start(d: dt.date | str) -> Column:

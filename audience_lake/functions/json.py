@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
+from audience_lake.functions.calendar import utc_wall
 from audience_lake.schemas import ddl
 
 
@@ -80,7 +81,7 @@ def iso_timestamp(ts: Column) -> Column:
     This is the ISO form the producers write. The result does not depend on the
     session time zone.
     """
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    wall = utc_wall(ts)
     return F.when(
         F.unix_micros(ts) % 1_000_000 == 0, F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss")
     ).otherwise(F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from audience_lake.functions.calendar import calendar_parts
+from audience_lake.functions.calendar import calendar_parts, utc_date
 from audience_lake.functions.json import is_json_object, parse_object, utf8_text
 from audience_lake.schemas import NARROW_PAYLOAD, TABLE_TOPICS, WIDE_PAYLOAD
 
@@ -187,4 +187,4 @@ def table_log_summary(log: DataFrame, topics: dict[str, str] = TABLE_TOPICS) ->
                  F.count_distinct(F.col("key").cast("string")).alias("distinct_keys"),
                  F.min("timestamp").alias("first_at"),
                  F.max("timestamp").alias("last_at"),
-                 F.count_distinct(F.to_date("timestamp")).alias("active_days")))
+                 F.count_distinct(utc_date(F.col("timestamp"))).alias("active_days")))

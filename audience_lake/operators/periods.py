@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from audience_lake.functions.calendar import day_start
+from audience_lake.functions.calendar import day_start, utc_wall
 
 
 def landed_periods(listing: DataFrame, folder: str, prefix: str = "stats_",
@@ -43,7 +43,7 @@ def rows_in_periods(source: DataFrame, periods: DataFrame, column: str = "create
     match is an equi-join on it against the (broadcast, bounded) period table. Callers
     apply the calendar's overall range with ``in_range`` first so it reaches the scan.
     """
-    tagged = source.withColumn("period", F.date_format(F.col(column), "yyyy-MM"))
+    tagged = source.withColumn("period", F.date_format(utc_wall(F.col(column)), "yyyy-MM"))
     return tagged.join(F.broadcast(periods.select("period")), "period", "left_semi")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from audience_lake.functions.calendar import utc_date
 from audience_lake.functions.json import iso_date, iso_utc_to_timestamp, with_iso_timestamps
 from audience_lake.operators.messages import topic_table
 from audience_lake.schemas import KEYLESS_TOPICS, MESSAGE_ORDER, TABLE_TOPICS
@@ -133,7 +134,7 @@ def newest_snapshot(log: DataFrame, topics: list[str] = KEYLESS_TOPICS) -> DataF
     The per-topic latest date is a tiny aggregate (one row per topic, bounded by
     ``topics``), broadcast back to the messages.
     """
-    msgs = log.filter(F.col("topic").isin(*topics)).withColumn("_day", F.to_date("timestamp"))
+    msgs = log.filter(F.col("topic").isin(*topics)).withColumn("_day", utc_date(F.col("timestamp")))
     latest = msgs.groupBy("topic").agg(F.max("_day").alias("_day"))
     return (msgs.join(F.broadcast(latest), ["topic", "_day"], "left_semi")
             .select(topic_table(F.col("topic")).alias("table_name"),

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from audience_lake.functions.calendar import as_date, day_start, yyyymmdd
+from audience_lake.functions.calendar import as_date, day_start, utc_date, yyyymmdd
 from audience_lake.schemas import HISTORY_DIMENSIONS, LIVE_REPORTS
 
 # Event names that mark page views, first visits and scrolls.
@@ -219,7 +219,7 @@ def late_arrivals(hits: DataFrame) -> DataFrame:
     delay = (F.unix_micros("received_at") - F.unix_micros("ts")).cast("double") / F.lit(1e6)
     return (events.groupBy(yyyymmdd(F.col("ts")).alias("date"))
             .agg(F.count(F.lit(1)).alias("events"),
-                 F.count_if(F.to_date("received_at") > F.to_date("ts")).alias("late_events"),
+                 F.count_if(utc_date(F.col("received_at")) > utc_date(F.col("ts"))).alias("late_events"),
                  F.count_if(F.col("received_at") < F.col("ts")).alias("early_events"),
                  F.max(delay).alias("max_delay_sec")))
 

@@ -42,3 +42,30 @@ def test_job_matches_sql(spark, path, folder):
     cols = [c for c in result.columns if c not in RUN_TIME_COLUMNS]
     assert sorted(expected.columns) == sorted(result.columns) or set(cols) <= set(expected.columns)
     assert_same_rows(spark_rows(result, cols), rows_of(expected, cols), name)
+
+
+# Jobs whose results depend on calendar days; they must not depend on the session zone.
+ZONE_SENSITIVE = ["report_daily_history", "late_arrivals_by_day", "table_log_summary",
+                  "latest_snapshot_keyless", "recovery_month_summary", "recover_missing_months",
+                  "ingest_previous_day", "backfill_history", "refresh_recent_reports",
+                  "current_replica_users", "approx_daily_active_users"]
+
+
+@pytest.mark.parametrize("name", [n for n in ZONE_SENSITIVE if os.path.exists(os.path.join(PLANS, f"{n}.sql"))])
+def test_job_ignores_session_time_zone(spark, sf001, name):
+    from pyspark.sql.types import TimestampType
+
+    from audience_lake.functions.json import iso_timestamp
+    with open(os.path.join(PLANS, f"{name}.sql")) as f:
+        expected = duck(sf001).execute(f.read()).fetchdf()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        result = job(name)(spark, sf001)
+        cols = [c for c in result.columns if c not in RUN_TIME_COLUMNS]
+        as_text = result.select(*[iso_timestamp(result[c]).alias(c)
+                                  if isinstance(result.schema[c].dataType, TimestampType)
+                                  else result[c] for c in cols])
+        got = spark_rows(as_text, cols)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(got, rows_of(expected, cols), name)
