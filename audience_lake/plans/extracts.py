@@ -79,10 +79,19 @@ def landed_periods(spark: SparkSession, root: str, folder: str = RECOVERY_FOLDER
 
 
 def missing_months(spark: SparkSession, listing: DataFrame, as_of, folder: str = RECOVERY_FOLDER,
-                   first_month: str = FIRST_MONTH) -> DataFrame:
-    """Calendar months from ``first_month`` through ``as_of``'s month not yet landed."""
+                   first_month: str = FIRST_MONTH, include_open_month: bool = False) -> DataFrame:
+    """Calendar months from ``first_month`` through ``as_of``'s month not yet landed.
+
+    ``listing`` holds file paths (a lake listing table, or ``sources.tables.list_files``
+    over the folder). With ``include_open_month`` the month of ``as_of`` counts as
+    missing even when a file exists, since it may still receive rows.
+    """
     calendar = month_calendar(spark, first_month, as_of)
-    return periods.missing_periods(calendar, periods.landed_periods(listing, folder))
+    missing = periods.missing_periods(calendar, periods.landed_periods(listing, folder))
+    if include_open_month:
+        open_month = calendar.filter(F.col("period") == F.lit(as_timestamp(as_of).strftime("%Y-%m")))
+        missing = missing.unionByName(open_month).distinct()
+    return missing
 
 
 def missing_periods(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

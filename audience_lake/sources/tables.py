@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -46,3 +47,18 @@ def read_lake(spark: SparkSession, paths: list[str], schema: StructType | str,
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
+
+
+def list_files(spark: SparkSession, folder: str, glob: str | None = None,
+               recursive: bool = True) -> DataFrame:
+    """Files under ``folder`` as (``path``, ``size``, ``modification_time``).
+
+    Listed by Spark's ``binaryFile`` source with only its metadata columns selected,
+    so file contents are never read; the listing itself runs in parallel for large
+    folders. ``glob`` filters file names (``pathGlobFilter``).
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.load(folder).select(
+        "path", F.col("length").alias("size"), F.col("modificationTime").alias("modification_time"))

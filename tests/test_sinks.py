@@ -117,3 +117,24 @@ def test_replication_run_reports_rows_per_table(spark, sf001, scratch):
     sent = spark.read.parquet(os.path.join(scratch, "topics"))
     assert sorted(r["topic"] for r in sent.select("topic").distinct().collect()) == \
         ["ops.contents", "ops.programs"]
+
+
+def test_landed_periods_from_a_real_folder(spark, scratch):
+    from audience_lake.operators.periods import landed_periods
+    from audience_lake.plans.extracts import missing_months
+    from audience_lake.sources.tables import list_files
+    folder = os.path.join(scratch, "stats")
+    os.makedirs(os.path.join(folder, "old"))
+    for name in ["stats_2024-01.json", "stats_2024-03.json", "stats_2024-04.json",
+                 "stats_2024-02.json.tmp", "old/stats_2024-02.json"]:
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("[]")
+    listing = list_files(spark, folder)
+    prefix = listing.first()["path"].split("/stats/")[0] + "/stats/"
+    got = sorted(r["period"] for r in landed_periods(listing, prefix).collect())
+    assert got == ["2024-01", "2024-03", "2024-04"]
+    missing = missing_months(spark, listing, "2024-04-15", prefix, "2024-01-01")
+    assert sorted(r["period"] for r in missing.collect()) == ["2024-02"]
+    reopened = missing_months(spark, listing, "2024-04-15", prefix, "2024-01-01",
+                              include_open_month=True)
+    assert sorted(r["period"] for r in reopened.collect()) == ["2024-02", "2024-04"]
