@@ -34,6 +34,18 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(starts_as_object & (as_array == 1) & as_member.isNotNull(), F.lit(False))
 
 
+def json_string(v: Column) -> Column:
+    """The text of a VARIANT holding a JSON string; NULL for any other JSON type."""
+    return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
+
+
+def json_number(v: Column, kind: str) -> Column:
+    """A VARIANT holding a JSON number, cast to ``kind``; NULL for any other JSON type."""
+    t = F.schema_of_variant(v)
+    is_number = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
+    return F.when(is_number, F.try_variant_get(v, "$", kind))
+
+
 def finite(x: Column) -> Column:
     """NULL for NaN and infinities, which no JSON number produces."""
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
@@ -55,8 +67,11 @@ def parse_object(df: DataFrame, text: str, fields: list[tuple[str, str]],
     so each message is parsed once, not once per field.
     """
     src = F.col(text)
+    # Text fields are read as VARIANT in the same parse, so a value of another JSON type
+    # (a number, say) can be told apart from a string and nulled.
+    declared = [(n, "variant" if k == "string" else k) for n, k in fields]
     parsed_cols = [is_json_object(src).alias("_is_object"),
-                   F.from_json(src, ddl(fields)).alias("_parsed")]
+                   F.from_json(src, ddl(declared)).alias("_parsed")]
     longs = [name for name, kind in fields if kind == "bigint"]
     if whole_decimals and longs:
         parsed_cols.append(F.from_json(src, ddl([(n, "double") for n in longs])).alias("_as_double"))
@@ -64,7 +79,9 @@ def parse_object(df: DataFrame, text: str, fields: list[tuple[str, str]],
     out = []
     for name, kind in fields:
         value = F.col("_parsed")[name]
-        if kind == "double":
+        if kind == "string":
+            value = json_string(value)
+        elif kind == "double":
             value = finite(value)
         elif kind == "bigint" and whole_decimals:
             d = finite(F.col("_as_double")[name])
@@ -105,7 +122,7 @@ def strip_braces(obj_json: Column) -> Column:
     return obj_json.substr(F.lit(2), F.length(obj_json) - F.lit(2))
 
 
-def json_string(text: Column) -> Column:
+def json_quote(text: Column) -> Column:
     """``text`` as a quoted, escaped JSON string literal."""
     return strip_braces(F.to_json(F.array(text)))
 

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from audience_lake.functions.calendar import utc_date
-from audience_lake.functions.json import iso_date, iso_utc_to_timestamp, with_iso_timestamps
+from audience_lake.functions.json import (
+    iso_date, iso_utc_to_timestamp, json_number, json_string, with_iso_timestamps,
+)
 from audience_lake.operators.messages import topic_table
 from audience_lake.schemas import KEYLESS_TOPICS, MESSAGE_ORDER, TABLE_TOPICS
 
@@ -72,17 +74,26 @@ def typed_current_state(latest: DataFrame, table_name: str, fields: list[tuple[s
     ``date`` (``YYYY-MM-DD`` text). Missing fields, nulls, wrong JSON types and
     unparseable text give NULL.
     """
-    json_types = {"timestamp": "string", "date": "string"}
-    schema = ", ".join(f"`{n}` {json_types.get(k, k)}" for n, k in fields)
+    def declared(kind: str) -> str:
+        # Text and decimals are read as VARIANT so that their JSON type can be checked.
+        if kind in ("string", "timestamp", "date") or kind.startswith("decimal"):
+            return "variant"
+        return kind
+
+    schema = ", ".join(f"`{n}` {declared(k)}" for n, k in fields)
     rows = latest.filter(F.col("table_name") == table_name).select(
         "id", "kafka_partition", "kafka_offset", F.from_json("raw_json", schema).alias("j"))
     cols = []
     for name, kind in fields:
         c = F.col("j")[name]
-        if kind == "timestamp":
-            c = iso_utc_to_timestamp(c)
+        if kind == "string":
+            c = json_string(c)
+        elif kind == "timestamp":
+            c = iso_utc_to_timestamp(json_string(c))
         elif kind == "date":
-            c = iso_date(c)
+            c = iso_date(json_string(c))
+        elif kind.startswith("decimal"):
+            c = json_number(c, kind)
         elif kind == "double":
             c = F.when(~F.isnan(c), c)
         cols.append(c.alias(name))

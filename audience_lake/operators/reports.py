@@ -15,6 +15,7 @@ become plain counts and no row is expanded per distinct column.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -72,8 +73,10 @@ _USER_PARTS = {"users", "new_users", "scrolled_users"}
 
 @dataclass(frozen=True)
 class Metric:
+    """A report metric: the group-level parts it needs, how it is derived, its type."""
+
     parts: tuple[str, ...]
-    value: object  # callable(dict[str, Column]) -> Column
+    value: Callable[[dict[str, Column]], Column]
     kind: str
 
 

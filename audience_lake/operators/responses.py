@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audience_lake.functions.json import (
-    iso_timestamp, join_members, json_string, metric_number_json, strip_braces,
+    iso_timestamp, join_members, json_quote, metric_number_json, strip_braces,
 )
 from audience_lake.functions.numbers import metric_text_double, metric_text_long
 from audience_lake.schemas import HISTORY_DIMENSIONS, HISTORY_METRICS, LIVE_REPORTS
@@ -69,7 +69,7 @@ def report_messages(responses: DataFrame, report_types: list[str] | None = None)
     metric_texts = _aligned("metric_headers", F.col("row.metric_values"))
     metric_members = F.transform(
         F.arrays_zip(F.col("metric_headers").alias("h"), metric_texts.alias("t")),
-        lambda p: F.concat(json_string(p["h"]), F.lit(":"), metric_number_json(p["t"])))
+        lambda p: F.concat(json_quote(p["h"]), F.lit(":"), metric_number_json(p["t"])))
     head = strip_braces(F.to_json(F.struct(F.col("report_type"),
                                            iso_timestamp(F.col("fetched_at")).alias("timestamp"))))
     value = join_members([head, strip_braces(F.to_json(dims)),

@@ -227,3 +227,30 @@ def test_exactly_one_json_object(spark):
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     got = {r["t"]: r["ok"] for r in df.select("t", is_json_object(F.col("t")).alias("ok")).collect()}
     assert got == cases
+
+
+def test_text_fields_take_json_strings_only(spark):
+    got = typed(spark, ['{"report_type": "events", "eventName": 5, "pagePath": true, "city": "x"}',
+                        '{"report_type": 7}'])
+    assert got[0]["eventName"] is None and got[0]["pagePath"] is None and got[0]["city"] == "x"
+    assert got[1]["report_type"] == "unknown"
+
+
+def test_typed_replica_fields_check_json_types(spark):
+    from audience_lake.plans.replication import USER_SUBSCRIPTIONS_FIELDS
+    t = dt.datetime(2025, 10, 1, tzinfo=UTC)
+    # Replicated rows made up for the test, with wrongly typed fields.
+    values = ['{"user_id": 1, "status": "active", "amount": 9.99, "start_date": "2025-01-02",'
+              ' "created_at": "2025-01-02T03:04:05.5"}',
+              '{"user_id": "1", "status": 3, "amount": "9.99", "start_date": 20250102,'
+              ' "created_at": "2025-01-02 03:04:05"}']
+    rows = [(str(i + 1).encode(), v.encode(), "ops.user-subscriptions", 0, i, t, 0)
+            for i, v in enumerate(values)]
+    latest = replicas.latest_rows(log_frame(spark, rows))
+    got = {r["id"]: r for r in replicas.typed_current_state(
+        latest, "user_subscriptions", USER_SUBSCRIPTIONS_FIELDS).collect()}
+    good, bad = got[1], got[2]
+    assert good["user_id"] == 1 and good["status"] == "active"
+    assert good["amount"] == decimal.Decimal("9.99") and good["start_date"] == dt.date(2025, 1, 2)
+    assert good["created_at"] == dt.datetime(2025, 1, 2, 3, 4, 5, 500000)
+    assert all(bad[c] is None for c in ["user_id", "status", "amount", "start_date", "created_at"])
