@@ -160,7 +160,8 @@ def payload_field_coverage(log: DataFrame, kept_fields: list[str] | None = None)
     text = utf8_text(F.col("value"))
     objects = log.select(text.alias("text")).filter(is_json_object(F.col("text")))
     fields = F.from_json(F.col("text"), "map<string,string>")
-    present = F.array_sort(F.map_keys(F.map_filter(fields, lambda k, v: v.isNotNull())))
+    present = F.array_sort(F.array_distinct(
+        F.map_keys(F.map_filter(fields, lambda k, v: v.isNotNull()))))
     rtype = F.from_json(F.col("text"), "report_type string")["report_type"]
     # from_json renders a non-string value as its JSON text; the variant form of the
     # same field tells whether it really is a JSON string.
