@@ -105,7 +105,7 @@ SILVER_COLUMNS = (
        "avg_session_duration_min"]
 )
 
-# Deduplication grain of Silver: the reference preset of seven columns.
+# Deduplication grain of Silver: report type, date and five dimensions (seven columns).
 SILVER_DEDUP_KEYS = ["report_type", "date", "pagePath", "country", "city", "deviceCategory",
                      "eventName"]
 # Full grain of the wide Silver table: report type plus every dimension.
