@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from audience_lake.operators import messages as ops
 from audience_lake.schemas import (
-    CALENDAR_COLUMNS, LINEAGE_COLUMNS, NARROW_PAYLOAD, WIDE_PAYLOAD,
+    CALENDAR_COLUMNS, LINEAGE_COLUMNS, NARROW_PAYLOAD, RAW_BRONZE_DDL, WIDE_PAYLOAD,
+    typed_bronze_ddl,
 )
 from audience_lake.session import run_folder
 from audience_lake.sources.message_log import MessageLog, read_log
@@ -14,21 +15,6 @@ from audience_lake.sources.tables import read_lake, table_path
 from audience_lake.streaming.raw_bronze import land_raw_bronze
 from audience_lake.streaming.typed_bronze import land_typed_bronze
 
-_LINEAGE_DDL = ("kafka_key string, kafka_timestamp timestamp, kafka_partition int, "
-                "kafka_offset bigint, ingested_at timestamp")
-
-
-def typed_bronze_ddl(wide: bool = False) -> str:
-    fields = WIDE_PAYLOAD if wide else NARROW_PAYLOAD
-    payload = ", ".join(f"`{n}` {k}" for n, k in fields)
-    corrupt = ", `_corrupt_record` string" if wide else ""
-    return f"{_LINEAGE_DDL}, {payload}{corrupt}, year int, month int, day int"
-
-
-RAW_BRONZE_DDL = (f"raw_json string, {_LINEAGE_DDL}, table_name string, "
-                  "year int, month int, day int")
-
-
 def report_log(root: str) -> MessageLog:
     return MessageLog.parquet(table_path(root, "report_log"))
 

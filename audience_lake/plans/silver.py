@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from audience_lake.operators import refine, summaries
-from audience_lake.plans.bronze import typed_bronze_batch, typed_bronze_ddl
-from audience_lake.schemas import SILVER_COLUMNS, SILVER_DEDUP_KEYS, SILVER_WIDE_DEDUP_KEYS
+from audience_lake.plans.bronze import typed_bronze_batch
+from audience_lake.schemas import (
+    SILVER_COLUMNS, SILVER_DEDUP_KEYS, SILVER_WIDE_DEDUP_KEYS, silver_ddl, typed_bronze_ddl,
+)
 from audience_lake.sinks.writers import overwrite_table
 from audience_lake.sources.tables import read_lake, read_table
 
@@ -24,15 +26,6 @@ log = logging.getLogger(__name__)
 
 SILVER_PARTITIONS = ["report_type", "date"]
 
-SILVER_DDL = (typed_bronze_ddl().replace("`sessions` bigint", "`sessions` double")
-              .replace("`screenPageViews` bigint", "`screenPageViews` double")
-              .replace("`activeUsers` bigint", "`activeUsers` double")
-              .replace("`newUsers` bigint", "`newUsers` double")
-              .replace("`eventCount` bigint", "`eventCount` double")
-              + ", transformed_at timestamp, device_category_fr string, is_new_user boolean, "
-                "bounce_rate_pct double, avg_session_duration_min double")
-
-
 def silver_refine(spark: SparkSession, root: str) -> DataFrame:
     """Live report rows refined into Silver: clean, newest per grain, enrich."""
     return refine.silver(typed_bronze_batch(spark, root))
@@ -127,7 +120,7 @@ def run_silver_pipeline(spark: SparkSession, live_bronze_roots: list[str],
     counts = (before.get["rows"], after.get["rows"])
     log.info("silver dedup: before=%s after=%s removed=%s", counts[0], counts[1],
              counts[0] - counts[1])
-    written = read_lake(spark, [silver_root], SILVER_DDL).select(*SILVER_COLUMNS)
+    written = read_lake(spark, [silver_root], silver_ddl()).select(*SILVER_COLUMNS)
     total = written.count()
     log.info("silver rows: %s", total)
     return SilverRun(counts[0], counts[1], counts[0] - counts[1], total,

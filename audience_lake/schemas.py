@@ -123,3 +123,27 @@ MESSAGE_ORDER = ["kafka_timestamp", "kafka_partition", "kafka_offset"]
 def ddl(fields: list[tuple[str, str]]) -> str:
     """A DDL schema string such as ``a string, b bigint`` for ``from_json``."""
     return ", ".join(f"`{name}` {kind}" for name, kind in fields)
+
+
+LINEAGE_DDL = ("kafka_key string, kafka_timestamp timestamp, kafka_partition int, "
+               "kafka_offset bigint, ingested_at timestamp")
+CALENDAR_DDL = "year int, month int, day int"
+
+
+def typed_bronze_ddl(wide: bool = False) -> str:
+    """Declared schema of typed Bronze (narrow, or wide with ``_corrupt_record``)."""
+    payload = ddl(WIDE_PAYLOAD if wide else NARROW_PAYLOAD)
+    corrupt = ", `_corrupt_record` string" if wide else ""
+    return f"{LINEAGE_DDL}, {payload}{corrupt}, {CALENDAR_DDL}"
+
+
+def silver_ddl() -> str:
+    """Declared schema of Silver: typed Bronze with the seven metrics as doubles, plus
+    the enrichment columns."""
+    payload = ddl([(n, "double" if n in SILVER_METRICS else k) for n, k in NARROW_PAYLOAD])
+    return (f"{LINEAGE_DDL}, {payload}, {CALENDAR_DDL}, transformed_at timestamp, "
+            "device_category_fr string, is_new_user boolean, bounce_rate_pct double, "
+            "avg_session_duration_min double")
+
+
+RAW_BRONZE_DDL = f"raw_json string, {LINEAGE_DDL}, table_name string, {CALENDAR_DDL}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from audience_lake.operators.messages import typed_bronze
-from audience_lake.plans.bronze import RAW_BRONZE_DDL, typed_bronze_ddl
+from audience_lake.schemas import RAW_BRONZE_DDL, typed_bronze_ddl
 from audience_lake.sources.message_log import MessageLog
 from audience_lake.sources.tables import read_lake
 from audience_lake.streaming.raw_bronze import land_raw_bronze
