@@ -100,7 +100,7 @@ def typed_current_state(latest: DataFrame, table_name: str, fields: list[tuple[s
     return rows.select("id", *cols, "kafka_partition", "kafka_offset")
 
 
-def changes(log: DataFrame, bucket: str = "hour") -> DataFrame:
+def changes(log: DataFrame, bucket: str = "minute") -> DataFrame:
     """Messages that changed their row: value differs byte for byte from the previous
     message of the same table and id (broker time, partition, offset order). The first
     message of a row and identical resends are not changes.
