@@ -49,14 +49,15 @@ def build_session(app_name: str = "audience-lake", master: str | None = None,
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and landed tables.
 
-    Taken from ``spark.checkpoint.dir``. When it is unset and the session runs in
-    local mode, a fresh temporary folder is created and registered as the checkpoint
-    directory; on a cluster an unset value is an error.
+    Taken from ``spark.checkpoint.dir`` (or, failing that, the checkpoint directory
+    set on the Spark context). When neither is set and the session runs in local mode,
+    a fresh temporary folder is created and registered as the checkpoint directory; on
+    a cluster an unset value is an error.
     """
     sc = spark.sparkContext
     base = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
     if not base:
-        base = _LOCAL_FOLDERS.get(sc.applicationId)
+        base = _LOCAL_FOLDERS.get(sc.applicationId) or sc.getCheckpointDir()
     if base:
         return base.rstrip("/")
     if not (sc.master or "").startswith("local"):
