@@ -174,3 +174,31 @@ def smallest_ids(df: DataFrame, n: int, key: str = "id", margin: float = 0.05) -
         if fraction >= 1.0 or candidates.count() >= n:
             return candidates.orderBy(F.col(key).asc()).limit(n)
         fraction = min(1.0, fraction * 2)
+
+
+def unapplied(log: DataFrame, applied: DataFrame | None) -> DataFrame:
+    """Messages at or beyond the next offset already applied for their topic partition.
+
+    ``applied`` has (``topic``, ``partition``, ``next_offset``), one row per topic
+    partition, a table bounded by the partitions of the log, so it is broadcast.
+    """
+    if applied is None:
+        return log
+    marks = F.broadcast(applied.select("topic", "partition", "next_offset"))
+    joined = log.join(marks, ["topic", "partition"], "left")
+    return (joined.filter(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
+            .drop("next_offset"))
+
+
+def merge_latest(state: DataFrame | None, delta: DataFrame) -> DataFrame:
+    """Current state after applying ``delta`` (``latest_rows`` of new messages only):
+    per table and id the newest message wins and the message counts add up."""
+    if state is None:
+        return delta
+    both = state.unionByName(delta)
+    newest = F.max_by(F.struct("raw_json", *[F.col(c) for c in MESSAGE_ORDER]),
+                      F.struct(*[F.col(c) for c in MESSAGE_ORDER]))
+    return (both.groupBy("table_name", "id")
+            .agg(newest.alias("m"), F.sum("versions").cast("bigint").alias("versions"))
+            .select("table_name", "id", "m.raw_json", "m.kafka_timestamp", "m.kafka_partition",
+                    "m.kafka_offset", "versions"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -14,7 +15,7 @@ from audience_lake.plans.bronze import table_log
 from audience_lake.schemas import REPLICATED_TABLES
 from audience_lake.sinks.messages import write_messages
 from audience_lake.sources.message_log import MessageLog, read_log
-from audience_lake.sources.tables import read_table
+from audience_lake.sources.tables import read_lake, read_table
 
 log = logging.getLogger(__name__)
 
@@ -128,3 +129,55 @@ def replication_load_summary(spark: SparkSession, root: str) -> DataFrame:
         out = counts if out is None else out.unionByName(counts)
     return (out.withColumn("status", status_of(F.col("rows")))
             .withColumn("total_rows", F.sum("rows").over(Window.partitionBy()).cast("bigint")))
+
+
+STATE_DDL = ("table_name string, id bigint, raw_json string, kafka_timestamp timestamp, "
+             "kafka_partition int, kafka_offset bigint, versions bigint")
+APPLIED_DDL = "topic string, partition int, next_offset bigint"
+
+
+def _latest_version(spark: SparkSession, state_root: str) -> int | None:
+    """Newest version of the state table that finished writing (has its marker)."""
+    try:
+        marks = (spark.read.option("basePath", state_root)
+                 .text(f"{state_root}/version=*/committed"))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
+    return marks.agg(F.max("version")).first()[0]
+
+
+def merge_current_state(spark: SparkSession, log: DataFrame, state_root: str) -> DataFrame:
+    """Upsert the id-keyed replication messages of ``log`` into the current-state table.
+
+    The table lives under ``<state_root>/version=<n>`` with the offsets it has applied;
+    each merge reads the newest complete version, applies only messages beyond those
+    offsets, and writes version n+1 (a table cannot be overwritten while it is read).
+    A rerun over the same log therefore changes nothing, and a run that dies before
+    its ``committed`` marker is written is ignored by the next one. Returns the new state.
+    """
+    current = _latest_version(spark, state_root)
+    state = applied = None
+    if current is not None:
+        base = f"{state_root}/version={current}"
+        state = read_lake(spark, [f"{base}/state"], STATE_DDL)
+        applied = read_lake(spark, [f"{base}/applied"], APPLIED_DDL)
+    fresh = replicas.unapplied(log.filter(F.col("topic").isin(*replicas.ID_KEYED_TOPICS)), applied)
+    delta = replicas.latest_rows(fresh)
+    merged = replicas.merge_latest(state, delta)
+    marks = next_offsets_of(fresh)
+    if applied is not None:
+        marks = (applied.unionByName(marks).groupBy("topic", "partition")
+                 .agg(F.max("next_offset").alias("next_offset")))
+    target = f"{state_root}/version={(current or 0) + 1}"
+    merged.write.mode("overwrite").parquet(f"{target}/state")
+    marks.coalesce(1).write.mode("overwrite").parquet(f"{target}/applied")
+    spark.createDataFrame([("done",)], "marker string").coalesce(1).write.mode("overwrite") \
+        .text(f"{target}/committed")
+    return read_lake(spark, [f"{target}/state"], STATE_DDL)
+
+
+def next_offsets_of(log: DataFrame) -> DataFrame:
+    """Next offset per topic partition of ``log`` (largest plus one)."""
+    return log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))

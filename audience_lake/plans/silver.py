@@ -126,3 +126,28 @@ def run_silver_pipeline(spark: SparkSession, live_bronze_roots: list[str],
     return SilverRun(counts[0], counts[1], counts[0] - counts[1], total,
                      summaries.rows_by_report_type(written), summaries.top_countries(written),
                      summaries.users_by_device(written))
+
+
+def run_wide_silver_pipeline(spark: SparkSession, wide_bronze_roots: list[str],
+                             silver_root: str) -> SilverRun:
+    """Rebuild the wide Silver table from wide typed Bronze and summarise it.
+
+    Every emitted dimension and metric is kept and the newest snapshot per full grain
+    wins. Dedup counts are observed during the single write; the table is overwritten
+    partitioned by report type and date and re-read for the summaries.
+    """
+    bronze = read_lake(spark, wide_bronze_roots, typed_bronze_ddl(wide=True))
+    before, after = Observation("wide_before_dedup"), Observation("wide_after_dedup")
+    extra = ["engagedSessions", "scrolledUsers", "eventCountPerUser", "userEngagementDuration"]
+    cleaned = refine.clean(bronze, extra).observe(before, F.count(F.lit(1)).alias("rows"))
+    kept = refine.keep_newest(cleaned, SILVER_WIDE_DEDUP_KEYS).observe(
+        after, F.count(F.lit(1)).alias("rows"))
+    rows = refine.enrich(kept).drop("year", "month", "day")
+    overwrite_table(rows, silver_root, SILVER_PARTITIONS)
+    counts = (before.get["rows"], after.get["rows"])
+    log.info("wide silver dedup: before=%s after=%s removed=%s", counts[0], counts[1],
+             counts[0] - counts[1])
+    written = spark.read.schema(rows.schema).parquet(silver_root)
+    return SilverRun(counts[0], counts[1], counts[0] - counts[1], written.count(),
+                     summaries.rows_by_report_type(written), summaries.top_countries(written),
+                     summaries.users_by_device(written))

@@ -138,3 +138,28 @@ def test_landed_periods_from_a_real_folder(spark, scratch):
     reopened = missing_months(spark, listing, "2024-04-15", prefix, "2024-01-01",
                               include_open_month=True)
     assert sorted(r["period"] for r in reopened.collect()) == ["2024-02", "2024-04"]
+
+
+def test_current_state_merge_is_incremental_and_idempotent(spark, sf001, scratch):
+    from audience_lake.operators.replicas import latest_rows
+    from audience_lake.plans.replication import merge_current_state
+    from tests.frames import spark_rows
+    log = spark.read.parquet(os.path.join(sf001, "table_log.parquet"))
+    cut = log.agg(F.percentile_approx("offset", 0.5)).first()[0]
+    root = os.path.join(scratch, "state")
+    merge_current_state(spark, log.filter(F.col("offset") < cut), root)
+    after_all = merge_current_state(spark, log, root)
+    rerun = merge_current_state(spark, log, root)
+    expected = spark_rows(latest_rows(log))
+    assert spark_rows(after_all) == expected
+    assert spark_rows(rerun) == expected
+
+
+def test_wide_silver_pipeline_round_trip(spark, sf001, scratch):
+    from audience_lake.plans.silver import run_wide_silver_pipeline, silver_refine_wide
+    bronze = os.path.join(scratch, "bronze")
+    append_partitioned(typed_bronze_batch(spark, sf001, wide=True), bronze,
+                       ["year", "month", "day", "report_type"])
+    run = run_wide_silver_pipeline(spark, [bronze], os.path.join(scratch, "silver"))
+    assert run.rows_after == silver_refine_wide(spark, sf001).count() == run.total_rows
+    assert run.rows_before - run.rows_after == run.rows_removed
