@@ -14,6 +14,7 @@ from audience_lake.operators.periods import status_of
 from audience_lake.plans.bronze import table_log
 from audience_lake.schemas import REPLICATED_TABLES
 from audience_lake.sinks.messages import write_messages
+from audience_lake.sinks.writers import overwrite_periods
 from audience_lake.sources.message_log import MessageLog, read_log
 from audience_lake.sources.tables import read_lake, read_table
 
@@ -181,3 +182,35 @@ def merge_current_state(spark: SparkSession, log: DataFrame, state_root: str) ->
 def next_offsets_of(log: DataFrame) -> DataFrame:
     """Next offset per topic partition of ``log`` (largest plus one)."""
     return log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+
+
+def replace_keyless_snapshots(spark: SparkSession, log: DataFrame, out_root: str) -> None:
+    """Replace each keyless table under ``out_root`` with its newest snapshot.
+
+    Partitioned by ``table_name`` with dynamic overwrite: a table whose topic has no
+    messages keeps its last snapshot.
+    """
+    overwrite_periods(replicas.newest_snapshot(log), out_root, ["table_name"])
+
+
+TYPED_REPLICAS = {"watchings": WATCHINGS_FIELDS, "users": USERS_FIELDS,
+                  "user_subscriptions": USER_SUBSCRIPTIONS_FIELDS}
+
+
+def write_typed_replicas(spark: SparkSession, state_root: str, out_root: str) -> dict[str, int]:
+    """Write the typed current-state tables from the newest merged state version.
+
+    Each table is overwritten under ``<out_root>/<table>``; returns rows per table.
+    """
+    current = _latest_version(spark, state_root)
+    if current is None:
+        return {}
+    state = read_lake(spark, [f"{state_root}/version={current}/state"], STATE_DDL)
+    rows = {}
+    for table, fields in TYPED_REPLICAS.items():
+        written = Observation(f"typed_{table}")
+        typed = replicas.typed_current_state(state, table, fields)
+        typed.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
+            .parquet(f"{out_root}/{table}")
+        rows[table] = written.get["rows"]
+    return rows

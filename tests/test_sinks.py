@@ -163,3 +163,19 @@ def test_wide_silver_pipeline_round_trip(spark, sf001, scratch):
     run = run_wide_silver_pipeline(spark, [bronze], os.path.join(scratch, "silver"))
     assert run.rows_after == silver_refine_wide(spark, sf001).count() == run.total_rows
     assert run.rows_before - run.rows_after == run.rows_removed
+
+
+def test_typed_replicas_and_keyless_snapshots_are_written(spark, sf001, scratch):
+    from audience_lake.plans import replication
+    log = spark.read.parquet(os.path.join(sf001, "table_log.parquet"))
+    state = os.path.join(scratch, "state")
+    replication.merge_current_state(spark, log, state)
+    typed = os.path.join(scratch, "typed")
+    rows = replication.write_typed_replicas(spark, state, typed)
+    assert rows["users"] == replication.current_replica_users(spark, sf001).count()
+    assert spark.read.parquet(os.path.join(typed, "watchings")).count() == rows["watchings"]
+    keyless = os.path.join(scratch, "keyless")
+    replication.replace_keyless_snapshots(spark, log, keyless)
+    replication.replace_keyless_snapshots(spark, log, keyless)
+    assert spark.read.parquet(keyless).count() == \
+        replication.latest_snapshot_keyless(spark, sf001).count()
