@@ -1,4 +1,4 @@
--- The historical report in Silver: parsed metrics, cleaned, one row per grain, enriched.
+-- The historical report in Silver: parsed metrics, cleaned, one row per grain, enriched; processing-time columns are the time of the query.
 WITH hist_in AS (
     SELECT NULL::VARCHAR AS kafka_key, NULL::TIMESTAMPTZ AS kafka_timestamp, NULL::INTEGER AS kafka_partition,
            NULL::BIGINT AS kafka_offset,
@@ -44,4 +44,4 @@ hist_silver AS (
            CAST(round(CAST(CAST(averageSessionDuration / 60 AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS avg_session_duration_min
     FROM hist_kept
 )
-SELECT kafka_key, kafka_timestamp, kafka_partition, kafka_offset, report_type, date, pagePath, pageTitle, sessions, screenPageViews, activeUsers, newUsers, bounceRate, averageSessionDuration, country, city, deviceCategory, eventName, eventCount, source, medium, device_category_fr, is_new_user, bounce_rate_pct, avg_session_duration_min FROM hist_silver
+SELECT kafka_key, kafka_timestamp, kafka_partition, kafka_offset, now() AS ingested_at, report_type, date, pagePath, pageTitle, sessions, screenPageViews, activeUsers, newUsers, bounceRate, averageSessionDuration, country, city, deviceCategory, eventName, eventCount, source, medium, CAST(year(timezone('UTC', now())) AS INTEGER) AS year, CAST(month(timezone('UTC', now())) AS INTEGER) AS month, CAST(day(timezone('UTC', now())) AS INTEGER) AS day, now() AS transformed_at, device_category_fr, is_new_user, bounce_rate_pct, avg_session_duration_min FROM hist_silver

@@ -1,4 +1,4 @@
--- Wide Bronze cleaned, newest row per full grain, enriched.
+-- Wide Bronze cleaned, newest row per full grain, enriched; processing-time columns are the time of the query.
 WITH msg AS (
     SELECT decode(key) AS kafka_key, "timestamp" AS kafka_timestamp, "partition" AS kafka_partition,
            "offset" AS kafka_offset, TRY(decode(value)) AS text
@@ -81,4 +81,4 @@ wide_silver AS (
            CAST(round(CAST(CAST(averageSessionDuration / 60 AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS avg_session_duration_min
     FROM wide_kept
 )
-SELECT kafka_key, kafka_timestamp, kafka_partition, kafka_offset, report_type, timestamp, date, pagePath, pageTitle, sessionSource, sessionMedium, operatingSystem, browser, country, city, deviceCategory, eventName, source, medium, sessions, screenPageViews, activeUsers, newUsers, eventCount, engagedSessions, scrolledUsers, bounceRate, averageSessionDuration, eventCountPerUser, userEngagementDuration, _corrupt_record, device_category_fr, is_new_user, bounce_rate_pct, avg_session_duration_min FROM wide_silver
+SELECT kafka_key, kafka_timestamp, kafka_partition, kafka_offset, now() AS ingested_at, report_type, timestamp, date, pagePath, pageTitle, sessionSource, sessionMedium, operatingSystem, browser, country, city, deviceCategory, eventName, source, medium, sessions, screenPageViews, activeUsers, newUsers, eventCount, engagedSessions, scrolledUsers, bounceRate, averageSessionDuration, eventCountPerUser, userEngagementDuration, _corrupt_record, now() AS transformed_at, device_category_fr, is_new_user, bounce_rate_pct, avg_session_duration_min FROM wide_silver
