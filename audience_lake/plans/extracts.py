@@ -121,19 +121,28 @@ def run_recovery(spark: SparkSession, source: DataFrame, listing: DataFrame, out
     whole up to ``attempts`` times. Each month folder holds JSON Lines with ISO
     datetimes and non-ASCII text as is; months without rows write nothing. The
     manifest (period, rows, status) is appended under ``<out_root>/_manifest`` after
-    the data. Returns the manifest rows of this run.
+    the data, from the rows actually landed for the missing months (a read of the new
+    month folders, not a second pass over the source). Returns the manifest rows.
     """
-    missing = missing_months(spark, listing, as_of)
+    missing = missing_months(spark, listing, as_of).cache()
     rows = recovered_rows(spark, source, missing, as_of)
-    overwrite_periods(rows.select(*with_iso_timestamps(rows)), f"{out_root}/data", ["period"],
-                      fmt="json", attempts=attempts,
-                      retry_wait_sec=60.0)
-    manifest = month_summary(missing, rows).withColumn("written_at", F.current_timestamp())
+    data = f"{out_root}/data"
+    overwrite_periods(rows.select(*with_iso_timestamps(rows)), data, ["period"],
+                      fmt="json", attempts=attempts, retry_wait_sec=60.0)
+    landed = read_lake(spark, [data], "period string", fmt="json")
+    run_at = dt.datetime.now(dt.timezone.utc)
+    manifest = month_summary(missing, landed).withColumn("written_at", F.lit(run_at))
     write_manifest(manifest, f"{out_root}/_manifest")
-    return manifest
+    missing.unpersist()
+    return (read_lake(spark, [f"{out_root}/_manifest"], MANIFEST_DDL)
+            .filter(F.col("written_at") == F.lit(run_at)))
+
+
+MANIFEST_DDL = "period string, rows bigint, status string, written_at timestamp"
 
 
 def month_summary(missing: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rows per missing month (``rows`` has a ``period`` column) with ok/empty status."""
     counts = rows.groupBy("period").agg(F.count(F.lit(1)).alias("rows"))
     return (missing.select("period").join(counts, "period", "left")
             .select("period", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))

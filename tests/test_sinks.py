@@ -179,3 +179,15 @@ def test_typed_replicas_and_keyless_snapshots_are_written(spark, sf001, scratch)
     replication.replace_keyless_snapshots(spark, log, keyless)
     assert spark.read.parquet(keyless).count() == \
         replication.latest_snapshot_keyless(spark, sf001).count()
+
+
+def test_recovery_rerun_returns_only_its_own_manifest(spark, sf001, scratch):
+    out = os.path.join(scratch, "recovery")
+    args = (read_table(spark, sf001, "watchings"), read_table(spark, sf001, "lake_listing"), out,
+            "2025-12-31T12:00:00")
+    first = extracts.run_recovery(spark, *args).collect()
+    second = extracts.run_recovery(spark, *args).collect()
+    assert len(first) == len(second)
+    assert sorted((r["period"], r["rows"]) for r in first) == \
+        sorted((r["period"], r["rows"]) for r in second)
+    assert spark.read.parquet(os.path.join(out, "_manifest")).count() == 2 * len(first)
