@@ -15,11 +15,14 @@ from audience_lake.sources.tables import read_lake, table_path
 from audience_lake.streaming.raw_bronze import land_raw_bronze
 from audience_lake.streaming.typed_bronze import land_typed_bronze
 
+
 def report_log(root: str) -> MessageLog:
+    """The live-report topic as a Parquet log under ``root``."""
     return MessageLog.parquet(table_path(root, "report_log"))
 
 
 def table_log(root: str) -> MessageLog:
+    """The ten replication topics as a Parquet log under ``root``."""
     return MessageLog.parquet(table_path(root, "table_log"))
 
 
