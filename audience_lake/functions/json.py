@@ -42,7 +42,8 @@ def json_string(v: Column) -> Column:
 def json_number(v: Column, kind: str) -> Column:
     """A VARIANT holding a JSON number, cast to ``kind``; NULL for any other JSON type."""
     t = F.schema_of_variant(v)
-    is_number = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
+    is_number = (t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+                 | t.startswith("DECIMAL"))
     return F.when(is_number, F.try_variant_get(v, "$", kind))
 
 

@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 
 SILVER_PARTITIONS = ["report_type", "date"]
 
+
 def silver_refine(spark: SparkSession, root: str) -> DataFrame:
     """Live report rows refined into Silver: clean, newest per grain, enrich."""
     return refine.silver(typed_bronze_batch(spark, root))

@@ -35,7 +35,8 @@ def snapshot_value(report_type: Column | None = None) -> Column:
                                  iso_timestamp(F.col("fetched_at")).alias("timestamp"),
                                  *[F.col(c) for c in dims + mets]),
                         {"ignoreNullFields": "false"})
-        value = F.when(report_type == name, obj) if value is None else value.when(report_type == name, obj)
+        matches = report_type == name
+        value = F.when(matches, obj) if value is None else value.when(matches, obj)
     return value
 
 

@@ -3,8 +3,9 @@
 The log is read from its first offset over every partition; progress lives in the
 query checkpoint, committed together with the files by the Parquet file sink, so a
 stop and restart adds no duplicate and loses no message. Each trigger is bounded
-(``max_offsets_per_trigger`` for Kafka, ``max_files_per_trigger`` for a Parquet log) and an empty trigger writes nothing. The quarantine of
-unparseable messages is a second query over the same log with its own checkpoint.
+(``max_offsets_per_trigger`` for Kafka, ``max_files_per_trigger`` for a Parquet log)
+and an empty trigger writes nothing. The quarantine of unparseable messages is a
+second query over the same log with its own checkpoint.
 """
 
 from __future__ import annotations
