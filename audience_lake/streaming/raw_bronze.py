@@ -54,6 +54,8 @@ def land_raw_bronze(spark: SparkSession, source: MessageLog, bronze_root: str, c
         for query in queries:
             try:
                 query.awaitTermination()
+                log.info("raw Bronze: %s messages landed",
+                         sum(p.get("numInputRows", 0) for p in query.recentProgress))
             except Exception as err:  # one topic's failure must not stop the rest
                 if not isolate_topics:
                     raise

@@ -10,6 +10,8 @@ second query over the same log with its own checkpoint.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +20,12 @@ from audience_lake.operators.messages import corrupt_messages, typed_bronze
 from audience_lake.sources.message_log import MessageLog, stream_log
 
 TYPED_BRONZE_PARTITIONS = ["year", "month", "day", "report_type"]
+logger = logging.getLogger(__name__)
+
+
+def landed_rows(query: StreamingQuery) -> int:
+    """Messages read by the micro-batches this query ran, from its progress reports."""
+    return sum(p.get("numInputRows", 0) for p in query.recentProgress)
 
 
 def _start(df, root: str, checkpoint: str, partition_by: list[str], trigger: dict) -> StreamingQuery:
@@ -43,6 +51,7 @@ def land_typed_bronze(spark: SparkSession, log: MessageLog, bronze_root: str, ch
                    TYPED_BRONZE_PARTITIONS, trigger or {"availableNow": True})
     if wait:
         query.awaitTermination()
+        logger.info("typed Bronze: %s messages landed in %s", landed_rows(query), bronze_root)
     return query
 
 

@@ -99,3 +99,12 @@ def test_batch_read_honours_offset_ranges_per_partition(spark, scratch):
     assert [o for p, o in offsets if p == 0] == [3, 4, 5]
     assert [o for p, o in offsets if p == 1] == list(range(10))
     assert _offsets_json({("t", 0): 5, ("t", 2): 7}) == '{"t": {"0": 5, "2": 7}}'
+
+
+def test_landing_reports_messages_read(spark, scratch):
+    from audience_lake.streaming.typed_bronze import landed_rows
+    log_dir = os.path.join(scratch, "log")
+    write_log(spark, message_rows(FIRST), log_dir)
+    q = land_typed_bronze(spark, MessageLog.parquet(log_dir), os.path.join(scratch, "b"),
+                          os.path.join(scratch, "c"))
+    assert landed_rows(q) == len(FIRST)
