@@ -101,3 +101,74 @@ def test_cleaning_is_idempotent_and_dedup_ignores_order(spark, seed, n):
     b = refine.keep_newest(refine.clean(bronze_frame(spark, shuffled)).repartition(3),
                            SILVER_DEDUP_KEYS).collect()
     assert sorted(r["kafka_offset"] for r in a) == sorted(r["kafka_offset"] for r in b)
+
+
+HIT_SCHEMA = ("event_id bigint, ts timestamp, received_at timestamp, user_id bigint, "
+              "session_id bigint, eventName string, pagePath string, pageTitle string, "
+              "sessionSource string, sessionMedium string, deviceCategory string, "
+              "operatingSystem string, browser string, country string, city string, "
+              "engagement_msec bigint, session_engaged boolean")
+
+
+def _hits(seed: int, n: int):
+    # Hits made up for the test: copies, NULL users inside sessions, NULL dimensions, a hot page.
+    rnd = random.Random(seed)
+    t0 = dt.datetime(2025, 11, 1, tzinfo=UTC)
+    rows = []
+    for i in range(n):
+        ts = t0 + dt.timedelta(hours=rnd.randint(0, 72))
+        row = (i, ts, ts, rnd.choice([None, 1, 2, 3]), rnd.randint(1, 6),
+               rnd.choice(["page_view", "first_visit", "scroll", "click"]),
+               rnd.choice(["/", "/", "/", "/a", None]), rnd.choice(["T", None]),
+               rnd.choice(["s", None]), "m", rnd.choice(["mobile", " Desktop ", None]),
+               "os", "b", rnd.choice(["FR", None]), "c",
+               rnd.choice([None, 0, 1500, 2500]), rnd.choice([None, True, False]))
+        rows.append(row)
+        if rnd.random() < 0.2:
+            rows.append(row)
+    return rows
+
+
+def _brute_force(rows, dims_idx, start=None):
+    events = {r[0]: r for r in rows}.values()
+    groups: dict = {}
+    for r in events:
+        groups.setdefault(tuple(r[i] for i in dims_idx), []).append(r)
+    out = {}
+    for key, rs in groups.items():
+        sessions = {r[4] for r in rs}
+        engaged = {r[4] for r in rs if r[16]}
+        users = {r[3] for r in rs if r[3] is not None}
+        out[key] = {
+            "eventCount": len(rs),
+            "screenPageViews": sum(1 for r in rs if r[5] == "page_view"),
+            "activeUsers": len(users),
+            "sessions": len(sessions),
+            "newUsers": len({r[3] for r in rs if r[3] is not None and r[5] == "first_visit"}),
+            "engagedSessions": len(engaged),
+            "scrolledUsers": len({r[3] for r in rs if r[3] is not None and r[5] == "scroll"}),
+            "userEngagementDuration": sum(r[15] or 0 for r in rs) / 1000.0,
+            "bounceRate": (len(sessions) - len(engaged)) / len(sessions),
+            "eventCountPerUser": len(rs) / len(users) if users else None,
+        }
+    return out
+
+
+@SETTINGS
+@given(seed=st.integers(0, 10_000), n=st.integers(1, 60))
+def test_report_matches_brute_force(spark, seed, n):
+    from audience_lake.operators.reports import report
+    rows = _hits(seed, n)
+    hits = spark.createDataFrame(rows, HIT_SCHEMA)
+    metrics = ["eventCount", "screenPageViews", "activeUsers", "sessions", "newUsers",
+               "engagedSessions", "scrolledUsers", "userEngagementDuration", "bounceRate",
+               "eventCountPerUser"]
+    for dims, idx in ((["pagePath", "pageTitle"], (6, 7)), (["deviceCategory", "country"], (10, 13))):
+        got = {tuple(r[d] for d in dims): {m: r[m] for m in metrics}
+               for r in report(hits, dims, metrics).collect()}
+        want = _brute_force(rows, idx)
+        assert got.keys() == want.keys()
+        for key in want:
+            for m in metrics:
+                a, b = got[key][m], want[key][m]
+                assert (a is None and b is None) or abs(a - b) < 1e-9, (key, m, a, b)

@@ -108,3 +108,17 @@ def test_landing_reports_messages_read(spark, scratch):
     q = land_typed_bronze(spark, MessageLog.parquet(log_dir), os.path.join(scratch, "b"),
                           os.path.join(scratch, "c"))
     assert landed_rows(q) == len(FIRST)
+
+
+def test_kafka_log_options():
+    log = MessageLog.kafka("broker:9092", ["web.reports", "ops.users"], minPartitions="64")
+    assert log.kind == "kafka"
+    assert log.options == {"kafka.bootstrap.servers": "broker:9092",
+                           "subscribe": "web.reports,ops.users", "minPartitions": "64"}
+
+
+def test_single_file_logs_stream_through_a_glob():
+    from audience_lake.sources.message_log import _glob_of
+    assert _glob_of("/lake/report_log.parquet") == "/lake/report_log.parque[t]"
+    assert _glob_of("/lake/logs/") == "/lake/log[s]"
+    assert _glob_of("/lake/logs/*.parquet") == "/lake/logs/*.parquet"
