@@ -152,3 +152,16 @@ def run_wide_silver_pipeline(spark: SparkSession, wide_bronze_roots: list[str],
     return SilverRun(counts[0], counts[1], counts[0] - counts[1], written.count(),
                      summaries.rows_by_report_type(written), summaries.top_countries(written),
                      summaries.users_by_device(written))
+
+
+def read_silver(spark: SparkSession, silver_root: str, first_date: str | None = None,
+                last_date: str | None = None) -> DataFrame:
+    """The written Silver table, optionally only the ``yyyyMMdd`` dates in
+    ``[first_date, last_date]``. Dates are a partition column, so the range prunes
+    partitions: folders outside it are never listed or read."""
+    silver = read_lake(spark, [silver_root], silver_ddl()).select(*SILVER_COLUMNS)
+    if first_date is not None:
+        silver = silver.filter(F.col("date") >= F.lit(first_date))
+    if last_date is not None:
+        silver = silver.filter(F.col("date") <= F.lit(last_date))
+    return silver

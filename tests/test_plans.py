@@ -72,3 +72,15 @@ def test_previous_day_filter_reaches_the_scan(spark, sf0001):
     df = extracts.previous_day_rows(spark.read.parquet(f"{sf0001}/watchings.parquet"), "2025-12-31")
     pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", plan_text(df))
     assert any("GreaterThanOrEqual(created_at" in p and "LessThan(created_at" in p for p in pushed)
+
+
+def test_silver_date_range_prunes_partitions(spark, sf0001, tmp_path):
+    from audience_lake.operators.summaries import users_by_country
+    from audience_lake.plans.silver import read_silver, silver_table
+    root = str(tmp_path / "silver")
+    silver_table(spark, sf0001).write.partitionBy("report_type", "date").parquet(root)
+    df = users_by_country(read_silver(spark, root, "20251101", "20251130"))
+    text = plan_text(df)
+    assert re.search(r"PartitionFilters: \[[^\]]*date", text), text
+    full = users_by_country(read_silver(spark, root)).count()
+    assert df.count() <= full
