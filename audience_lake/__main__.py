@@ -35,6 +35,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and list the jobs or run one; returns the exit code."""
     parser = argparse.ArgumentParser(prog="audience_lake")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

@@ -43,6 +43,7 @@ def day_start(d: dt.date | str) -> Column:
 
 
 def as_date(d: dt.date | str) -> dt.date:
+    """A date from a ``date`` or ISO ``YYYY-MM-DD`` text."""
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
 
@@ -58,6 +59,7 @@ def as_timestamp(t: dt.datetime | str) -> dt.datetime:
 
 
 def chunk_label(start: Column, end: Column) -> Column:
+    """Chunk label ``YYYY-MM-DD_YYYY-MM-DD`` from its first and last day."""
     return F.concat(F.date_format(start, "yyyy-MM-dd"), F.lit("_"), F.date_format(end, "yyyy-MM-dd"))
 
 

@@ -65,4 +65,5 @@ def chunk_coverage(rows: DataFrame, chunks: DataFrame) -> DataFrame:
 
 
 def status_of(rows):
+    """``ok`` when a row count is above zero, otherwise ``empty``."""
     return F.when(rows > 0, F.lit("ok")).otherwise(F.lit("empty"))

@@ -81,6 +81,7 @@ def clean(df: DataFrame, extra_unrounded: list[str] | None = None) -> DataFrame:
 
 
 def device_label(device: Column) -> Column:
+    """Display label of a cleaned device category (``DEVICE_LABELS``, else ``Autre``)."""
     out = F.when(F.lit(False), F.lit(None))
     for raw, label in DEVICE_LABELS.items():
         out = out.when(device == raw, F.lit(label))

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` under ``root``: ``<root>/<name>.parquet``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
