@@ -65,7 +65,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
 def _pivot(block: pd.DataFrame) -> pd.DataFrame:
     """Round one block: every chance becomes 0 or 1 but for one document, which may stay between."""
     block = block.sort_values(["size", "doc_id"], ascending=False, kind="stable")
-    chance, ids = block["chance"].to_numpy(copy=True), block["doc_id"].to_numpy(np.int64)
+    chance, ids = block["chance"].to_numpy(copy=True), block["doc_id"].fillna(0).to_numpy(np.int64)
     draws = (mix(ids.view(np.uint64) ^ np.uint64(0x5851F42D4C957F2D)) >> np.uint64(11)) / 2.0**53
     held = 0
     for i in range(1, len(chance)):
