@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+from audience_lake.llm.joins import likely_in, surely_not_in
 from audience_lake.llm.storage import settle
 from audience_lake.llm.text import ranges, rolling, span_hashes, text_bytes, text_slices
 from audience_lake.sources.tables import read_table
@@ -213,7 +214,7 @@ def _index(texts: DataFrame, length: int) -> DataFrame:
 def _slices(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes of the segments ``wanted``, cut from their texts, with the segments' columns."""
     parts = wanted.groupBy("key").agg(F.collect_list(F.struct("start", "end", "anchor", "kind")).alias("parts"))
-    return (texts.join(parts, "key").select("key", F.col("text").cast("binary").alias("text"), F.explode("parts").alias("part"))
+    return (likely_in(texts, wanted, "key").join(parts, "key").select("key", F.col("text").cast("binary").alias("text"), F.explode("parts").alias("part"))
             .select("key", "part.*", F.substring("text", F.col("part.start") + 1, F.col("part.end") - F.col("part.start")).alias("text")))
 
 
@@ -251,8 +252,11 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
     keyed = documents.drop("key", "spans", *added).withColumn("key", F.xxhash64("doc_id", "text"))
-    spans = repeated_passages(keyed.select("key", "text"), length)
-    found = keyed.join(spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "key", "left")
+    spans = settle(repeated_passages(keyed.select("key", "text"), length).groupBy("key").agg(
+        F.collect_list(F.struct("start", "end")).alias("spans")), "repeats")
+    columns = [*keyed.columns, "spans"]
+    found = likely_in(keyed, spans, "key").join(spans, "key", "left").select(columns).unionAll(
+        surely_not_in(keyed, spans, "key").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType)).select(columns))
     schema = StructType([*keyed.drop("key").schema, StructField("kept", BinaryType()),
                          *(StructField(name, LongType()) for name in added[1:])])
     names = schema.names[:-4]

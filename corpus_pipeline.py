@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_lake.llm import byte_pairs, language, mixing, overlap_join, repeats
+from audience_lake.llm.joins import leave_out
 from audience_lake.llm.storage import settle
 from audience_lake.sources.tables import read_table
 
@@ -23,13 +24,13 @@ def recognised_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     judged = language.identify(docs.select(
         "doc_id", "text", F.col("lang").alias("declared"), F.lit(None).cast("string").alias("suffix"),
         F.col("source").alias("host")), model)
-    return docs.join(judged.where("not accepted").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return leave_out(docs, settle(judged.where("not accepted").select("doc_id"), "pipeline"), "doc_id")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar documents, and one row of each id."""
     groups = settle(overlap_join.similar_texts(docs), "pipeline")
-    kept = docs.join(groups.where("component_id <> doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    kept = leave_out(docs, groups.where("component_id <> doc_id"), "doc_id")
     repeated = groups.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
     if repeated.head(1):
         kept = kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionAll(
