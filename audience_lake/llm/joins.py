@@ -17,17 +17,17 @@ def _slot(key: str) -> Column:
 
 
 def _slots(ids: DataFrame, key: str) -> DataFrame:
-    return F.broadcast(ids.select(_slot(key).alias("slot")).distinct())
+    return F.broadcast(ids.select(_slot(key).alias("_slot")).distinct())
 
 
 def likely_in(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """Rows whose ``key`` may be in ``ids``; only rows that are surely not are dropped."""
-    return rows.withColumn("slot", _slot(key)).join(_slots(ids, key), "slot", "left_semi").drop("slot")
+    return rows.withColumn("_slot", _slot(key)).join(_slots(ids, key), "_slot", "left_semi").drop("_slot")
 
 
 def surely_not_in(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """The rows that ``likely_in`` drops."""
-    return rows.withColumn("slot", _slot(key)).join(_slots(ids, key), "slot", "left_anti").drop("slot")
+    return rows.withColumn("_slot", _slot(key)).join(_slots(ids, key), "_slot", "left_anti").drop("_slot")
 
 
 def leave_out(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:

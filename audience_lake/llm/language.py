@@ -30,9 +30,9 @@ MOST_LANGUAGES = 64
 # Neighbouring trigrams overlap, so each counts as a part of an independent observation.
 TRIGRAM_WEIGHT = 0.3
 PRIOR_STRENGTH = 20.0
-# Mean log-probability of a text's trigrams under which it fits none of the languages. Texts in
-# them, even full of symbols, numbers and keys, stay above -12; other languages fall below -14.
-LEAST_FIT = -13.0
+# A text fits no language when its trigrams' mean log-probability is beyond this part of the way to
+# that of trigrams the language never had. Text full of symbols, numbers and keys stays within it.
+LEAST_FIT = 0.85
 
 
 def _trigram_bins(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -168,11 +168,12 @@ def identify(records: DataFrame, model: LanguageModel) -> DataFrame:
     weight = F.aggregate(F.transform("fused", lambda s: F.exp(s - F.array_max("fused"))), F.lit(0.0), lambda a, x: a + x)
     names = F.array(*[F.lit(name) for name in model.languages])
     judged = F.col("trigrams") > 0
+    limits = F.array(*[F.lit(LEAST_FIT * float(row.min())) for row in model.logs])
     kept = [c for c in records.columns if c != "text"]
     return fused.select(
         *kept, F.when(judged, F.get(names, (best - 1).cast("int"))).alias("language"),
         F.when(judged, 1 / weight).otherwise(0.0).alias("confidence"),
-        (judged & (F.get("scores", (best - 1).cast("int")) > LEAST_FIT * F.col("trigrams"))).alias("accepted"))
+        (judged & (F.get("scores", (best - 1).cast("int")) > F.get(limits, (best - 1).cast("int")) * F.col("trigrams"))).alias("accepted"))
 
 
 def record_languages(spark: SparkSession, root: str) -> DataFrame:
