@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
-from audience_lake.functions.calendar import utc_wall
 from audience_lake.schemas import ddl
 
 
@@ -96,13 +95,31 @@ def parse_object(df: DataFrame, text: str, fields: list[tuple[str, str]],
 def iso_timestamp(ts: Column) -> Column:
     """UTC ``YYYY-MM-DDTHH:MM:SS.ffffff`` text without zone; the fraction is omitted when zero.
 
-    This is the ISO form the producers write. The result does not depend on the
-    session time zone.
+    This is the ISO form the producers write. It is built from the time since the epoch,
+    so no session time zone, and no hour that its clocks skip or repeat, changes it.
     """
-    wall = utc_wall(ts)
-    return F.when(
-        F.unix_micros(ts) % 1_000_000 == 0, F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss")
-    ).otherwise(F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
+    micros = F.unix_micros(ts)
+    seconds = F.floor(micros / F.lit(1_000_000).cast("decimal(20,0)")).cast("bigint")
+    day = F.floor(seconds / F.lit(86_400).cast("decimal(20,0)")).cast("int")
+    rest = F.pmod(seconds, F.lit(86_400))
+
+    def two(c: Column) -> Column:
+        return F.lpad(F.floor(c).cast("string"), 2, "0")
+
+    text = F.concat(F.date_from_unix_date(day).cast("string"), F.lit("T"), two(rest / 3600), F.lit(":"),
+                    two(rest % 3600 / 60), F.lit(":"), two(rest % 60))
+    fraction = F.pmod(micros, F.lit(1_000_000))
+    return F.when(fraction == 0, text).otherwise(
+        F.concat(text, F.lit("."), F.lpad(fraction.cast("string"), 6, "0")))
+
+
+def decimal_double(text: Column) -> Column:
+    """Text in decimal or exponent notation as a finite double; NULL for any other text.
+
+    A plain cast also reads ``1.5f``, ``12d``, ``0x1p3``, ``NaN`` and ``Infinity``.
+    """
+    number = text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+    return F.when(number, finite(text.try_cast("double")))
 
 
 def iso_utc_to_timestamp(text: Column) -> Column:
@@ -142,7 +159,7 @@ def metric_number_json(text: Column) -> Column:
     fraction or exponent); other text a whole number. Text that fails its parse gives
     ``null``. This is how the live producer types metric values.
     """
-    as_double = finite(text.try_cast("double"))
+    as_double = decimal_double(text)
     as_long = text.try_cast("bigint")
     number = F.when(F.contains(text, F.lit(".")), as_double.cast("string")).otherwise(
         as_long.cast("string"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from audience_lake.functions.json import finite
+from audience_lake.functions.json import decimal_double
 
 
 def metric_double(c: Column, places: int) -> Column:
@@ -19,7 +19,7 @@ def metric_double(c: Column, places: int) -> Column:
 
 def decimal_text(c: Column) -> Column:
     """Text read as a decimal number ('12', '0.45', '1e-05', '3.0'); NULL for other text."""
-    return finite(c.try_cast("double"))
+    return decimal_double(c)
 
 
 def metric_text_long(c: Column) -> Column:
@@ -29,4 +29,4 @@ def metric_text_long(c: Column) -> Column:
 
 def metric_text_double(c: Column) -> Column:
     """Metric text with a '.' read as a decimal number; NULL when it does not parse."""
-    return F.when(F.contains(c, F.lit(".")), finite(c.try_cast("double")))
+    return F.when(F.contains(c, F.lit(".")), decimal_double(c))

@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from audience_lake.functions.calendar import utc_date
 from audience_lake.functions.json import (
-    iso_date, iso_utc_to_timestamp, json_number, json_string, with_iso_timestamps,
+    finite, iso_date, iso_utc_to_timestamp, json_number, json_string, with_iso_timestamps,
 )
 from audience_lake.operators.messages import topic_table
 from audience_lake.schemas import KEYLESS_TOPICS, MESSAGE_ORDER, TABLE_TOPICS
@@ -95,7 +95,7 @@ def typed_current_state(latest: DataFrame, table_name: str, fields: list[tuple[s
         elif kind.startswith("decimal"):
             c = json_number(c, kind)
         elif kind == "double":
-            c = F.when(~F.isnan(c), c)
+            c = finite(c)
         cols.append(c.alias(name))
     return rows.select("id", *cols, "kafka_partition", "kafka_offset")
 

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from audience_lake.operators import messages as ops
 from audience_lake.schemas import (
     CALENDAR_COLUMNS, LINEAGE_COLUMNS, NARROW_PAYLOAD, RAW_BRONZE_DDL, WIDE_PAYLOAD,
-    typed_bronze_ddl,
 )
 from audience_lake.session import run_folder
 from audience_lake.sources.message_log import MessageLog, read_log
 from audience_lake.sources.tables import read_lake, table_path
 from audience_lake.streaming.raw_bronze import land_raw_bronze
-from audience_lake.streaming.typed_bronze import land_typed_bronze
+from audience_lake.streaming.typed_bronze import land_typed_bronze, read_typed_bronze
 
 
 def report_log(root: str) -> MessageLog:
@@ -39,14 +38,14 @@ def stream_typed_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Land the report log into typed Bronze with a checkpointed stream; read it back."""
     out = run_folder(spark, "typed_bronze")
     land_typed_bronze(spark, report_log(root), f"{out}/bronze", f"{out}/checkpoint")
-    return read_lake(spark, [f"{out}/bronze"], typed_bronze_ddl()).select(*_typed_columns(False))
+    return read_typed_bronze(spark, [f"{out}/bronze"]).select(*_typed_columns(False))
 
 
 def typed_bronze_wide(spark: SparkSession, root: str) -> DataFrame:
     """Land the report log into wide typed Bronze (every emitted field); read it back."""
     out = run_folder(spark, "typed_bronze_wide")
     land_typed_bronze(spark, report_log(root), f"{out}/bronze", f"{out}/checkpoint", wide=True)
-    return read_lake(spark, [f"{out}/bronze"], typed_bronze_ddl(True)).select(*_typed_columns(True))
+    return read_typed_bronze(spark, [f"{out}/bronze"], wide=True).select(*_typed_columns(True))
 
 
 def stream_raw_bronze(spark: SparkSession, root: str) -> DataFrame:

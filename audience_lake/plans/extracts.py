@@ -114,9 +114,13 @@ def recovered_rows(spark: SparkSession, source: DataFrame, missing: DataFrame, a
 
 
 def run_recovery(spark: SparkSession, source: DataFrame, listing: DataFrame, out_root: str,
-                 as_of, attempts: int = 5) -> DataFrame:
+                 as_of, attempts: int = 5, include_open_month: bool = False) -> DataFrame:
     """Recover every missing month into one JSON dataset per month, then a manifest.
 
+    A month is missing when neither ``listing`` nor the manifest of an earlier run under
+    ``out_root`` has it, so a scheduled run recovers only what the runs before left out.
+    ``include_open_month`` recovers the month of ``as_of`` again, which may have new rows.
+
     Months are written by one partitioned write with dynamic overwrite and retried
     whole up to ``attempts`` times. Each month folder holds JSON Lines with ISO
     datetimes and non-ASCII text as is; months without rows write nothing. The
@@ -124,7 +128,13 @@ def run_recovery(spark: SparkSession, source: DataFrame, listing: DataFrame, out
     the data, from the rows actually landed for the missing months (a read of the new
     month folders, not a second pass over the source). Returns the manifest rows.
     """
-    missing = missing_months(spark, listing, as_of).cache()
+    done = read_lake(spark, [f"{out_root}/_manifest"], MANIFEST_DDL).select("period").distinct()
+    missing = periods.missing_periods(missing_months(spark, listing, as_of), done)
+    if include_open_month:
+        missing = missing.unionByName(month_calendar(spark, FIRST_MONTH, as_of).filter(
+            F.col("period") == F.lit(as_timestamp(as_of).strftime("%Y-%m")))).distinct()
+    # The months are few, and their list must not change once the manifest grows.
+    missing = spark.createDataFrame(missing.collect(), missing.schema)
     rows = recovered_rows(spark, source, missing, as_of)
     data = f"{out_root}/data"
     overwrite_periods(rows.select(*with_iso_timestamps(rows)), data, ["period"],
@@ -133,7 +143,6 @@ def run_recovery(spark: SparkSession, source: DataFrame, listing: DataFrame, out
     run_at = dt.datetime.now(dt.timezone.utc)
     manifest = month_summary(missing, landed).withColumn("written_at", F.lit(run_at))
     write_manifest(manifest, f"{out_root}/_manifest")
-    missing.unpersist()
     return (read_lake(spark, [f"{out_root}/_manifest"], MANIFEST_DDL)
             .filter(F.col("written_at") == F.lit(run_at)))
 

@@ -12,7 +12,7 @@ from pyspark.sql.window import Window
 from audience_lake.operators import replicas
 from audience_lake.operators.periods import status_of
 from audience_lake.plans.bronze import table_log
-from audience_lake.schemas import REPLICATED_TABLES
+from audience_lake.schemas import REPLICATED_TABLES, TABLE_TOPICS
 from audience_lake.sinks.messages import write_messages
 from audience_lake.sinks.writers import overwrite_periods
 from audience_lake.sources.message_log import MessageLog, read_log
@@ -67,7 +67,7 @@ def run_replication(spark: SparkSession, tables: dict[str, DataFrame], sink: Mes
     for table, df in tables.items():
         try:
             sent = Observation(f"replicated_{table}")
-            msgs = replicas.publish_rows(df, REPLICATED_TABLES.get(table, f"ops.{table}"))
+            msgs = replicas.publish_rows(df, TOPIC_OF_TABLE.get(table, f"ops.{table}"))
             write_messages(msgs.observe(sent, F.count(F.lit(1)).alias("rows")), sink)
             n = sent.get["rows"]
             results.append((table, n, "ok" if n > 0 else "empty"))
@@ -132,6 +132,9 @@ def replication_load_summary(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("total_rows", F.sum("rows").over(Window.partitionBy()).cast("bigint")))
 
 
+# Topic of each of the replicated tables, as the consumers know them.
+TOPIC_OF_TABLE = {table: topic for topic, table in TABLE_TOPICS.items()}
+
 STATE_DDL = ("table_name string, id bigint, raw_json string, kafka_timestamp timestamp, "
              "kafka_partition int, kafka_offset bigint, versions bigint")
 APPLIED_DDL = "topic string, partition int, next_offset bigint"
@@ -165,9 +168,10 @@ def merge_current_state(spark: SparkSession, log: DataFrame, state_root: str) ->
         state = read_lake(spark, [f"{base}/state"], STATE_DDL)
         applied = read_lake(spark, [f"{base}/applied"], APPLIED_DDL)
     fresh = replicas.unapplied(log.filter(F.col("topic").isin(*replicas.ID_KEYED_TOPICS)), applied)
-    delta = replicas.latest_rows(fresh)
-    merged = replicas.merge_latest(state, delta)
-    marks = next_offsets_of(fresh)
+    # The end of each partition is fixed first: messages that arrive during the merge wait for the next.
+    marks = spark.createDataFrame(next_offsets_of(fresh).collect(), APPLIED_DDL)
+    fresh = fresh.join(F.broadcast(marks), ["topic", "partition"]).filter("offset < next_offset").drop("next_offset")
+    merged = replicas.merge_latest(state, replicas.latest_rows(fresh))
     if applied is not None:
         marks = (applied.unionByName(marks).groupBy("topic", "partition")
                  .agg(F.max("next_offset").alias("next_offset")))

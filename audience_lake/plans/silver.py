@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from audience_lake.operators import refine, summaries
 from audience_lake.plans.bronze import typed_bronze_batch
 from audience_lake.schemas import (
-    SILVER_COLUMNS, SILVER_DEDUP_KEYS, SILVER_WIDE_DEDUP_KEYS, silver_ddl, typed_bronze_ddl,
+    SILVER_COLUMNS, SILVER_DEDUP_KEYS, SILVER_WIDE_DEDUP_KEYS, silver_ddl,
 )
 from audience_lake.sinks.writers import overwrite_table
 from audience_lake.sources.tables import read_lake, read_table
+from audience_lake.streaming.typed_bronze import read_typed_bronze
 
 log = logging.getLogger(__name__)
 
@@ -102,7 +103,7 @@ def run_silver_pipeline(spark: SparkSession, live_bronze_roots: list[str],
     dedup counts are observed during the single write; Silver is then re-read with
     its declared schema for the summaries.
     """
-    live = read_lake(spark, live_bronze_roots, typed_bronze_ddl())
+    live = read_typed_bronze(spark, live_bronze_roots)
     history_schema = ("chunk string, date string, pagePath string, deviceCategory string, "
                       "country string, sessionSource string, sessionMedium string, "
                       "sessions string, activeUsers string, newUsers string, "
@@ -121,7 +122,7 @@ def run_silver_pipeline(spark: SparkSession, live_bronze_roots: list[str],
     counts = (before.get["rows"], after.get["rows"])
     log.info("silver dedup: before=%s after=%s removed=%s", counts[0], counts[1],
              counts[0] - counts[1])
-    written = read_lake(spark, [silver_root], silver_ddl()).select(*SILVER_COLUMNS)
+    written = _written_silver(spark, silver_root)
     total = written.count()
     log.info("silver rows: %s", total)
     return SilverRun(counts[0], counts[1], counts[0] - counts[1], total,
@@ -137,7 +138,7 @@ def run_wide_silver_pipeline(spark: SparkSession, wide_bronze_roots: list[str],
     wins. Dedup counts are observed during the single write; the table is overwritten
     partitioned by report type and date and re-read for the summaries.
     """
-    bronze = read_lake(spark, wide_bronze_roots, typed_bronze_ddl(wide=True))
+    bronze = read_typed_bronze(spark, wide_bronze_roots, wide=True)
     before, after = Observation("wide_before_dedup"), Observation("wide_after_dedup")
     extra = ["engagedSessions", "scrolledUsers", "eventCountPerUser", "userEngagementDuration"]
     cleaned = refine.clean(bronze, extra).observe(before, F.count(F.lit(1)).alias("rows"))
@@ -154,12 +155,18 @@ def run_wide_silver_pipeline(spark: SparkSession, wide_bronze_roots: list[str],
                      summaries.users_by_device(written))
 
 
+def _written_silver(spark: SparkSession, silver_root: str) -> DataFrame:
+    """Silver as written; a NULL type in its partition folder is an empty one, as in Bronze."""
+    return read_lake(spark, [silver_root], silver_ddl()).withColumn(
+        "report_type", F.coalesce("report_type", F.lit(""))).select(*SILVER_COLUMNS)
+
+
 def read_silver(spark: SparkSession, silver_root: str, first_date: str | None = None,
                 last_date: str | None = None) -> DataFrame:
     """The written Silver table, optionally only the ``yyyyMMdd`` dates in
     ``[first_date, last_date]``. Dates are a partition column, so the range prunes
     partitions: folders outside it are never listed or read."""
-    silver = read_lake(spark, [silver_root], silver_ddl()).select(*SILVER_COLUMNS)
+    silver = _written_silver(spark, silver_root)
     if first_date is not None:
         silver = silver.filter(F.col("date") >= F.lit(first_date))
     if last_date is not None:

@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from audience_lake.operators.messages import corrupt_messages, typed_bronze
+from audience_lake.schemas import typed_bronze_ddl
 from audience_lake.sources.message_log import MessageLog, stream_log
+from audience_lake.sources.tables import read_lake
 
 TYPED_BRONZE_PARTITIONS = ["year", "month", "day", "report_type"]
 logger = logging.getLogger(__name__)
@@ -28,6 +30,13 @@ def landed_rows(query: StreamingQuery) -> int:
     return sum(p.get("numInputRows", 0) for p in query.recentProgress)
 
 
+def read_typed_bronze(spark: SparkSession, roots: list[str], wide: bool = False) -> DataFrame:
+    """Landed typed Bronze. A message's type is never NULL, so the partition folder that Spark
+    gives to both NULL and empty text holds the messages whose type is empty."""
+    landed = read_lake(spark, roots, typed_bronze_ddl(wide))
+    return landed.withColumn("report_type", F.coalesce("report_type", F.lit("")))
+
+
 def _start(df, root: str, checkpoint: str, partition_by: list[str], trigger: dict) -> StreamingQuery:
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
@@ -38,7 +47,7 @@ def _start(df, root: str, checkpoint: str, partition_by: list[str], trigger: dic
 
 def land_typed_bronze(spark: SparkSession, log: MessageLog, bronze_root: str, checkpoint: str,
                       wide: bool = False, max_offsets_per_trigger: int | None = 50_000,
-                      max_files_per_trigger: int | None = None,
+                      max_files_per_trigger: int | None = 100,
                       trigger: dict | None = None, wait: bool = True) -> StreamingQuery:
     """Append every report message to typed Bronze, partitioned by ingest date and type.
 
@@ -57,7 +66,7 @@ def land_typed_bronze(spark: SparkSession, log: MessageLog, bronze_root: str, ch
 
 def land_quarantine(spark: SparkSession, log: MessageLog, quarantine_root: str, checkpoint: str,
                     max_offsets_per_trigger: int | None = 50_000,
-                    max_files_per_trigger: int | None = None, trigger: dict | None = None,
+                    max_files_per_trigger: int | None = 100, trigger: dict | None = None,
                     wait: bool = True) -> StreamingQuery:
     """Append unparseable report messages, with the reason, beside typed Bronze."""
     stream = stream_log(spark, log, max_offsets_per_trigger, max_files_per_trigger)

@@ -8,10 +8,15 @@ import os
 from pyspark.sql import functions as F
 
 from audience_lake.plans import extracts, reporting, responses
-from audience_lake.plans.silver import run_silver_pipeline
 from audience_lake.plans.bronze import typed_bronze_batch
+from audience_lake.plans.replication import run_replication
+from audience_lake.plans.silver import run_silver_pipeline
+from audience_lake.schemas import TABLE_TOPICS
+from audience_lake.sinks.messages import write_messages
 from audience_lake.sinks.writers import append_partitioned
+from audience_lake.sources.message_log import MessageLog, read_log
 from audience_lake.sources.tables import read_table
+from audience_lake.streaming.typed_bronze import land_typed_bronze, read_typed_bronze
 
 UTC = dt.timezone.utc
 
@@ -181,13 +186,45 @@ def test_typed_replicas_and_keyless_snapshots_are_written(spark, sf001, scratch)
         replication.latest_snapshot_keyless(spark, sf001).count()
 
 
-def test_recovery_rerun_returns_only_its_own_manifest(spark, sf001, scratch):
+def test_recovery_rerun_recovers_only_what_is_left(spark, sf001, scratch):
     out = os.path.join(scratch, "recovery")
     args = (read_table(spark, sf001, "watchings"), read_table(spark, sf001, "lake_listing"), out,
             "2025-12-31T12:00:00")
     first = extracts.run_recovery(spark, *args).collect()
-    second = extracts.run_recovery(spark, *args).collect()
-    assert len(first) == len(second)
-    assert sorted((r["period"], r["rows"]) for r in first) == \
-        sorted((r["period"], r["rows"]) for r in second)
-    assert spark.read.parquet(os.path.join(out, "_manifest")).count() == 2 * len(first)
+    assert first and extracts.run_recovery(spark, *args).collect() == []
+    again = extracts.run_recovery(spark, *args, include_open_month=True).collect()
+    assert [r["period"] for r in again] == ["2025-12"]
+    landed = {r["period"]: r["count"] for r in
+              spark.read.json(os.path.join(out, "data")).groupBy("period").count().collect()}
+    assert landed == {r["period"]: r["rows"] for r in [*first, *again] if r["rows"]}
+
+
+def test_parquet_log_keeps_the_order_of_writes(spark, scratch):
+    log = MessageLog.parquet(os.path.join(scratch, "log"))
+    for value in ("first", "second"):
+        rows = spark.range(5).select(F.lit("web.reports").alias("topic"), F.lit(None).cast("string").alias("key"),
+                                     F.concat(F.lit(value), F.col("id")).alias("value")).repartition(2)
+        write_messages(rows, log)
+    got = read_log(spark, log).select(F.col("value").cast("string"), "partition", "offset", "timestamp").collect()
+    assert len({(r.partition, r.offset) for r in got}) == 10
+    assert all(None not in r for r in got)
+    offsets = {v: [r.offset for r in got if r.value.startswith(v)] for v in ("first", "second")}
+    assert max(offsets["first"]) < min(offsets["second"])
+
+
+def test_empty_report_type_survives_landing(spark, scratch):
+    log = MessageLog.parquet(os.path.join(scratch, "log"))
+    value = F.concat(F.lit('{"report_type": "'), F.col("kind"), F.lit('"}'))
+    rows = spark.createDataFrame([("",), ("events",)], "kind string").select(
+        F.lit("web.reports").alias("topic"), F.lit(None).cast("string").alias("key"), value.alias("value"))
+    write_messages(rows, log)
+    bronze = os.path.join(scratch, "bronze")
+    land_typed_bronze(spark, log, bronze, os.path.join(scratch, "checkpoint"))
+    assert sorted(r.report_type for r in read_typed_bronze(spark, [bronze]).collect()) == ["", "events"]
+
+
+def test_every_replicated_table_reaches_its_topic(spark, scratch):
+    log = MessageLog.parquet(os.path.join(scratch, "log"))
+    rows = spark.createDataFrame([(1, "x")], "id long, name string")
+    run_replication(spark, {table: rows for table in TABLE_TOPICS.values()}, log)
+    assert {r.topic for r in read_log(spark, log).collect()} == set(TABLE_TOPICS)
