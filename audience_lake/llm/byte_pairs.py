@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
+from audience_lake.llm.storage import small_batches
 from audience_lake.llm.text import ranges, rolling, span_hashes, text_bytes, text_slices
 from audience_lake.sources.tables import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pre-tokens whose ids a worker remembers between texts; forgetting them only costs time.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 def load_ranks(path: str) -> list[bytes]:
@@ -169,6 +170,7 @@ def encode(texts: DataFrame, tokens: list[bytes], column: str = "text", into: st
     encoded whole. A column already named ``into`` is replaced.
     """
     texts = texts.drop(into)
+    small_batches(texts.sparkSession)
     shared = texts.sparkSession.sparkContext.broadcast(TokenIndex(tokens))
     schema = StructType([*texts.schema, StructField(into, ArrayType(IntegerType()))])
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from audience_lake.llm.storage import small_batches
 from audience_lake.llm.url_rules import url_host, url_path
 from audience_lake.sources.tables import read_table
 
@@ -140,6 +141,7 @@ def extract_text(pages: DataFrame, into: str = "text") -> DataFrame:
     next to it in its range; a page alone on its host has none. A column named ``into`` is replaced.
     """
     columns = pages.drop(into)
+    small_batches(pages.sparkSession)
     keyed = columns.withColumns({"_host": url_host(F.col("url")), "_path": url_path(F.col("url"))})
     # Ties are dealt by a hash, so that a host's repeated paths never land in one task.
     order = ["_host", "_path", F.xxhash64("url", "html")]
