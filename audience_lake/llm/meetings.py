@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Items in a bucket up to which every pair is counted.
-COUNTED = 16
+COUNTED = 64
 
 
 def pair_meetings(postings: DataFrame, chained: int) -> DataFrame:
