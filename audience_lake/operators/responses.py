@@ -25,9 +25,16 @@ def response_rows(responses: DataFrame) -> DataFrame:
         .withColumn("row_index", F.col("row_index").cast("int"))
 
 
-def _aligned(headers: str, values: Column) -> Column:
-    """The value at each header's position, NULL where the value list is shorter."""
-    return F.transform(F.col(headers), lambda h, i: F.try_element_at(values, i + 1))
+def _named_values(headers: str, values: Column, all_headers: Column) -> Column:
+    """(header, text) of each header, the text NULL where the value list is shorter.
+
+    ``all_headers`` starts with ``headers``. A header that comes again later in it is left
+    out, so the last value of a repeated name counts.
+    """
+    pairs = F.transform(F.col(headers), lambda h, i: F.struct(
+        h.alias("h"), F.try_element_at(values, i + 1).alias("t")))
+    return F.filter(pairs, lambda p, i: p["h"].isNotNull() & ~F.coalesce(
+        F.array_contains(F.slice(all_headers, i + 2, F.size(all_headers)), p["h"]), F.lit(False)))
 
 
 def decode_rows(responses: DataFrame) -> DataFrame:
@@ -64,11 +71,10 @@ def report_messages(responses: DataFrame, report_types: list[str] | None = None)
     """
     types = report_types or list(LIVE_REPORTS)
     rows = response_rows(responses.filter(F.col("report_type").isin(*types)))
-    dims = F.map_from_arrays(F.col("dimension_headers"),
-                             _aligned("dimension_headers", F.col("row.dimension_values")))
-    metric_texts = _aligned("metric_headers", F.col("row.metric_values"))
+    dims = F.map_from_entries(_named_values("dimension_headers", F.col("row.dimension_values"),
+                                            F.concat("dimension_headers", "metric_headers")))
     metric_members = F.transform(
-        F.arrays_zip(F.col("metric_headers").alias("h"), metric_texts.alias("t")),
+        _named_values("metric_headers", F.col("row.metric_values"), F.col("metric_headers")),
         lambda p: F.concat(json_quote(p["h"]), F.lit(":"), metric_number_json(p["t"])))
     head = strip_braces(F.to_json(F.struct(F.col("report_type"),
                                            iso_timestamp(F.col("fetched_at")).alias("timestamp"))))

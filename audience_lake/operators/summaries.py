@@ -20,8 +20,13 @@ def _ranked(df: DataFrame, measure: str, key: str) -> DataFrame:
 
 
 def exact_sum(c: str):
-    """Sum of a two-place metric as an exact decimal, so it does not depend on row order."""
-    return F.sum(F.col(c).cast("decimal(38,4)")).cast("double")
+    """Sum of a two-place metric as an exact decimal, so it does not depend on row order.
+
+    Values too large for the decimal (1e24 and more) are added as doubles.
+    """
+    exact = F.col(c).try_cast("decimal(28,4)")
+    small, large = F.sum(exact).cast("double"), F.sum(F.when(exact.isNull(), F.col(c)))
+    return F.coalesce(small + large, small, large)
 
 
 def partition_counts(silver: DataFrame) -> DataFrame:
@@ -56,16 +61,18 @@ def users_by_device(silver: DataFrame) -> DataFrame:
     return _ranked(sums, "active_users", "device_category_fr")
 
 
-def load_summary(planned: DataFrame, landed: DataFrame, unit: str) -> DataFrame:
-    """Rows per planned unit with ok/empty status, plus run totals on every row.
+def load_summary(planned: DataFrame, landed: DataFrame, unit: str, failed: list[str] | None = None) -> DataFrame:
+    """Rows per planned unit with ok/empty/failed status, plus run totals on every row.
 
     ``planned`` has one row per unit; ``landed`` has one row per written row with the
-    unit column. ``total_rows`` sums rows; ``written_units`` counts units with rows.
+    unit column. ``failed`` names units that were not written: rows an earlier run left
+    there do not count. ``total_rows`` sums rows; ``written_units`` counts units with rows.
     """
-    counts = landed.groupBy(unit).agg(F.count(F.lit(1)).alias("rows"))
+    broken = F.col(unit).isin(failed or [])
+    counts = landed.filter(~broken).groupBy(unit).agg(F.count(F.lit(1)).alias("rows"))
     per_unit = (planned.select(unit).join(counts, unit, "left")
                 .select(unit, F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
-                .withColumn("status", status_of(F.col("rows"))))
+                .withColumn("status", F.when(broken, "failed").otherwise(status_of(F.col("rows")))))
     everything = Window.partitionBy()
     return per_unit.withColumns({
         "total_rows": F.sum("rows").over(everything).cast("bigint"),

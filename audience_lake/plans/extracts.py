@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,18 +42,19 @@ def previous_day_rows(df: DataFrame, as_of, column: str = "created_at") -> DataF
         "day", F.lit(day.isoformat()))
 
 
-def run_previous_day(spark: SparkSession, tables: dict[str, DataFrame], out_root: str,
+def run_previous_day(spark: SparkSession, tables: dict[str, Callable[[], DataFrame]], out_root: str,
                      as_of) -> dict[str, str]:
     """Land yesterday's new rows of each table under ``<out_root>/<table>``, by day.
 
     All source columns and types are kept. Dynamic overwrite replaces that day only;
-    a day without rows writes nothing; a failing table does not stop the others.
-    Returns the status of each table.
+    a day without rows writes nothing. ``tables`` holds a function that reads each table,
+    so that one that cannot be read or written does not stop the others. Returns the
+    status of each table.
     """
     status = {}
-    for table, df in tables.items():
+    for table, read in tables.items():
         try:
-            overwrite_periods(previous_day_rows(df, as_of), f"{out_root}/{table}", ["day"])
+            overwrite_periods(previous_day_rows(read(), as_of), f"{out_root}/{table}", ["day"])
             status[table] = "ok"
         except Exception as err:
             log.error("previous-day extract of %s failed: %s", table, err)
@@ -60,14 +63,18 @@ def run_previous_day(spark: SparkSession, tables: dict[str, DataFrame], out_root
 
 
 def ingest_previous_day(spark: SparkSession, root: str, as_of: str = DEFAULT_DAY_AS_OF) -> DataFrame:
-    """Land yesterday's rows of watchings, contents and users; list what landed."""
+    """Land yesterday's rows of watchings, contents and users; list what landed.
+
+    When a table fails, the others are landed first, then an error names it.
+    """
     out = run_folder(spark, "previous_day")
-    tables = {t: read_table(spark, root, t) for t in DAILY_TABLES}
-    run_previous_day(spark, tables, out, as_of)
+    status = run_previous_day(spark, {t: partial(read_table, spark, root, t) for t in DAILY_TABLES}, out, as_of)
+    failed = [table for table, result in status.items() if result == "failed"]
+    if failed:
+        raise RuntimeError(f"previous-day extract failed for {', '.join(failed)}; other tables landed in {out}")
     landed = None
-    for table, df in tables.items():
-        schema = df.schema.add("day", "string")
-        got = read_lake(spark, [f"{out}/{table}"], schema).select(
+    for table in DAILY_TABLES:
+        got = read_lake(spark, [f"{out}/{table}"], "id bigint, created_at timestamp, day string").select(
             F.lit(table).alias("table_name"), "id", "created_at")
         landed = got if landed is None else landed.unionByName(got)
     return landed

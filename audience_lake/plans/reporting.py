@@ -108,14 +108,24 @@ def run_backfill(spark: SparkSession, hits: DataFrame, out_root: str, start: str
 
     All chunks are computed by one aggregation and written by one partitioned write
     with dynamic overwrite: a rerun replaces only the chunks it has rows for, and a
-    chunk without rows writes nothing. A failed write is retried whole. Returns the
-    load summary per planned chunk (rows, status, totals).
+    chunk without rows writes nothing. If that write fails, each chunk is computed from
+    its own days and written alone, in up to ``attempts`` tries; one that still fails is
+    logged and skipped. Returns the load summary per planned chunk (rows, status, totals).
     """
-    rows = backfill_rows(hits, start, end, days)
-    overwrite_periods(rows, out_root, ["chunk"], attempts=attempts)
+    planned, failed = day_chunks(spark, start, end, days), []
+    try:
+        overwrite_periods(backfill_rows(hits, start, end, days), out_root, ["chunk"])
+    except Exception as err:
+        log.error("writing all chunks at once failed (%s); writing them one by one", err)
+        for chunk in planned.collect():  # one row per planned chunk
+            try:
+                rows = backfill_rows(hits, str(chunk["chunk_start"]), str(chunk["chunk_end"]), days)
+                overwrite_periods(rows, out_root, ["chunk"], attempts=attempts)
+            except Exception as chunk_err:
+                log.error("backfill chunk %s skipped: %s", chunk["chunk"], chunk_err)
+                failed.append(chunk["chunk"])
     landed = read_lake(spark, [out_root], _backfill_ddl()).select("chunk")
-    planned = day_chunks(spark, start, end, days)
-    summary = load_summary(planned, landed, "chunk")
+    summary = load_summary(planned, landed, "chunk", failed)
     for row in summary.collect():  # one row per planned chunk
         log.info("backfill chunk %s: %s rows (%s)", row["chunk"], row["rows"], row["status"])
     return summary

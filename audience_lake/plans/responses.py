@@ -71,14 +71,13 @@ def land_history_extract(spark: SparkSession, responses: DataFrame, out_root: st
     """Land historical responses as one text dataset per chunk; returns the load summary.
 
     Dynamic overwrite replaces a rerun chunk and leaves the others alone; chunks with
-    no rows write nothing.
+    no rows write nothing. The summary counts this run's rows, not those of earlier runs.
     """
     rows = ops.history_extract(responses)
     overwrite_periods(rows, out_root, ["chunk"])
     planned = responses.filter(F.col("report_type") == "daily_history").select(
         F.concat("start_date", F.lit("_"), "end_date").alias("chunk")).distinct()
-    landed = read_lake(spark, [out_root], HISTORY_EXTRACT_DDL).select("chunk")
-    return load_summary(planned, landed, "chunk").withColumnRenamed("written_units", "written_chunks")
+    return load_summary(planned, rows.select("chunk"), "chunk").withColumnRenamed("written_units", "written_chunks")
 
 
 def land_history_responses(spark: SparkSession, root: str) -> DataFrame:

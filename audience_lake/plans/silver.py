@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from audience_lake.operators import refine, summaries
 from audience_lake.plans.bronze import typed_bronze_batch
 from audience_lake.schemas import (
-    SILVER_COLUMNS, SILVER_DEDUP_KEYS, SILVER_WIDE_DEDUP_KEYS, silver_ddl,
+    MESSAGE_ORDER, SILVER_COLUMNS, SILVER_DEDUP_KEYS, SILVER_HISTORY_KEYS, SILVER_WIDE_DEDUP_KEYS, silver_ddl,
 )
 from audience_lake.sinks.writers import overwrite_table
 from audience_lake.sources.tables import read_lake, read_table
@@ -56,6 +56,20 @@ def silver_table(spark: SparkSession, root: str) -> DataFrame:
     return live.unionByName(history)
 
 
+def active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Silver's rows with country, device label and active users only.
+
+    The other columns are dropped before the newest rows are chosen, so they are neither
+    parsed nor shuffled.
+    """
+    live = refine.clean(typed_bronze_batch(spark, root)).select(*SILVER_DEDUP_KEYS, *MESSAGE_ORDER, "activeUsers")
+    history = refine.clean(refine.history_bronze(read_table(spark, root, "daily_history"))).select(
+        *SILVER_HISTORY_KEYS, "_raw", "activeUsers")
+    columns = ["country", refine.device_label(F.col("deviceCategory")).alias("device_category_fr"), "activeUsers"]
+    return refine.keep_newest(live, SILVER_DEDUP_KEYS).select(*columns).unionAll(
+        refine.keep_newest(history, SILVER_HISTORY_KEYS, order=["_raw"]).select(*columns))
+
+
 def silver_partition_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per Silver partition (report type and date)."""
     return summaries.partition_counts(silver_table(spark, root))
@@ -68,17 +82,17 @@ def rows_by_report_type(spark: SparkSession, root: str) -> DataFrame:
 
 def users_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Sum of active users per country over Silver, largest first."""
-    return summaries.users_by_country(silver_table(spark, root))
+    return summaries.users_by_country(active_users(spark, root))
 
 
 def top_countries(spark: SparkSession, root: str) -> DataFrame:
     """The ten countries with the most active users in Silver."""
-    return summaries.top_countries(silver_table(spark, root), 10)
+    return summaries.top_countries(active_users(spark, root), 10)
 
 
 def users_by_device(spark: SparkSession, root: str) -> DataFrame:
     """Sum of active users per device label over Silver, largest first."""
-    return summaries.users_by_device(silver_table(spark, root))
+    return summaries.users_by_device(active_users(spark, root))
 
 
 @dataclass

@@ -48,8 +48,9 @@ def test_backfill_chunk_without_rows_writes_nothing(spark, sf001, scratch):
 def test_previous_day_keeps_all_columns_and_reruns_replace_the_day(spark, sf001, scratch):
     tables = {t: read_table(spark, sf001, t) for t in extracts.DAILY_TABLES}
     out = os.path.join(scratch, "daily")
-    extracts.run_previous_day(spark, tables, out, "2025-12-31")
-    extracts.run_previous_day(spark, tables, out, "2025-12-31")
+    readers = {t: lambda df=df: df for t, df in tables.items()}
+    for _ in range(2):
+        assert set(extracts.run_previous_day(spark, readers, out, "2025-12-31").values()) == {"ok"}
     for table, df in tables.items():
         root = os.path.join(out, table)
         if not os.path.exists(root):
