@@ -17,9 +17,9 @@ def small_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
-def settle(frame: DataFrame, job: str) -> DataFrame:
+def settle(frame: DataFrame, job: str, codec: str = "snappy") -> DataFrame:
     """Write ``frame`` to a new folder under the cluster's shared folder and read it back."""
     small_batches(frame.sparkSession)
     path = run_folder(frame.sparkSession, job)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=codec)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

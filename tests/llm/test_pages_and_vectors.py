@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from audience_lake.llm import embeddings, page_text, url_rules
 
@@ -22,6 +23,24 @@ def test_page_text(spark):
     assert set(got) == {1, 2, 3, 4, 5, 6} and got[5] == "" and got[6] == "only < text"
 
 
+@pytest.mark.parametrize("ranges, waiting", [(1, 1 << 24), (7, 1 << 24), (3, 0)])
+def test_copies_keep_their_text_and_template_lines_go(spark, monkeypatch, ranges, waiting):
+    monkeypatch.setattr(page_text, "WAITING_BYTES", waiting)
+    loose, framed = "<p>Top</p><p>Own {}</p><p>Bottom</p>", "<p>Top</p><article>Own {}</article><p>Note {}</p><p>Bottom</p>"
+    rows = [(i, f"http://l.x/b/{i // 4}?utm_source={i % 4}", loose.format(i // 4)) for i in range(40)]
+    rows += [(100 + i, f"http://m.x/b/{i}", framed.format(i, i)) for i in range(10)]
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", ranges)
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        got = {r.page_id: r.text for r in page_text.extract_text(
+            spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert got == {i: f"Own {i // 4}" for i in range(40)} | {100 + i: f"Own {i}\nNote {i}" for i in range(10)}
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     assert page_text.shared_lines(list("abcab"), list("xbcaa")) == {1, 2, 3}
     assert page_text.shared_lines(["a"] * 5000, ["a"] * 4000) == set(range(4000))
