@@ -57,13 +57,14 @@ def page_lines(page: str) -> list[tuple[str, str]]:
     """Text blocks of a page in order, as (text, place); place is ``content``, ``furniture`` or ``open``.
 
     Character references are decoded and white space within a block becomes one space. Unclosed
-    elements end with the element around them.
+    elements end with the element around them. A class, id or role can mark a box as furniture, but not
+    the body, an ``article`` or a ``main`` element, nor those of the latter two that stand in such a box.
     """
     lines, parts, boxes, place = [], [], [], "open"
 
     def flush() -> None:
         if parts and (text := " ".join(html.unescape("".join(parts)).split())):
-            lines.append((text, place))
+            lines.append((text, "furniture" if place == "named" else place))
         parts.clear()
 
     end = 0
@@ -95,10 +96,12 @@ def page_lines(page: str) -> list[tuple[str, str]]:
         boxes.append((tag, place))
         names = " ".join(filter(None, (n for m in _NAMES.findall(found["attributes"]) for n in m)))
         inside = place
-        if place == "furniture" or tag in _FURNITURE or names and _FURNITURE_NAMES.search(names):
+        if place == "furniture" or tag in _FURNITURE:
             inside = "furniture"
         elif tag in _CONTENT:
             inside = "content"
+        elif tag != "body" and names and _FURNITURE_NAMES.search(names):
+            inside = "named"
         if inside != place:
             flush()
             place = inside

@@ -41,6 +41,14 @@ def test_copies_keep_their_text_and_template_lines_go(spark, monkeypatch, ranges
     assert got == {i: f"Own {i // 4}" for i in range(40)} | {100 + i: f"Own {i}\nNote {i}" for i in range(10)}
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'><article>Text</article>", "<body class='comments-open'><p>Text</p>",
+    "<div id='header-and-main'><p>Logo</p><main class='no-sidebar'>Text</main></div>", "<article id='post-social'>Text<div class='ad'>Buy</div></article>",
+    "<nav><article>Menu</article></nav><p>Text"])
+def test_names_never_hide_an_article(page):
+    assert [text for text, place in page_text.page_lines(page) if place != "furniture"] == ["Text"]
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     assert page_text.shared_lines(list("abcab"), list("xbcaa")) == {1, 2, 3}
     assert page_text.shared_lines(["a"] * 5000, ["a"] * 4000) == set(range(4000))
