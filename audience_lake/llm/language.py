@@ -14,6 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
@@ -24,9 +25,8 @@ from audience_lake.llm.url_rules import url_host
 from audience_lake.sources.tables import read_table
 
 BINS = 1 << 14
-# Labelled texts that the trigram models are fitted on, and the languages they may cover.
+# Labelled texts of each language that its trigram model is fitted on; all of them where there are fewer.
 TRAINING_TEXTS = 20_000
-MOST_LANGUAGES = 64
 # Neighbouring trigrams overlap, so each counts as a part of an independent observation.
 TRIGRAM_WEIGHT = 0.3
 PRIOR_STRENGTH = 20.0
@@ -56,13 +56,17 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, most_texts: int = TRAINING_TEXTS) -> LanguageModel:
-    """Trigram models from rows (``text``, ``language``), on at most about ``most_texts`` of them.
+    """A trigram model of every language in rows (``text``, ``language``), each on at most about ``most_texts`` texts.
 
-    The texts are chosen by hash, evenly over the table. Rows without a language are ignored.
+    The texts are chosen by hash, evenly over each language's rows, so a rare language keeps all of
+    its texts however large the others are. Rows without a language are ignored.
     """
-    known = labelled.where("language is not null and text is not null")
-    share = most_texts / max(most_texts, known.count())
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
+    known = labelled.where("language is not null and text is not null").select("text", "language")
+    # The text with the lowest hash is always in, so many copies of few texts are never all left out.
+    limits = known.groupBy("language").agg(F.greatest(
+        F.lit(float(most_texts)) / F.count("*") * float(1 << 40), F.min(place) + F.lit(1.0)).alias("limit"))
+    chosen = known.join(F.broadcast(limits), "language").where(place < F.col("limit"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -81,12 +85,13 @@ def fit(labelled: DataFrame, most_texts: int = TRAINING_TEXTS) -> LanguageModel:
     counts = chosen.select("text", "language").mapInArrow(count, "language string, bin long, n long")
     totals = counts.groupBy("language", "bin").agg(F.sum("n").alias("n"))
     totals = settle(totals, "language")
-    common = [r[0] for r in totals.groupBy("language").agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "language").limit(MOST_LANGUAGES).collect()]
-    table = np.full((len(common), BINS), 0.5)
-    for language, at, n in totals.where(F.col("language").isin(common)).collect():
-        table[common.index(language), at] += n
-    return LanguageModel(common, np.log(table / table.sum(1, keepdims=True)))
+    languages = [r[0] for r in totals.groupBy("language").agg(F.sum("n").alias("n"))
+                 .orderBy(F.desc("n"), "language").select("language").collect()]
+    counted = totals.toArrow()
+    rows = pc.index_in(counted.column("language"), pa.array(languages, pa.string())).to_numpy()
+    table = np.full((len(languages), BINS), 0.5)
+    table[rows, counted.column("bin").to_numpy()] += counted.column("n").to_numpy()
+    return LanguageModel(languages, np.log(table / table.sum(1, keepdims=True)))
 
 
 def text_evidence(records: DataFrame, model: LanguageModel) -> DataFrame:

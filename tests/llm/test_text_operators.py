@@ -144,6 +144,17 @@ def test_language_uses_all_evidence(spark):
     assert got[52].language is None and not got[52].accepted and not got[53].accepted
 
 
+def test_every_declared_language_has_a_model(spark):
+    # Made-up languages: one with many texts, one with many copies of one text, and 80 with one text each.
+    rows = [(f"aba abba {i}", "big") for i in range(3000)] + [("cdc dcd", "copied")] * 500
+    rows += [(chr(0x3400 + i) * 20, f"rare{i:02}") for i in range(80)]
+    model = language.fit(spark.createDataFrame(rows, "text string, language string"), most_texts=20)
+    assert set(model.languages) == {name for _, name in rows}
+    records = spark.createDataFrame([(text, name, None, None) for text, name in rows[-80:]],
+                                    "text string, declared string, suffix string, host string")
+    assert all(r.accepted and r.language == r.declared for r in language.identify(records, model).collect())
+
+
 @pytest.mark.parametrize("operator", [
     overlap_join.similar_texts, repeats.remove_repeats, mixing.mix_sources,
     lambda d: quality.cascade(quality.measure(d), quality.RULES),
