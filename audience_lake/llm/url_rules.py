@@ -8,8 +8,12 @@ A component with a blocked URL is blocked, unless a URL in it is explicitly allo
 
 from __future__ import annotations
 
+import html
+from urllib.parse import urljoin
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from audience_lake.llm.graph import connected_components
 from audience_lake.llm.storage import settle
@@ -55,15 +59,28 @@ def plain_address(url: Column) -> Column:
     return F.when(url.contains("://"), F.concat(page, F.when(query == "", "").otherwise(F.concat(F.lit("?"), query))))
 
 
+def _complete(url: str, base: str, target: str) -> str | None:
+    """Address that ``target`` means on the page ``url``; null where one of them is malformed."""
+    try:
+        return urljoin(urljoin(url, html.unescape(base)), html.unescape(target))
+    except ValueError:
+        return None
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """(``url``, ``target``) of each canonical link and refresh redirect in the pages' markup; relative ones are left out."""
+    """(``url``, ``target``) of each canonical link and refresh redirect in the pages' markup.
+
+    Character references are decoded, and relative targets completed by the page's ``base`` element and its URL.
+    """
     tag = F.explode(F.regexp_extract_all("html", F.lit("(?is)<(?:link|meta)\\b[^>]*>"), F.lit(0)))
-    tags = pages.where("url is not null and (html ilike '%canonical%' or html ilike '%refresh%')").select("url", tag.alias("tag"))
+    tags = pages.where("url is not null and (html ilike '%canonical%' or html ilike '%refresh%')").select(
+        "url", F.regexp_extract("html", "(?is)<base\\b[^>]*?\\bhref\\s*=\\s*[\"']?([^\"'\\s>]+)", 1).alias("base"), tag.alias("tag"))
     canonical = F.when(F.regexp_like("tag", F.lit("(?i)rel\\s*=\\s*[\"']?canonical")),
                        F.regexp_extract("tag", "(?i)href\\s*=\\s*[\"']?([^\"'\\s>]+)", 1))
     refresh = F.when(F.regexp_like("tag", F.lit("(?i)http-equiv\\s*=\\s*[\"']?refresh")),
                      F.regexp_extract("tag", "(?i)url\\s*=\\s*[\"']?([^\"'\\s>]+)", 1))
-    return tags.select("url", F.coalesce(canonical, refresh).alias("target")).where("target like '%://%'")
+    found = tags.withColumn("target", F.coalesce(canonical, refresh)).where("target <> ''")
+    return found.select("url", F.udf(_complete, StringType())("url", "base", "target").alias("target")).where("target like '%://%'")
 
 
 def judge_urls(urls: DataFrame, links: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:

@@ -68,6 +68,20 @@ def test_verdicts_follow_links_and_allow_wins(spark):
         7: ("", None, "allow")}
 
 
+def test_links_are_completed_before_they_join_pages(spark):
+    link, base = "<link rel=canonical href='{}'>", "<base href='/deep/er/'>"
+    pages = [("http://a.x/de/1", link.format("/de/page")), ("http://a.x/de/2", link.format("page.html")),
+             ("https://a.x/3", link.format("//bad.x/p?a=1&amp;b=2")), ("http://a.x/4", base + link.format("q")),
+             ("http://a.x/5", "<meta http-equiv=refresh content='0; url=../6'>"), ("http://a.x/7", link.format("http://[bad/")),
+             ("http://a.x/8", link.format("http://b.x/full"))]
+    links = url_rules.page_links(spark.createDataFrame(pages, "url string, html string"))
+    assert {r.url: r.target for r in links.collect()} == {
+        "http://a.x/de/1": "http://a.x/de/page", "http://a.x/de/2": "http://a.x/de/page.html", "https://a.x/3": "https://bad.x/p?a=1&b=2",
+        "http://a.x/4": "http://a.x/deep/er/q", "http://a.x/5": "http://a.x/6", "http://a.x/8": "http://b.x/full"}
+    urls = spark.createDataFrame([(url,) for url, _ in pages], "url string")
+    assert [r.url for r in url_rules.judge_urls(urls, links, [("bad.x/", "block")]).where("verdict = 'block'").collect()] == ["https://a.x/3"]
+
+
 def test_vectors_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "PIECE", 15)
     random = np.random.default_rng(5)
