@@ -13,29 +13,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_lake.llm import byte_pairs, language, mixing, overlap_join, repeats
-from audience_lake.llm.joins import leave_out
+from audience_lake.llm.joins import SLOTS, leave_out
 from audience_lake.llm.storage import settle
 from audience_lake.sources.tables import read_table
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``: the id where no other row has it, else a hash of the whole row.
+
+    Only identical rows share a key. Rows are matched with repeated ids by slots of bounded number,
+    so a few rows with an id of their own get a hash too.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
+    slots = F.broadcast(repeated.select(slot.alias("slot_"), F.lit(True).alias("repeated_")).distinct())
+    return docs.withColumn("slot_", slot).join(slots, "slot_", "left").select(*docs.columns, F.when(
+        F.col("repeated_") | F.col("doc_id").isNull(), F.xxhash64(*docs.columns)).otherwise(F.col("doc_id")).alias("row_key"))
+
+
+def one_row_of_each_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` without the repeats of identical ones; ``keys`` holds the ``row_key`` of every row."""
+    repeated = keys.groupBy("row_key").agg(F.count("*").alias("n")).where("n > 1").select("row_key")
+    if not repeated.head(1):
+        return rows
+    return leave_out(rows, repeated, "row_key").unionAll(
+        rows.join(repeated, "row_key", "left_semi").select(rows.columns).dropDuplicates(["row_key"]))
+
+
 def recognised_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose text is in none of the languages the corpus declares, or has no text."""
+    # The decision depends on these three alone, so rows that share an id are judged apart.
+    key = F.xxhash64("text", "lang", "source")
     model = language.fit(docs.select("text", F.col("lang").alias("language")))
     judged = language.identify(docs.select(
-        "doc_id", "text", F.col("lang").alias("declared"), F.lit(None).cast("string").alias("suffix"),
+        key.alias("row_key"), "text", F.col("lang").alias("declared"), F.lit(None).cast("string").alias("suffix"),
         F.col("source").alias("host")), model)
-    return leave_out(docs, settle(judged.where("not accepted").select("doc_id"), "pipeline"), "doc_id")
+    rejected = settle(judged.where("not accepted").select("row_key").distinct(), "pipeline")
+    return leave_out(docs.withColumn("row_key", key), rejected, "row_key").select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar documents, and one row of each id."""
-    groups = settle(overlap_join.similar_texts(docs), "pipeline")
-    kept = leave_out(docs, groups.where("component_id <> doc_id"), "doc_id")
-    repeated = groups.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
-    if repeated.head(1):
-        kept = kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionAll(
-            kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
-    return kept
+    """Keep the document with the smallest id of each group of similar documents, and one of identical rows.
+
+    Documents without an id come last in their group.
+    """
+    rows = with_row_keys(docs)
+    groups = settle(overlap_join.similar_texts(rows.select(F.col("row_key").alias("doc_id"), "text"))
+                    .select(F.col("doc_id").alias("row_key"), "component_id"), "pipeline")
+    dropped = groups.where("component_id <> row_key")
+    hashed = settle(rows.where("not row_key <=> doc_id").select("row_key", "doc_id").distinct(), "pipeline")
+    if hashed.head(1):
+        # A hash says nothing about the order of ids, so the first of each group is found by id.
+        named = groups.distinct().join(hashed.withColumn("hashed", F.lit(True)), "row_key", "left").withColumn(
+            "id", F.when(F.col("hashed"), F.col("doc_id")).otherwise(F.col("row_key")))
+        first = named.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row_key")).alias("first"))
+        dropped = settle(named.join(first.select("first.row_key"), "row_key", "left_anti"), "pipeline")
+    return one_row_of_each_key(leave_out(rows, dropped, "row_key"), groups).select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -50,8 +83,12 @@ def without_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def balanced_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or drop documents so that the sources reach their target weights."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns))
+    rows = with_row_keys(docs)
+    mixed = settle(mixing.mix_sources(rows.select(F.col("row_key").alias("doc_id"), "source", "text"))
+                   .select(F.col("doc_id").alias("row_key"), "copies"), "pipeline")
+    # Identical rows share a key: one of them stands for all, with the copies of all.
+    copies = mixed.groupBy("row_key").agg(F.sum("copies").cast("int").alias("copies")).where("copies > 0")
+    return (one_row_of_each_key(rows, mixed).join(copies, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns))
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
