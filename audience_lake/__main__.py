@@ -17,7 +17,7 @@ import sys
 
 from audience_lake.session import build_session
 
-PLAN_MODULES = ["bronze", "extracts", "replication", "reporting", "responses", "silver"]
+PLAN_MODULES = ["audience", "bronze", "extracts", "live_silver", "replication", "reporting", "responses", "silver", "silver_refresh"]
 
 
 def available_jobs() -> dict:

@@ -7,7 +7,7 @@ the row count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -61,18 +61,23 @@ def users_by_device(silver: DataFrame) -> DataFrame:
     return _ranked(sums, "active_users", "device_category_fr")
 
 
-def load_summary(planned: DataFrame, landed: DataFrame, unit: str, failed: list[str] | None = None) -> DataFrame:
-    """Rows per planned unit with ok/empty/failed status, plus run totals on every row.
+def landed_summary(spark: SparkSession, landed: list[tuple[str, int | None, str]]) -> DataFrame:
+    """Load summary of the chunks a run wrote: rows, status and the run's totals on every row."""
+    total, written = sum(n or 0 for _, n, _ in landed), sum(1 for _, n, _ in landed if n)
+    return spark.createDataFrame([(chunk, n or 0, status, total, written) for chunk, n, status in landed],
+                                 "chunk string, rows bigint, status string, total_rows bigint, written_units bigint")
+
+
+def load_summary(planned: DataFrame, landed: DataFrame, unit: str) -> DataFrame:
+    """Rows per planned unit with ok/empty status, plus run totals on every row.
 
     ``planned`` has one row per unit; ``landed`` has one row per written row with the
-    unit column. ``failed`` names units that were not written: rows an earlier run left
-    there do not count. ``total_rows`` sums rows; ``written_units`` counts units with rows.
+    unit column. ``total_rows`` sums rows; ``written_units`` counts units with rows.
     """
-    broken = F.col(unit).isin(failed or [])
-    counts = landed.filter(~broken).groupBy(unit).agg(F.count(F.lit(1)).alias("rows"))
+    counts = landed.groupBy(unit).agg(F.count(F.lit(1)).alias("rows"))
     per_unit = (planned.select(unit).join(counts, unit, "left")
                 .select(unit, F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
-                .withColumn("status", F.when(broken, "failed").otherwise(status_of(F.col("rows")))))
+                .withColumn("status", status_of(F.col("rows"))))
     everything = Window.partitionBy()
     return per_unit.withColumns({
         "total_rows": F.sum("rows").over(everything).cast("bigint"),

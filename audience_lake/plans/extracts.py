@@ -10,12 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience_lake.functions.calendar import as_date, as_timestamp, month_calendar
+from audience_lake.functions.calendar import as_date, as_timestamp, month_calendar, utc_wall
 from audience_lake.functions.json import iso_utc_to_timestamp, with_iso_timestamps
 from audience_lake.operators import periods
 from audience_lake.operators.periods import status_of
 from audience_lake.session import run_folder
-from audience_lake.sinks.writers import overwrite_periods, write_manifest
+from audience_lake.sinks.periods import PeriodTable
+from audience_lake.sinks.writers import overwrite_periods
 from audience_lake.sources.tables import read_lake, read_table
 
 log = logging.getLogger(__name__)
@@ -29,6 +30,8 @@ RECOVERED_TABLE = "watchings"
 # Folder of the monthly recovery files in the lake, and the first month recovered.
 RECOVERY_FOLDER = "s3a://audience-lake/recovery/stats/"
 FIRST_MONTH = "2024-01-01"
+# Run times of the scheduled recovery.
+RECOVERY_SCHEDULE = ("2025-11-30T12:00:00", "2025-12-31T12:00:00", "2026-01-31T12:00:00")
 
 
 def _previous_day(as_of) -> dt.date:
@@ -120,41 +123,40 @@ def recovered_rows(spark: SparkSession, source: DataFrame, missing: DataFrame, a
     return periods.rows_in_periods(in_calendar, missing)
 
 
+def recovery_table(out_root: str) -> PeriodTable:
+    """Recovered months under ``out_root``: JSON Lines per month, and the ledger of the recovery runs."""
+    return PeriodTable(f"{out_root}/data", f"{out_root}/_manifest", "period", "json")
+
+
 def run_recovery(spark: SparkSession, source: DataFrame, listing: DataFrame, out_root: str,
-                 as_of, attempts: int = 5, include_open_month: bool = False) -> DataFrame:
-    """Recover every missing month into one JSON dataset per month, then a manifest.
-
-    A month is missing when neither ``listing`` nor the manifest of an earlier run under
-    ``out_root`` has it, so a scheduled run recovers only what the runs before left out.
-    ``include_open_month`` recovers the month of ``as_of`` again, which may have new rows.
-
-    Months are written by one partitioned write with dynamic overwrite and retried
-    whole up to ``attempts`` times. Each month folder holds JSON Lines with ISO
-    datetimes and non-ASCII text as is; months without rows write nothing. The
-    manifest (period, rows, status) is appended under ``<out_root>/_manifest`` after
-    the data, from the rows actually landed for the missing months (a read of the new
-    month folders, not a second pass over the source). Returns the manifest rows.
+                 as_of, attempts: int = 5, include_open_month: bool = False, retry_wait_sec: float = 60.0) -> DataFrame:
+    """Recover every missing month into one JSON dataset per month, then record them.
+
+    A month is missing when ``listing`` doesn't have it and no earlier run under ``out_root`` handled
+    it after it had ended. A month handled while still open is thus recovered again, with the rows
+    that arrived since; ``include_open_month`` does so even if ``listing`` has it.
+
+    Recovering a month replaces its rows. All source columns are kept, with ISO datetimes and
+    non-ASCII text as is; a month without rows writes nothing. A month that fails is tried again
+    alone, up to ``attempts`` times, and doesn't stop the others. Returns ``run_at``, ``period``,
+    ``rows`` and ``status`` of the months handled, as recorded after the data.
     """
-    done = read_lake(spark, [f"{out_root}/_manifest"], MANIFEST_DDL).select("period").distinct()
-    missing = periods.missing_periods(missing_months(spark, listing, as_of), done)
+    run_at, table = as_timestamp(as_of), recovery_table(out_root)
+    closed = table.runs(spark).where("status <> 'failed'").filter(
+        F.date_format(utc_wall(F.col("run_at")), "yyyy-MM") > F.col("period")).select("period").distinct()
+    missing = periods.missing_periods(missing_months(spark, listing, as_of), closed)
     if include_open_month:
         missing = missing.unionByName(month_calendar(spark, FIRST_MONTH, as_of).filter(
-            F.col("period") == F.lit(as_timestamp(as_of).strftime("%Y-%m")))).distinct()
-    # The months are few, and their list must not change once the manifest grows.
-    missing = spark.createDataFrame(missing.collect(), missing.schema)
-    rows = recovered_rows(spark, source, missing, as_of)
-    data = f"{out_root}/data"
-    overwrite_periods(rows.select(*with_iso_timestamps(rows)), data, ["period"],
-                      fmt="json", attempts=attempts, retry_wait_sec=60.0)
-    landed = read_lake(spark, [data], "period string", fmt="json")
-    run_at = dt.datetime.now(dt.timezone.utc)
-    manifest = month_summary(missing, landed).withColumn("written_at", F.lit(run_at))
-    write_manifest(manifest, f"{out_root}/_manifest")
-    return (read_lake(spark, [f"{out_root}/_manifest"], MANIFEST_DDL)
-            .filter(F.col("written_at") == F.lit(run_at)))
+            F.col("period") == F.lit(run_at.strftime("%Y-%m")))).distinct()
+    months = {row.period: row for row in missing.collect()}  # a row per calendar month
 
+    def rows(wanted: list[str]) -> DataFrame:
+        chosen = spark.createDataFrame([months[period] for period in wanted], missing.schema)
+        found = recovered_rows(spark, source, chosen, as_of)
+        return found.select(*with_iso_timestamps(found))
 
-MANIFEST_DDL = "period string, rows bigint, status string, written_at timestamp"
+    landed = table.land(spark, sorted(months), rows, run_at, attempts, retry_wait_sec)
+    return spark.createDataFrame([(run_at, *row) for row in landed], "run_at timestamp, period string, rows bigint, status string")
 
 
 def month_summary(missing: DataFrame, rows: DataFrame) -> DataFrame:
@@ -170,8 +172,7 @@ def recover_missing_months(spark: SparkSession, root: str, as_of: str = DEFAULT_
     out = run_folder(spark, "recovery")
     source = read_table(spark, root, RECOVERED_TABLE)
     run_recovery(spark, source, read_table(spark, root, "lake_listing"), out, as_of)
-    landed = read_lake(spark, [f"{out}/data"], "id bigint, created_at string, period string",
-                       fmt="json")
+    landed = recovery_table(out).read(spark, "id bigint, created_at string, period string")
     return landed.select("period", "id", iso_utc_to_timestamp(F.col("created_at")).alias("created_at"))
 
 
@@ -182,3 +183,13 @@ def recovery_month_summary(spark: SparkSession, root: str, as_of: str = DEFAULT_
     rows = recovered_rows(spark, read_table(spark, root, RECOVERED_TABLE).select("created_at"),
                           missing, as_of)
     return month_summary(missing, rows)
+
+
+def scheduled_month_recovery(spark: SparkSession, root: str, run_times: tuple[str, ...] = RECOVERY_SCHEDULE) -> DataFrame:
+    """Months that each scheduled recovery run handled, with the rows created before it ran."""
+    out = run_folder(spark, "scheduled_recovery")
+    source, listing = read_table(spark, root, RECOVERED_TABLE), read_table(spark, root, "lake_listing")
+    for run_at in run_times:
+        # The source as it was at the time of the run.
+        run_recovery(spark, source.filter(F.col("created_at") < F.lit(as_timestamp(run_at))), listing, out, run_at)
+    return recovery_table(out).runs(spark)

@@ -14,7 +14,7 @@ from audience_lake.operators.periods import status_of
 from audience_lake.plans.bronze import table_log
 from audience_lake.schemas import REPLICATED_TABLES, TABLE_TOPICS
 from audience_lake.sinks.messages import write_messages
-from audience_lake.sinks.writers import overwrite_periods
+from audience_lake.sinks.writers import observed, overwrite_periods
 from audience_lake.sources.message_log import MessageLog, read_log
 from audience_lake.sources.tables import read_lake, read_table
 
@@ -69,7 +69,7 @@ def run_replication(spark: SparkSession, tables: dict[str, DataFrame], sink: Mes
             sent = Observation(f"replicated_{table}")
             msgs = replicas.publish_rows(df, TOPIC_OF_TABLE.get(table, f"ops.{table}"))
             write_messages(msgs.observe(sent, F.count(F.lit(1)).alias("rows")), sink)
-            n = sent.get["rows"]
+            n = observed(sent, "rows")["rows"]
             results.append((table, n, "ok" if n > 0 else "empty"))
         except Exception as err:
             log.error("table %s not replicated: %s", table, err)
@@ -216,5 +216,5 @@ def write_typed_replicas(spark: SparkSession, state_root: str, out_root: str) ->
         typed = replicas.typed_current_state(state, table, fields)
         typed.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
             .parquet(f"{out_root}/{table}")
-        rows[table] = written.get["rows"]
+        rows[table] = observed(written, "rows")["rows"]
     return rows

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 from audience_lake.functions.calendar import as_timestamp, chunk_of, day_chunks, yyyymmdd
 from audience_lake.operators import reports
 from audience_lake.operators.periods import chunk_coverage
-from audience_lake.operators.summaries import load_summary
+from audience_lake.operators.summaries import landed_summary, load_summary
 from audience_lake.schemas import HISTORY_DIMENSIONS
 from audience_lake.session import run_folder
-from audience_lake.sinks.writers import overwrite_periods
-from audience_lake.sources.tables import read_lake, read_table
+from audience_lake.sinks.periods import PeriodTable
+from audience_lake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -106,29 +107,27 @@ def run_backfill(spark: SparkSession, hits: DataFrame, out_root: str, start: str
                  days: int = CHUNK_DAYS, attempts: int = 3) -> DataFrame:
     """Compute the daily report in chunks and land one dataset per chunk.
 
-    All chunks are computed by one aggregation and written by one partitioned write
-    with dynamic overwrite: a rerun replaces only the chunks it has rows for, and a
-    chunk without rows writes nothing. If that write fails, each chunk is computed from
-    its own days and written alone, in up to ``attempts`` tries; one that still fails is
-    logged and skipped. Returns the load summary per planned chunk (rows, status, totals).
+    All chunks are computed by one aggregation and written by one partitioned write. If that fails,
+    each chunk is computed from its own days and written alone, in up to ``attempts`` tries; one that
+    still fails is logged and skipped. A rerun replaces its chunks and leaves the others alone; a chunk
+    without rows writes nothing, and rows that it had before are hidden from ``backfill_table(...).read``.
+    Returns the load summary per planned chunk (rows, status, totals).
     """
-    planned, failed = day_chunks(spark, start, end, days), []
-    try:
-        overwrite_periods(backfill_rows(hits, start, end, days), out_root, ["chunk"])
-    except Exception as err:
-        log.error("writing all chunks at once failed (%s); writing them one by one", err)
-        for chunk in planned.collect():  # one row per planned chunk
-            try:
-                rows = backfill_rows(hits, str(chunk["chunk_start"]), str(chunk["chunk_end"]), days)
-                overwrite_periods(rows, out_root, ["chunk"], attempts=attempts)
-            except Exception as chunk_err:
-                log.error("backfill chunk %s skipped: %s", chunk["chunk"], chunk_err)
-                failed.append(chunk["chunk"])
-    landed = read_lake(spark, [out_root], _backfill_ddl()).select("chunk")
-    summary = load_summary(planned, landed, "chunk", failed)
-    for row in summary.collect():  # one row per planned chunk
-        log.info("backfill chunk %s: %s rows (%s)", row["chunk"], row["rows"], row["status"])
-    return summary
+    chunks = {row.chunk: row for row in day_chunks(spark, start, end, days).collect()}  # a row per planned chunk
+
+    def rows(wanted: list[str]) -> DataFrame:
+        first, last = chunks[wanted[0]].chunk_start, chunks[wanted[-1]].chunk_end
+        return backfill_rows(hits, str(first), str(last), days)
+
+    landed = backfill_table(out_root).land(spark, sorted(chunks), rows, dt.datetime.now(dt.timezone.utc), attempts, retry_wait_sec=0)
+    for chunk, n, status in landed:
+        log.info("backfill chunk %s: %s rows (%s)", chunk, n, status)
+    return landed_summary(spark, landed)
+
+
+def backfill_table(out_root: str) -> PeriodTable:
+    """The backfilled daily report, one partition per chunk."""
+    return PeriodTable(out_root, f"{out_root}/_manifest", "chunk")
 
 
 def _backfill_ddl() -> str:
@@ -142,7 +141,7 @@ def backfill_history(spark: SparkSession, root: str) -> DataFrame:
     """Land the daily report for the backfill range in 30-day chunks; read it back."""
     out = run_folder(spark, "backfill_history")
     run_backfill(spark, _hits(spark, root), out, BACKFILL_START, BACKFILL_END)
-    landed = read_lake(spark, [out], _backfill_ddl())
+    landed = backfill_table(out).read(spark, _backfill_ddl())
     return landed.select("chunk", *[c for c in landed.columns if c != "chunk"])
 
 

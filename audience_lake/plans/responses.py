@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from audience_lake.operators import responses as ops
-from audience_lake.operators.summaries import load_summary
+from audience_lake.operators.summaries import landed_summary
 from audience_lake.schemas import HISTORY_DIMENSIONS, HISTORY_METRICS, LIVE_REPORTS, REPORT_TOPIC
 from audience_lake.session import run_folder
 from audience_lake.sinks.messages import write_messages
-from audience_lake.sinks.writers import overwrite_periods
+from audience_lake.sinks.periods import PeriodTable
+from audience_lake.sinks.writers import observed
 from audience_lake.sources.message_log import MessageLog
-from audience_lake.sources.tables import read_lake, read_table
+from audience_lake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +46,7 @@ def publish_reports(messages: DataFrame, sink: MessageLog, topic: str = REPORT_T
                                        for t in types])
     try:
         write_messages(observed.drop("report_type"), sink)
-        got = seen.get
+        got = observed(seen, *types)
         counts = [(t, got[t]) for t in types]
     except Exception as err:
         log.error("publishing all reports at once failed (%s); sending them one by one", err)
@@ -55,7 +57,7 @@ def publish_reports(messages: DataFrame, sink: MessageLog, topic: str = REPORT_T
             try:
                 write_messages(batch.observe(one, F.count(F.lit(1)).alias("rows"))
                                .drop("report_type"), sink)
-                counts.append((report_type, one.get["rows"]))
+                counts.append((report_type, observed(one, "rows")["rows"]))
             except Exception as type_err:
                 log.error("report %s not published: %s", report_type, type_err)
                 counts.append((report_type, None))
@@ -70,19 +72,27 @@ def decode_report_rows(spark: SparkSession, root: str) -> DataFrame:
 def land_history_extract(spark: SparkSession, responses: DataFrame, out_root: str) -> DataFrame:
     """Land historical responses as one text dataset per chunk; returns the load summary.
 
-    Dynamic overwrite replaces a rerun chunk and leaves the others alone; chunks with
-    no rows write nothing. The summary counts this run's rows, not those of earlier runs.
+    A rerun chunk is replaced and the others are left alone. A chunk without rows writes nothing, and
+    if it had rows before, the ledger hides them from ``history_extract_table(...).read``.
     """
-    rows = ops.history_extract(responses)
-    overwrite_periods(rows, out_root, ["chunk"])
+    # A row per chunk that the responses cover.
     planned = responses.filter(F.col("report_type") == "daily_history").select(
         F.concat("start_date", F.lit("_"), "end_date").alias("chunk")).distinct()
-    return load_summary(planned, rows.select("chunk"), "chunk").withColumnRenamed("written_units", "written_chunks")
+    chunks = [row.chunk for row in planned.orderBy("chunk").collect()]
+    rows = ops.history_extract(responses)
+    landed = history_extract_table(out_root).land(
+        spark, chunks, lambda wanted: rows.filter(F.col("chunk").isin(wanted)), dt.datetime.now(dt.timezone.utc), attempts=1)
+    return landed_summary(spark, landed).withColumnRenamed("written_units", "written_chunks")
+
+
+def history_extract_table(out_root: str) -> PeriodTable:
+    """The landed historical report: text columns, one partition per chunk."""
+    return PeriodTable(out_root, f"{out_root}/_manifest", "chunk")
 
 
 def land_history_responses(spark: SparkSession, root: str) -> DataFrame:
     """Land the historical responses as per-chunk text extracts; read them back."""
     out = run_folder(spark, "history_extract")
     land_history_extract(spark, read_table(spark, root, "report_responses"), out)
-    landed = read_lake(spark, [out], HISTORY_EXTRACT_DDL)
+    landed = history_extract_table(out).read(spark, HISTORY_EXTRACT_DDL)
     return landed.select("chunk", *HISTORY_DIMENSIONS, *HISTORY_METRICS)

@@ -18,8 +18,10 @@ from audience_lake.operators import refine, summaries
 from audience_lake.plans.bronze import typed_bronze_batch
 from audience_lake.schemas import (
     MESSAGE_ORDER, SILVER_COLUMNS, SILVER_DEDUP_KEYS, SILVER_HISTORY_KEYS, SILVER_WIDE_DEDUP_KEYS, silver_ddl,
+    silver_wide_ddl,
 )
-from audience_lake.sinks.writers import overwrite_table
+from audience_lake.sinks.partitions import exact_ddl, with_exact_values, with_folder_values
+from audience_lake.sinks.writers import observed, overwrite_table
 from audience_lake.sources.tables import read_lake, read_table
 from audience_lake.streaming.typed_bronze import read_typed_bronze
 
@@ -132,11 +134,11 @@ def run_silver_pipeline(spark: SparkSession, live_bronze_roots: list[str],
         after, F.count(F.lit(1)).alias("rows"))
     live_rows = refine.enrich(kept, now).select(*SILVER_COLUMNS)
     rows = live_rows.unionByName(refine.silver_history(history, transformed_at=now))
-    overwrite_table(rows.select(*SILVER_COLUMNS), silver_root, SILVER_PARTITIONS)
-    counts = (before.get["rows"], after.get["rows"])
+    overwrite_table(with_folder_values(rows.select(*SILVER_COLUMNS), SILVER_PARTITIONS), silver_root, SILVER_PARTITIONS)
+    counts = tuple(observed(seen, "rows")["rows"] for seen in (before, after))
     log.info("silver dedup: before=%s after=%s removed=%s", counts[0], counts[1],
              counts[0] - counts[1])
-    written = _written_silver(spark, silver_root)
+    written = read_silver(spark, silver_root)
     total = written.count()
     log.info("silver rows: %s", total)
     return SilverRun(counts[0], counts[1], counts[0] - counts[1], total,
@@ -159,20 +161,20 @@ def run_wide_silver_pipeline(spark: SparkSession, wide_bronze_roots: list[str],
     kept = refine.keep_newest(cleaned, SILVER_WIDE_DEDUP_KEYS).observe(
         after, F.count(F.lit(1)).alias("rows"))
     rows = refine.enrich(kept).drop("year", "month", "day")
-    overwrite_table(rows, silver_root, SILVER_PARTITIONS)
-    counts = (before.get["rows"], after.get["rows"])
+    overwrite_table(with_folder_values(rows, SILVER_PARTITIONS), silver_root, SILVER_PARTITIONS)
+    counts = tuple(observed(seen, "rows")["rows"] for seen in (before, after))
     log.info("wide silver dedup: before=%s after=%s removed=%s", counts[0], counts[1],
              counts[0] - counts[1])
-    written = spark.read.schema(rows.schema).parquet(silver_root)
+    written = read_wide_silver(spark, silver_root)
     return SilverRun(counts[0], counts[1], counts[0] - counts[1], written.count(),
                      summaries.rows_by_report_type(written), summaries.top_countries(written),
                      summaries.users_by_device(written))
 
 
-def _written_silver(spark: SparkSession, silver_root: str) -> DataFrame:
-    """Silver as written; a NULL type in its partition folder is an empty one, as in Bronze."""
-    return read_lake(spark, [silver_root], silver_ddl()).withColumn(
-        "report_type", F.coalesce("report_type", F.lit(""))).select(*SILVER_COLUMNS)
+def silver_folders(spark: SparkSession, silver_root: str) -> DataFrame:
+    """Silver as it lies in its folders: ``report_type`` and ``date`` are the folders' names, on which
+    filters prune partitions; ``with_exact_values`` turns them into the rows' own values."""
+    return read_lake(spark, [silver_root], f"{silver_ddl()}, {exact_ddl(SILVER_PARTITIONS)}")
 
 
 def read_silver(spark: SparkSession, silver_root: str, first_date: str | None = None,
@@ -180,9 +182,15 @@ def read_silver(spark: SparkSession, silver_root: str, first_date: str | None =
     """The written Silver table, optionally only the ``yyyyMMdd`` dates in
     ``[first_date, last_date]``. Dates are a partition column, so the range prunes
     partitions: folders outside it are never listed or read."""
-    silver = _written_silver(spark, silver_root)
+    silver = silver_folders(spark, silver_root)
     if first_date is not None:
         silver = silver.filter(F.col("date") >= F.lit(first_date))
     if last_date is not None:
         silver = silver.filter(F.col("date") <= F.lit(last_date))
-    return silver
+    return with_exact_values(silver, SILVER_PARTITIONS).select(*SILVER_COLUMNS)
+
+
+def read_wide_silver(spark: SparkSession, silver_root: str) -> DataFrame:
+    """The written wide Silver table."""
+    ddl = f"{silver_wide_ddl()}, {exact_ddl(SILVER_PARTITIONS)}"
+    return with_exact_values(read_lake(spark, [silver_root], ddl), SILVER_PARTITIONS)

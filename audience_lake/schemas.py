@@ -146,4 +146,11 @@ def silver_ddl() -> str:
             "avg_session_duration_min double")
 
 
+def silver_wide_ddl() -> str:
+    """Declared schema of wide Silver: every emitted field, all metrics as doubles, plus enrichment."""
+    payload = ddl([(n, k if k == "string" else "double") for n, k in WIDE_PAYLOAD])
+    return (f"{LINEAGE_DDL}, {payload}, `_corrupt_record` string, transformed_at timestamp, device_category_fr string, "
+            "is_new_user boolean, bounce_rate_pct double, avg_session_duration_min double")
+
+
 RAW_BRONZE_DDL = f"raw_json string, {LINEAGE_DDL}, table_name string, {CALENDAR_DDL}"

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JError
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 
 def _rebalanced(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -52,6 +53,19 @@ def overwrite_periods(df: DataFrame, root: str, partition_by: list[str], fmt: st
             time.sleep(retry_wait_sec)
 
 
-def write_manifest(df: DataFrame, root: str) -> None:
-    """Write a small manifest table (period, rows, status) after the data it describes."""
-    df.coalesce(1).write.mode("append").parquet(root)
+def delete_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the calling job itself created in this run, such as a staged copy."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def observed(seen: Observation, *names: str) -> dict[str, int]:
+    """Counts observed during a write that has finished.
+
+    Where Spark can tell from its plan that there are no rows, it drops the observation with the rest
+    of the plan; the counts are 0 then.
+    """
+    try:
+        return {name: seen.get[name] for name in names}
+    except (Py4JError, KeyError):
+        return dict.fromkeys(names, 0)

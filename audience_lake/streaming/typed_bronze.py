@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from audience_lake.operators.messages import corrupt_messages, typed_bronze
 from audience_lake.schemas import typed_bronze_ddl
+from audience_lake.sinks.partitions import exact_ddl, with_exact_values, with_folder_values
 from audience_lake.sources.message_log import MessageLog, stream_log
 from audience_lake.sources.tables import read_lake
 
@@ -31,9 +32,9 @@ def landed_rows(query: StreamingQuery) -> int:
 
 
 def read_typed_bronze(spark: SparkSession, roots: list[str], wide: bool = False) -> DataFrame:
-    """Landed typed Bronze. A message's type is never NULL, so the partition folder that Spark
-    gives to both NULL and empty text holds the messages whose type is empty."""
-    landed = read_lake(spark, roots, typed_bronze_ddl(wide))
+    """Landed typed Bronze. A message's type is never NULL, so in files without its exact value the
+    folder that Spark gives to both NULL and empty text holds the messages whose type is empty."""
+    landed = with_exact_values(read_lake(spark, roots, f"{typed_bronze_ddl(wide)}, {exact_ddl(['report_type'])}"), ["report_type"])
     return landed.withColumn("report_type", F.coalesce("report_type", F.lit("")))
 
 
@@ -56,7 +57,7 @@ def land_typed_bronze(spark: SparkSession, log: MessageLog, bronze_root: str, ch
     returns when the query has stopped.
     """
     stream = stream_log(spark, log, max_offsets_per_trigger, max_files_per_trigger)
-    query = _start(typed_bronze(stream, wide=wide), bronze_root, checkpoint,
+    query = _start(with_folder_values(typed_bronze(stream, wide=wide), ["report_type"]), bronze_root, checkpoint,
                    TYPED_BRONZE_PARTITIONS, trigger or {"availableNow": True})
     if wait:
         query.awaitTermination()

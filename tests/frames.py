@@ -11,7 +11,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ["hits", "report_log", "table_log", "daily_history", "report_responses", "watchings",
-          "users", "user_subscriptions", "contents", "programs", "lake_listing"]
+          "users", "user_subscriptions", "contents", "programs", "lake_listing", "landed_bronze",
+          "purge_log", "user_fav", "user_like", "category_category"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

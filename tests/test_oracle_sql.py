@@ -8,17 +8,19 @@ import os
 
 import pytest
 
+from audience_lake.__main__ import PLAN_MODULES
 from tests.conftest import data_dir
 from tests.frames import assert_same_rows, duck, rows_of, spark_rows
 
 PLANS = os.path.join(os.path.dirname(__file__), "..", "audience_lake", "plans")
-MODULES = ["bronze", "extracts", "replication", "reporting", "responses", "silver"]
 # Columns that hold the processing time; they cannot be stated by SQL.
 RUN_TIME_COLUMNS = {"ingested_at", "transformed_at", "year", "month", "day"}
+# Rows that landed earlier keep the time of their landing.
+LANDED_EARLIER = {"silver_incremental_refresh": {"transformed_at"}}
 
 
 def job(name: str):
-    for mod in MODULES:
+    for mod in PLAN_MODULES:
         m = importlib.import_module(f"audience_lake.plans.{mod}")
         if hasattr(m, name):
             return getattr(m, name)
@@ -39,7 +41,7 @@ def test_job_matches_sql(spark, path, folder):
         sql = f.read()
     expected = duck(root).execute(sql).fetchdf()
     result = job(name)(spark, root)
-    cols = [c for c in result.columns if c not in RUN_TIME_COLUMNS]
+    cols = [c for c in result.columns if c not in LANDED_EARLIER.get(name, RUN_TIME_COLUMNS)]
     assert sorted(expected.columns) == sorted(result.columns) or set(cols) <= set(expected.columns)
     assert_same_rows(spark_rows(result, cols), rows_of(expected, cols), name)
 
