@@ -13,6 +13,10 @@ from pyspark.sql.types import TimestampNTZType, TimestampType
 from audience_lake.schemas import ddl
 
 
+# Spark's reader also takes these forms unless told otherwise.
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def utf8_text(value: Column) -> Column:
     """Binary message value as text, or NULL when it is NULL or not valid UTF-8."""
     text = value.cast("string")
@@ -20,17 +24,17 @@ def utf8_text(value: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` is exactly one JSON object, white space around it allowed.
+    """True when ``text`` is exactly one JSON object, white space around it allowed. Never NULL.
 
     Spark's JSON readers stop after the first value and ignore what follows, so the
     text is parsed inside an array and inside an object: trailing content then either
-    breaks one of the parses or adds an array element. A text that opens with ``{``
-    and passes both is one object. Never NULL.
+    breaks one of the parses or adds an array element. The parse as an array reads every
+    value in full and takes standard JSON only: no single quotes, raw control characters or NaN.
     """
     starts_as_object = text.rlike(r"^[ \t\n\r]*\{")
-    as_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    as_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STANDARD_JSON)
     as_member = F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}")))
-    return F.coalesce(starts_as_object & (as_array == 1) & as_member.isNotNull(), F.lit(False))
+    return F.coalesce(starts_as_object & (F.size(as_array) == 1) & as_member.isNotNull(), F.lit(False))
 
 
 def json_string(v: Column) -> Column:

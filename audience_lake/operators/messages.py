@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from audience_lake.functions.calendar import calendar_parts, utc_date
-from audience_lake.functions.json import is_json_object, parse_object, utf8_text
+from audience_lake.functions.json import iso_utc_to_timestamp, is_json_object, json_string, parse_object, utf8_text
+from audience_lake.functions.text import lower_trim
+from audience_lake.operators.percentiles import exact_percentile
 from audience_lake.schemas import NARROW_PAYLOAD, TABLE_TOPICS, WIDE_PAYLOAD
+from audience_lake.sinks.writers import written
 
 
 def project_envelope(log: DataFrame) -> DataFrame:
@@ -162,14 +165,9 @@ def payload_field_coverage(log: DataFrame, kept_fields: list[str] | None = None)
     fields = F.from_json(F.col("text"), "map<string,string>")
     present = F.array_sort(F.array_distinct(
         F.map_keys(F.map_filter(fields, lambda k, v: v.isNotNull()))))
-    rtype = F.from_json(F.col("text"), "report_type string")["report_type"]
-    # from_json renders a non-string value as its JSON text; the variant form of the
-    # same field tells whether it really is a JSON string.
-    rtype_is_string = F.expr(
-        "schema_of_variant(try_variant_get(try_parse_json(text), '$.report_type', 'variant'))"
-    ) == F.lit("STRING")
+    rtype = json_string(F.from_json(F.col("text"), "report_type variant")["report_type"])
     field_sets = (objects
-                  .select(F.when(rtype_is_string, rtype).alias("report_type"),
+                  .select(rtype.alias("report_type"),
                           present.alias("fields"))
                   .groupBy("report_type", "fields")
                   .agg(F.count(F.lit(1)).alias("n")))
@@ -179,6 +177,28 @@ def payload_field_coverage(log: DataFrame, kept_fields: list[str] | None = None)
             .withColumn("in_typed_bronze", F.col("field").isin(*kept)))
 
 
+def report_delays(bronze: DataFrame) -> DataFrame:
+    """Per report type and UTC hour of the broker time: messages, and their delay since the fetch time.
+
+    ``bronze`` is wide typed Bronze. The fetch time is the ``timestamp`` field, read as UTC; messages
+    whose field isn't an ISO time count but have no delay. The 95th percentile is exact.
+    """
+    hour = F.timestamp_seconds(F.expr("unix_seconds(kafka_timestamp) - pmod(unix_seconds(kafka_timestamp), 3600)"))
+    delay = F.unix_micros("kafka_timestamp") - F.unix_micros(iso_utc_to_timestamp(F.col("timestamp")))
+    # Equal delays are counted first, and what is counted here is read several times.
+    counts = written(bronze.groupBy(lower_trim(F.col("report_type")).alias("report_type"), hour.alias("hour"), delay.alias("delay"))
+                     .agg(F.count(F.lit(1)).alias("n")), "report_delays")
+    keys = ["report_type", "hour"]
+    totals = counts.groupBy(*keys).agg(
+        F.sum("n").alias("messages"), F.coalesce(F.sum(F.when(F.col("delay").isNotNull(), F.col("n"))), F.lit(0)).alias("timed_messages"),
+        F.min("delay").alias("least"), F.sum(F.col("delay").cast("decimal(20,0)") * F.col("n")).alias("sum"), F.max("delay").alias("most"))
+    p95 = exact_percentile(counts.filter("delay IS NOT NULL"), keys, "delay", 95)
+    return totals.join(p95, keys, "left").select(
+        *keys, "messages", "timed_messages", (F.col("least") / 1e6).alias("min_delay_sec"),
+        (F.try_divide(F.col("sum").cast("double"), "timed_messages") / 1e6).alias("avg_delay_sec"),
+        (F.col("delay") / 1e6).alias("p95_delay_sec"), (F.col("most") / 1e6).alias("max_delay_sec"))
+
+
 def table_log_summary(log: DataFrame, topics: dict[str, str] = TABLE_TOPICS) -> DataFrame:
     """Per replicated table: messages, distinct keys, first and last time, active UTC days."""
     return (log.withColumn("table_name", topic_table(F.col("topic"), topics))

@@ -17,6 +17,7 @@ from audience_lake.functions.json import (
 )
 from audience_lake.operators.messages import topic_table
 from audience_lake.schemas import KEYLESS_TOPICS, MESSAGE_ORDER, TABLE_TOPICS
+from audience_lake.sinks.writers import written
 
 ID_KEYED_TOPICS = {t: n for t, n in TABLE_TOPICS.items() if t not in KEYLESS_TOPICS}
 
@@ -42,6 +43,36 @@ def publish_rows(df: DataFrame, topic: str, key_column: str | None = "id") -> Da
     return df.select(F.lit(topic).alias("topic"), key.alias("key"), value.alias("value"))
 
 
+def publish_positions(df: DataFrame, topic: str) -> DataFrame:
+    """Messages (``topic``, ``key``, ``value``) of a table without an id, keyed by the rows' positions.
+
+    ``n`` rows get the keys 0 to n-1, each once. Every task numbers its own rows while they are
+    written; the tasks' counts, one row each, then say where each task's numbers start.
+    """
+    row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)  # a task's rows, counted from 0
+    rows = written(df.select(encode_row_json(df).alias("value"), F.spark_partition_id().alias("task"), row.alias("row")), "positions")
+    counts = rows.groupBy("task").agg(F.count(F.lit(1)).alias("n"))
+    starts = counts.select("task", (F.sum("n").over(Window.orderBy("task")) - F.col("n")).alias("start"))
+    return rows.join(F.broadcast(starts), "task").select(
+        F.lit(topic).alias("topic"), (F.col("start") + F.col("row")).cast("string").alias("key"), "value")
+
+
+def deleted_rows(log: DataFrame) -> DataFrame:
+    """Rows deleted at the source: in an older full snapshot of their table, but not in its newest.
+
+    A snapshot is all messages of one topic on one UTC date. ``last_seen`` is the date of the last one
+    that holds the row, ``missing_since`` that of the next. A row that left and came back isn't deleted.
+    """
+    seen = id_keyed_messages(log).select("table_name", "id", utc_date(F.col("kafka_timestamp")).alias("day"))
+    last = seen.groupBy("table_name", "id").agg(F.max("day").alias("last_seen"))
+    # A row per table and snapshot date, messages with odd keys included.
+    days = (log.filter(F.col("topic").isin(*ID_KEYED_TOPICS))
+            .select(topic_table(F.col("topic"), ID_KEYED_TOPICS).alias("table_name"), utc_date(F.col("timestamp")).alias("last_seen")).distinct()
+            .withColumn("missing_since", F.lead("last_seen").over(Window.partitionBy("table_name").orderBy("last_seen"))))
+    return (last.join(F.broadcast(days.filter("missing_since IS NOT NULL")), ["table_name", "last_seen"])
+            .select("table_name", "id", "last_seen", "missing_since"))
+
+
 def id_keyed_messages(log: DataFrame) -> DataFrame:
     """Messages of the id-keyed topics with ``table_name`` and ``id`` (integer keys only)."""
     return (log.filter(F.col("topic").isin(*ID_KEYED_TOPICS))

@@ -200,19 +200,20 @@ def snapshot_of_live_reports(hits: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The five live reports for the UTC date of ``as_of`` and the day before, from hits
     received by ``as_of``, as one table tagged with ``report_type`` and ``fetched_at``.
 
-    The hits are de-duplicated once and shared by the five aggregations.
+    Each unique hit is tagged once per report, with that report's dimensions only, and all reports are
+    aggregated together: the hits are read and de-duplicated once.
     """
     day = as_of.astimezone(dt.timezone.utc).date()
     all_dims = list(dict.fromkeys(d for dims, _ in LIVE_REPORTS.values() for d in dims))
     all_mets = list(dict.fromkeys(m for _, mets in LIVE_REPORTS.values() for m in mets))
     events = unique_hits(hits, all_dims, day - dt.timedelta(days=1), day, received_by=as_of)
-    out = None
-    for name, (dims, mets) in LIVE_REPORTS.items():
-        rep = aggregate_report(events, dims, mets)
-        rep = rep.select(F.lit(name).alias("report_type"), *[F.col(c) for c in rep.columns])
-        out = rep if out is None else out.unionByName(rep, allowMissingColumns=True)
-    return out.select("report_type", F.lit(as_of).cast("timestamp").alias("fetched_at"),
-                      *all_dims, *all_mets)
+    tags = F.array(*[F.struct(F.lit(name).alias("report_type"), *[
+        (F.col(d) if d in dims else F.lit(None).cast("string")).alias(f"of_{d}") for d in all_dims]) for name, (dims, _) in LIVE_REPORTS.items()])
+    tagged = events.withColumn("_tag", F.explode(tags)).select(*HIT_COLUMNS, "_tag.*")
+    found = aggregate_report(tagged, ["report_type", *[f"of_{d}" for d in all_dims]], all_mets)
+    return found.select("report_type", F.lit(as_of).cast("timestamp").alias("fetched_at"), *[F.col(f"of_{d}").alias(d) for d in all_dims], *[
+        F.when(F.col("report_type").isin([name for name, (_, mets) in LIVE_REPORTS.items() if m in mets]), F.col(m)).alias(m)
+        for m in all_mets])
 
 
 def late_arrivals(hits: DataFrame) -> DataFrame:

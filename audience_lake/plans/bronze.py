@@ -90,3 +90,8 @@ def offset_gaps(spark: SparkSession, root: str) -> DataFrame:
 def table_log_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per replicated table: volume, distinct keys and time span on its topic."""
     return ops.table_log_summary(read_log(spark, table_log(root)))
+
+
+def report_log_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per report type and hour: the delay between fetching a report and its arrival in the log."""
+    return ops.report_delays(typed_bronze_batch(spark, root, wide=True))

@@ -12,11 +12,12 @@ from pyspark.sql.window import Window
 from audience_lake.operators import replicas
 from audience_lake.operators.periods import status_of
 from audience_lake.plans.bronze import table_log
-from audience_lake.schemas import REPLICATED_TABLES, TABLE_TOPICS
+from audience_lake.schemas import KEYLESS_TABLES, REPLICATED_TABLES, TABLE_TOPICS
 from audience_lake.sinks.messages import write_messages
-from audience_lake.sinks.writers import observed, overwrite_periods
+from audience_lake.sinks.writers import observed, overwrite_periods, written
 from audience_lake.sources.message_log import MessageLog, read_log
-from audience_lake.sources.tables import read_lake, read_table
+from audience_lake.session import run_folder
+from audience_lake.sources.tables import read_lake, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +68,8 @@ def run_replication(spark: SparkSession, tables: dict[str, DataFrame], sink: Mes
     for table, df in tables.items():
         try:
             sent = Observation(f"replicated_{table}")
-            msgs = replicas.publish_rows(df, TOPIC_OF_TABLE.get(table, f"ops.{table}"))
+            topic = KEYLESS_TABLES.get(table) or TOPIC_OF_TABLE.get(table, f"ops.{table}")
+            msgs = replicas.publish_rows(df, topic) if "id" in df.columns else replicas.publish_positions(df, topic)
             write_messages(msgs.observe(sent, F.count(F.lit(1)).alias("rows")), sink)
             n = observed(sent, "rows")["rows"]
             results.append((table, n, "ok" if n > 0 else "empty"))
@@ -77,6 +79,21 @@ def run_replication(spark: SparkSession, tables: dict[str, DataFrame], sink: Mes
     return spark.createDataFrame(results, "table_name string, rows bigint, status string")
 
 
+def replicate_keyless_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every row of the operational tables without an id, keyed by its position; read the log back."""
+    sink = MessageLog.parquet(f"{run_folder(spark, 'keyless')}/log")
+    run = run_replication(spark, {table: read_table(spark, root, table) for table in KEYLESS_TABLES}, sink)
+    failed = [row.table_name for row in run.collect() if row.status == "failed"]
+    if failed:
+        raise RuntimeError(f"not published: {', '.join(failed)}; the other tables are in {sink.path}")
+    return read_log(spark, sink).select("topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
+def replica_deletes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows deleted at the source, found by comparing full snapshots of the replicated tables."""
+    return replicas.deleted_rows(read_log(spark, MessageLog.parquet(table_path(root, "purge_log"))))
+
+
 def latest_replica_rows(spark: SparkSession, root: str) -> DataFrame:
     """Newest message per replicated table and row id, as an upsert target."""
     return replicas.latest_rows(read_log(spark, table_log(root)))
@@ -175,14 +192,37 @@ def merge_current_state(spark: SparkSession, log: DataFrame, state_root: str) ->
     if applied is not None:
         marks = (applied.unionByName(marks).groupBy("topic", "partition")
                  .agg(F.max("next_offset").alias("next_offset")))
-    target = f"{state_root}/version={(current or 0) + 1}"
-    merged.write.mode("overwrite").parquet(f"{target}/state")
+    return _write_version(spark, state_root, (current or 0) + 1, merged, marks)
+
+
+def _write_version(spark: SparkSession, state_root: str, version: int, state: DataFrame, marks: DataFrame) -> DataFrame:
+    target = f"{state_root}/version={version}"
+    state.write.mode("overwrite").parquet(f"{target}/state")
     marks.coalesce(1).write.mode("overwrite").parquet(f"{target}/applied")
     spark.createDataFrame([("done",)], "marker string").coalesce(1).write.mode("overwrite") \
         .text(f"{target}/committed")
     return read_lake(spark, [f"{target}/state"], STATE_DDL)
 
 
+def remove_deleted_rows(spark: SparkSession, log: DataFrame, state_root: str) -> int:
+    """Remove rows deleted at the source from the merged current-state table; returns how many.
+
+    Run it after ``merge_current_state`` over the same log. With nothing left to remove no new version
+    is written, so a rerun changes nothing.
+    """
+    current = _latest_version(spark, state_root)
+    if current is None:
+        return 0
+    base = f"{state_root}/version={current}"
+    state = read_lake(spark, [f"{base}/state"], STATE_DDL)
+    gone = written(state.join(replicas.deleted_rows(log), ["table_name", "id"], "left_semi").select("table_name", "id"), "deletes")
+    removed = gone.count()
+    if removed:
+        _write_version(spark, state_root, current + 1, state.join(gone, ["table_name", "id"], "left_anti"),
+                       read_lake(spark, [f"{base}/applied"], APPLIED_DDL))
+    return removed
+
+
 def next_offsets_of(log: DataFrame) -> DataFrame:
     """Next offset per topic partition of ``log`` (largest plus one)."""
     return log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
@@ -212,9 +252,9 @@ def write_typed_replicas(spark: SparkSession, state_root: str, out_root: str) ->
     state = read_lake(spark, [f"{state_root}/version={current}/state"], STATE_DDL)
     rows = {}
     for table, fields in TYPED_REPLICAS.items():
-        written = Observation(f"typed_{table}")
+        counted = Observation(f"typed_{table}")
         typed = replicas.typed_current_state(state, table, fields)
-        typed.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
+        typed.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
             .parquet(f"{out_root}/{table}")
-        rows[table] = observed(written, "rows")["rows"]
+        rows[table] = observed(counted, "rows")["rows"]
     return rows

@@ -42,10 +42,10 @@ def publish_reports(messages: DataFrame, sink: MessageLog, topic: str = REPORT_T
     unkeyed = messages.select(F.lit(topic).alias("topic"),
                               F.lit(None).cast("string").alias("key"), "value", "report_type")
     seen = Observation("published_reports")
-    observed = unkeyed.observe(seen, *[F.count_if(F.col("report_type") == t).alias(t)
-                                       for t in types])
+    counted = unkeyed.observe(seen, *[F.count_if(F.col("report_type") == t).alias(t)
+                                      for t in types])
     try:
-        write_messages(observed.drop("report_type"), sink)
+        write_messages(counted.drop("report_type"), sink)
         got = observed(seen, *types)
         counts = [(t, got[t]) for t in types]
     except Exception as err:

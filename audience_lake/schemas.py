@@ -72,6 +72,13 @@ REPLICATED_TABLES = {
     "programs": "ops.programs",
 }
 
+# Operational tables without an id, with their topics; a message's key is the row's position.
+KEYLESS_TABLES = {
+    "category_category": "ops.categories",
+    "user_fav": "ops.user-fav",
+    "user_like": "ops.user-like",
+}
+
 # Topic of the live report messages.
 REPORT_TOPIC = "web.reports"
 

@@ -14,6 +14,8 @@ import time
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Observation, SparkSession
 
+from audience_lake.session import run_folder
+
 
 def _rebalanced(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.hint("rebalance", *columns) if columns else df
@@ -69,3 +71,10 @@ def observed(seen: Observation, *names: str) -> dict[str, int]:
         return {name: seen.get[name] for name in names}
     except (Py4JError, KeyError):
         return dict.fromkeys(names, 0)
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder under the shared folder and read back: computed once, kept if executors are lost."""
+    folder = run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -1,8 +1,8 @@
 """Partitioned JDBC snapshots of operational tables.
 
-The table is split on a numeric column into ``num_partitions`` ranges that executors
-read in parallel; ``num_partitions`` also caps the connections opened on the source.
-Range filters applied to the result (such as ``operators.periods.in_range`` on
+The table is split into ``num_partitions`` parts that executors read in parallel; ``num_partitions``
+also caps the connections opened on the source. Tables with an id are split into its ranges, others by
+a hash of their columns. Range filters applied to the result (such as ``operators.periods.in_range`` on
 ``created_at``) are pushed into the SQL sent to the source.
 """
 
@@ -11,6 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def hash_predicates(hash_sql: str, num_partitions: int) -> list[str]:
+    """SQL conditions that together hold for every row exactly once.
+
+    ``hash_sql`` is a whole-number expression in the source's dialect, such as
+    ``hashtext(t::text)``; it may be negative or NULL.
+    """
+    first = f"MOD({hash_sql}, {num_partitions}) = 0 OR ({hash_sql}) IS NULL"
+    # The remainder of a negative number is negative.
+    return [first] + [f"MOD({hash_sql}, {num_partitions}) IN ({i}, {i - num_partitions})" for i in range(1, num_partitions)]
+
+
+def keyless_snapshot(spark: SparkSession, url: str, table: str, hash_sql: str, num_partitions: int = 8,
+                     properties: dict[str, str] | None = None) -> DataFrame:
+    """Read every column of a table without an id, each part by one of ``hash_predicates``."""
+    return spark.read.jdbc(url, table, predicates=hash_predicates(hash_sql, num_partitions), properties=dict(properties or {}))
+
+
 def table_snapshot(spark: SparkSession, url: str, table: str, partition_column: str = "id",
                    num_partitions: int = 8, properties: dict[str, str] | None = None,
                    where: str | None = None) -> DataFrame:
