@@ -242,6 +242,28 @@ def repeated_passages(texts: DataFrame, length: int = LENGTH, anchor: int = ANCH
     return spans
 
 
+def _without_spans(batch: pa.RecordBatch, names: list[str]) -> pa.RecordBatch:
+    """The rows with their remaining bytes and counts, the last four of the columns ``names``."""
+    data, offsets = text_bytes(batch.column("text"))
+    spans = batch.column("spans")
+    counts = spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    pairs = spans.flatten()
+    starts, ends = (pairs.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in (0, 1))
+    base = np.repeat(offsets[:-1], counts)
+    # +1 where a removed span starts and -1 after it ends; texts are kept apart by their offsets.
+    depth = (np.bincount(starts + base, minlength=len(data) + 1) - np.bincount(ends + base, minlength=len(data) + 1)).cumsum()
+    removed = depth[:-1] > 0
+    heads = removed.copy()
+    heads[1:] &= ~removed[:-1]
+    inner = offsets[:-1][offsets[:-1] < offsets[1:]]
+    heads[inner] = removed[inner]
+    gone, runs = (np.concatenate([[0], np.cumsum(x)])[offsets] for x in (removed, heads))
+    kept = pa.Array.from_buffers(pa.binary(), batch.num_rows, [
+        None, pa.py_buffer((offsets - gone).astype(np.int32)), pa.py_buffer(data[~removed])])
+    return pa.RecordBatch.from_arrays(
+        [*(batch.column(c) for c in names[:-4]), kept, *map(pa.array, (np.diff(offsets), np.diff(gone), np.diff(runs)))], names)
+
+
 def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """Cut every byte of ``text`` covered by a ``length``-byte string that also starts elsewhere.
 
@@ -259,28 +281,12 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         surely_not_in(keyed, spans, "key").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType)).select(columns))
     schema = StructType([*keyed.drop("key").schema, StructField("kept", BinaryType()),
                          *(StructField(name, LongType()) for name in added[1:])])
-    names = schema.names[:-4]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_bytes(batch.column("text"))
-            spans = batch.column("spans")
-            counts = spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            pairs = spans.flatten()
-            starts, ends = (pairs.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in (0, 1))
-            base = np.repeat(offsets[:-1], counts)
-            # +1 where a removed span starts and -1 after it ends; texts are kept apart by their offsets.
-            depth = (np.bincount(starts + base, minlength=len(data) + 1) - np.bincount(ends + base, minlength=len(data) + 1)).cumsum()
-            removed = depth[:-1] > 0
-            heads = removed.copy()
-            heads[1:] &= ~removed[:-1]
-            inner = offsets[:-1][offsets[:-1] < offsets[1:]]
-            heads[inner] = removed[inner]
-            gone, runs = (np.concatenate([[0], np.cumsum(x)])[offsets] for x in (removed, heads))
-            kept = pa.Array.from_buffers(pa.binary(), batch.num_rows, [
-                None, pa.py_buffer((offsets - gone).astype(np.int32)), pa.py_buffer(data[~removed])])
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in names), kept, *map(pa.array, (np.diff(offsets), np.diff(gone), np.diff(runs)))], schema.names)
+            _, offsets = text_bytes(batch.column("text"))
+            for i, j in text_slices(offsets):
+                yield _without_spans(batch.slice(i, j - i), schema.names)
 
     return found.mapInArrow(run, schema)
 

@@ -7,7 +7,8 @@ refined online, bit after bit, on texts the tables have not counted. The sum ove
 log-probability; divided by its bytes it gives bits per byte.
 
 A prediction depends on the last bytes alone, so each distinct byte sequence of a batch is predicted
-once however often it occurs. Tables are of fixed size, learned from all training texts.
+once however often it occurs. Tables are of fixed size and count all training texts; those that refine
+the weights are added when that is done.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from audience_lake.sources.tables import read_table
 # Bytes of context of each predictor, and the slots of each one's table.
 ORDERS = (1, 2, 3, 4, 5)
 SLOTS = 1 << 21
+# Text bytes handled at once. The more there are, the more byte sequences repeat and are looked up once.
+SLICE = 4 << 20
 # Texts on which the mixing weights are refined.
 TUNING_TEXTS = 400
 # Frequent words whose counts every task holds; the counts of the others are joined.
@@ -81,10 +84,14 @@ class MixingModel:
 
     def __init__(self, slots: np.ndarray, ones: np.ndarray, totals: np.ndarray):
         self.votes = np.zeros(len(ORDERS) * SLOTS, np.float16)
-        self.votes[slots] = np.log((ones + 0.2) / (totals - ones + 0.2))
         self.levels = np.zeros(len(ORDERS) * SLOTS, np.int8)
-        self.levels[slots] = 1 + (totals > 10) + (totals > 200)
         self.weights = np.full((4 ** 3, len(ORDERS)), 0.25, np.float32)
+        self.count(slots, ones, totals)
+
+    def count(self, slots: np.ndarray, ones: np.ndarray, totals: np.ndarray) -> None:
+        """Set what the slots have counted."""
+        self.votes[slots] = np.log((ones + 0.2) / (totals - ones + 0.2))
+        self.levels[slots] = 1 + (totals > 10) + (totals > 200)
 
     def _inputs(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         levels = self.levels[slots[-3:]].astype(np.int64)
@@ -110,7 +117,7 @@ class MixingModel:
 
 def _prepared(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     data, offsets = text_bytes(batch.column("text"))
-    for i, j in text_slices(offsets):
+    for i, j in text_slices(offsets, SLICE):
         yield i, j, *normal_form(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
 
 
@@ -127,25 +134,41 @@ def learn(training: DataFrame) -> MixingModel:
         totals, ones = (np.zeros(len(ORDERS) * SLOTS, np.int32) for _ in range(2))
         for batch in batches:
             for _, _, data, offsets in _prepared(batch):
-                found, times = np.unique(_sequences(data, offsets), return_counts=True)
-                times = times.astype(np.int32)
-                for value, slots in _slots(found):
-                    for row in slots:
-                        np.add.at(totals, row, times)
-                        np.add.at(ones, row, times * value.astype(np.int32))
+                _add(_sequences(data, offsets), ones, totals)
         full = np.flatnonzero(totals)
         for part in np.array_split(full, 1 + len(full) // 500_000):
             yield pa.RecordBatch.from_pydict({"slot": part.astype(np.int32), "ones": ones[part], "total": totals[part]})
 
-    slots = (training.where(~tuning).select("text").mapInArrow(count, "slot int, ones int, total int")
+    # Every task hands on a table of its own, so there are no more of them than run at the same time.
+    tasks = training.sparkSession.sparkContext.defaultParallelism
+    found = (training.where(~tuning).select("text").coalesce(tasks).mapInArrow(count, "slot int, ones int, total int")
              .groupBy("slot").agg(F.sum("ones").cast("float").alias("ones"), F.sum("total").cast("float").alias("total")).toArrow())
-    model = MixingModel(*(slots.column(c).to_numpy() for c in ("slot", "ones", "total")))
+    slots, ones, totals = (found.column(c).to_numpy() for c in ("slot", "ones", "total"))
+    model, held = MixingModel(slots, ones, totals), []
     for text in training.where(tuning).select("text").toLocalIterator():
         for _, _, data, offsets in _prepared(pa.RecordBatch.from_pydict({"text": pa.array([text[0]], pa.string())})):
-            model.refine(_sequences(data, offsets))
+            held.append(_sequences(data, offsets))
+            model.refine(held[-1])
+    if held:
+        both = [np.zeros(len(ORDERS) * SLOTS, np.float32) for _ in range(2)]
+        both[0][slots], both[1][slots] = ones, totals
+        _add(np.concatenate(held), *both)
+        counted = np.flatnonzero(both[1])
+        model.count(counted, both[0][counted], both[1][counted])
     return model
 
 
+def _add(sequences: np.ndarray, ones: np.ndarray, totals: np.ndarray) -> None:
+    """Count every bit of the last bytes in its slots."""
+    found, times = np.unique(sequences, return_counts=True)
+    times = times.astype(totals.dtype)
+    for value, slots in _slots(found):
+        one = np.flatnonzero(value)
+        for row in slots:
+            np.add.at(totals, row, times)
+            np.add.at(ones, row[one], times[one])
+
+
 def word_counts(training: DataFrame) -> DataFrame:
     """(``code``, ``n``) of each distinct word, by its hash, over all texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +198,7 @@ def word_counts(training: DataFrame) -> DataFrame:
 def _words(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, int], np.ndarray, np.ndarray]]:
     """Range of texts, hashes of their lower-cased words, and each text's offsets among them."""
     data, offsets = text_bytes(batch.column("text"))
-    for i, j in text_slices(offsets):
+    for i, j in text_slices(offsets, SLICE):
         part, own = lower(data[offsets[i]:offsets[j]]), offsets[i:j + 1] - offsets[i]
         starts, ends, bounds = words(part, own)
         yield (i, j), span_hashes(rolling(part), starts, ends), bounds
