@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # Items in a bucket up to which every pair is counted.
 COUNTED = 64
+# Counted pairs that a task holds, so that those that meet in many buckets leave it as one row.
+HELD_PAIRS = 1 << 19
 
 
 def pair_meetings(postings: DataFrame, chained: int) -> DataFrame:
@@ -22,6 +24,7 @@ def pair_meetings(postings: DataFrame, chained: int) -> DataFrame:
     """
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, doc, crowded = np.zeros(0, np.int64), np.zeros(0, np.int64), None
+        held = np.zeros((0, 3), np.int64)
         for batch in _then_none(batches):
             if batch is not None:
                 code = np.concatenate([code, batch.column("code").to_numpy()])
@@ -42,17 +45,30 @@ def pair_meetings(postings: DataFrame, chained: int) -> DataFrame:
                     break
                 same = same[~chain[same]] if step > 1 else same
                 pairs.append(np.stack([doc[same + step], doc[same], np.where(chain[same], chained, 1)], 1))
-            if pairs:
-                pairs = np.concatenate(pairs)
-                both, where = np.unique(pairs[:, :2], axis=0, return_inverse=True)
-                yield pa.RecordBatch.from_pydict({"src": both[:, 0], "dst": both[:, 1],
-                                                  "n": np.bincount(where.ravel(), pairs[:, 2]).astype(np.int64)})
+            held = np.concatenate([held, *pairs])
+            if len(held) > HELD_PAIRS:
+                held = _summed(held)
+                if len(held) > HELD_PAIRS // 2:
+                    yield _pairs(held)
+                    held = held[:0]
             code, doc = code[len(code) - keep:], doc[len(doc) - keep:]
+        yield _pairs(_summed(held))
 
     return (postings.repartition("code").sortWithinPartitions("code", "doc").mapInArrow(meet, "src long, dst long, n long")
             .where("src <> dst").groupBy("src", "dst").agg(F.sum("n").alias("n")))
 
 
+def _summed(pairs: np.ndarray) -> np.ndarray:
+    """Rows (source, target, count) with the counts of equal pairs added up."""
+    pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
+    first = np.flatnonzero(np.concatenate([[True], (pairs[1:, :2] != pairs[:-1, :2]).any(1)])[:len(pairs)])
+    return np.column_stack([pairs[first, :2], np.add.reduceat(pairs[:, 2], first) if len(first) else first])
+
+
+def _pairs(pairs: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict(dict(zip(("src", "dst", "n"), np.ascontiguousarray(pairs.T))))
+
+
 def _then_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
     yield from batches
     yield None
