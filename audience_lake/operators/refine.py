@@ -16,8 +16,8 @@ from audience_lake.functions.calendar import calendar_parts
 from audience_lake.functions.numbers import decimal_text, metric_double
 from audience_lake.functions.text import lower_trim, null_if_in
 from audience_lake.schemas import (
-    CALENDAR_COLUMNS, MESSAGE_ORDER, SILVER_COLUMNS, SILVER_DEDUP_KEYS, SILVER_HISTORY_KEYS,
-    SILVER_METRICS,
+    CALENDAR_COLUMNS, LINEAGE_COLUMNS, MESSAGE_ORDER, SILVER_COLUMNS, SILVER_DEDUP_KEYS, SILVER_HISTORY_KEYS,
+    SILVER_METRICS, SILVER_WIDE_DEDUP_KEYS, WIDE_PAYLOAD,
 )
 
 # Placeholder values that mean "no value", per column, after normalisation.
@@ -138,6 +138,26 @@ def silver_wide(bronze_wide: DataFrame, keys: list[str],
                       "is_new_user", "bounce_rate_pct", "avg_session_duration_min")
 
 
+# Metrics of wide Silver that are not rounded.
+WIDE_METRICS = ["engagedSessions", "scrolledUsers", "eventCountPerUser", "userEngagementDuration"]
+
+
+def silver_history_wide(history: DataFrame, transformed_at: Column | None = None) -> DataFrame:
+    """Historical report to wide Silver rows, in the columns and grain of the live ones.
+
+    ``sessionSource`` and ``sessionMedium`` stay as given; fields that history lacks are NULL, metrics
+    it lacks 0.0. Among rows that clean to one grain the choice is that of ``silver_history``.
+    """
+    now = transformed_at if transformed_at is not None else F.current_timestamp()
+    lacking = {name: F.lit(None).cast("double" if name in WIDE_METRICS else "string")
+               for name in ["timestamp", "operatingSystem", "browser", "_corrupt_record", *WIDE_METRICS]}
+    bronze = history_bronze(history, now).withColumns(lacking | {"sessionSource": F.col("source"), "sessionMedium": F.col("medium")})
+    kept = keep_newest(clean(bronze, WIDE_METRICS), SILVER_WIDE_DEDUP_KEYS, order=["_raw"])
+    return enrich(kept, now).select(
+        *LINEAGE_COLUMNS, *[name for name, _ in WIDE_PAYLOAD], "_corrupt_record", "transformed_at", "device_category_fr",
+        "is_new_user", "bounce_rate_pct", "avg_session_duration_min")
+
+
 def history_bronze(history: DataFrame, ingested_at: Column | None = None) -> DataFrame:
     """The landed historical report in the typed Bronze layout, report type ``daily_history``.
 

@@ -20,8 +20,9 @@ from audience_lake.schemas import (
     MESSAGE_ORDER, SILVER_COLUMNS, SILVER_DEDUP_KEYS, SILVER_HISTORY_KEYS, SILVER_WIDE_DEDUP_KEYS, silver_ddl,
     silver_wide_ddl,
 )
+from audience_lake.session import run_folder
 from audience_lake.sinks.partitions import exact_ddl, with_exact_values, with_folder_values
-from audience_lake.sinks.writers import observed, overwrite_table
+from audience_lake.sinks.writers import observed, overwrite_periods, overwrite_table
 from audience_lake.sources.tables import read_lake, read_table
 from audience_lake.streaming.typed_bronze import read_typed_bronze
 
@@ -45,6 +46,18 @@ def silver_history_refine(spark: SparkSession, root: str) -> DataFrame:
     return refine.silver_history(read_table(spark, root, "daily_history"))
 
 
+def land_wide_history(history: DataFrame, silver_root: str) -> None:
+    """Write the historical report into wide Silver, beside the live rows; only its own partitions are replaced."""
+    overwrite_periods(with_folder_values(refine.silver_history_wide(history), SILVER_PARTITIONS), silver_root, SILVER_PARTITIONS)
+
+
+def silver_history_wide(spark: SparkSession, root: str) -> DataFrame:
+    """The landed historical report in wide Silver, in the columns of the live rows; read back."""
+    out = run_folder(spark, "wide_history")
+    land_wide_history(read_table(spark, root, "daily_history"), out)
+    return read_wide_silver(spark, out)
+
+
 def dedup_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows before and after the Silver deduplication, and how many it removed."""
     return refine.dedup_counts(refine.clean(typed_bronze_batch(spark, root)), SILVER_DEDUP_KEYS)

@@ -83,7 +83,10 @@ def stream_log(spark: SparkSession, log: MessageLog, max_offsets_per_trigger: in
     ``max_files_per_trigger`` for a Parquet log (``maxFilesPerTrigger``).
     """
     if log.kind == "kafka":
-        reader = (spark.readStream.format("kafka").options(**log.options)
+        options = dict(log.options)
+        if topics is not None and "subscribe" in options:
+            options["subscribe"] = ",".join(topics)
+        reader = (spark.readStream.format("kafka").options(**options)
                   .option("startingOffsets", "earliest").option("failOnDataLoss", "false"))
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
