@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from audience_lake.operators import messages as ops
 from audience_lake.schemas import (
-    CALENDAR_COLUMNS, LINEAGE_COLUMNS, NARROW_PAYLOAD, RAW_BRONZE_DDL, WIDE_PAYLOAD,
+    CALENDAR_COLUMNS, LINEAGE_COLUMNS, NARROW_PAYLOAD, RAW_BRONZE_DDL, TABLE_TOPICS, WIDE_PAYLOAD,
 )
 from audience_lake.session import run_folder
 from audience_lake.sources.message_log import MessageLog, read_log
@@ -49,9 +49,15 @@ def typed_bronze_wide(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_raw_bronze(spark: SparkSession, root: str) -> DataFrame:
-    """Land the ten replication topics as raw JSON Bronze with one stream; read it back."""
+    """Land the ten replication topics as raw JSON Bronze, each by a stream of its own; read it back.
+
+    When a topic fails, the others are landed first, then an error names it.
+    """
     out = run_folder(spark, "raw_bronze")
-    land_raw_bronze(spark, table_log(root), f"{out}/bronze", f"{out}/checkpoint")
+    queries = land_raw_bronze(spark, table_log(root), f"{out}/bronze", f"{out}/checkpoint", isolate_topics=True)
+    failed = [topic for topic, query in zip(TABLE_TOPICS, queries) if query.exception()]
+    if failed:
+        raise RuntimeError(f"not landed: {', '.join(failed)}; the other topics are in {out}/bronze")
     return read_lake(spark, [f"{out}/bronze"], RAW_BRONZE_DDL).select(
         "raw_json", *LINEAGE_COLUMNS, "table_name", *CALENDAR_COLUMNS)
 
