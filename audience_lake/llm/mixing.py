@@ -10,6 +10,9 @@ undecided document of each block goes up a reduction tree until a source has at
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import count
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -62,11 +65,14 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
     return weighed.select("source", "source_size", F.least("most", F.lit(level) * F.col("weight")).alias("target"))
 
 
-def _pivot(block: pd.DataFrame) -> pd.DataFrame:
-    """Round one block: every chance becomes 0 or 1 but for one document, which may stay between."""
+def _pivot(block: pd.DataFrame, level: int) -> pd.DataFrame:
+    """Round one block: every chance becomes 0 or 1 but for one document, which may stay between.
+
+    Each ``level`` of the tree draws anew. A document that won once with its number would win again with it.
+    """
     block = block.sort_values(["size", "doc_id"], ascending=False, kind="stable")
     chance, ids = block["chance"].to_numpy(copy=True), block["doc_id"].fillna(0).to_numpy(np.int64)
-    draws = (mix(ids.view(np.uint64) ^ np.uint64(0x5851F42D4C957F2D)) >> np.uint64(11)) / 2.0**53
+    draws = (mix(mix(ids.view(np.uint64) ^ np.uint64(0x5851F42D4C957F2D)) + np.uint64(level)) >> np.uint64(11)) / 2.0**53
     held = 0
     for i in range(1, len(chance)):
         a, b, draw = chance[held], chance[i], draws[i]
@@ -87,6 +93,10 @@ def _pivot(block: pd.DataFrame) -> pd.DataFrame:
     return block.assign(chance=chance)
 
 
+def _rounding(level: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    return lambda block: _pivot(block, level)
+
+
 def pivotal_rounding(chances: DataFrame, block: int = BLOCK) -> DataFrame:
     """Round ``chance`` to 0 or 1 within each source, in rows that also have ``source``, ``doc_id`` and ``size``.
 
@@ -97,8 +107,8 @@ def pivotal_rounding(chances: DataFrame, block: int = BLOCK) -> DataFrame:
     level = chances.join(counts, F.col("source").eqNullSafe(F.col("of"))).withColumn(
         "block", F.pmod(F.xxhash64("doc_id"), "blocks")).drop("of", "blocks")
     schema, done = level.schema, None
-    while True:
-        rounded = settle(level.groupBy("source", "block").applyInPandas(_pivot, schema), "mixing")
+    for depth in count():
+        rounded = settle(level.groupBy("source", "block").applyInPandas(_rounding(depth), schema), "mixing")
         open_, decided = rounded.where("chance > 0 and chance < 1"), rounded.where("chance in (0, 1)")
         done = decided if done is None else done.unionAll(decided)
         if not open_.where("block > 0").head(1):

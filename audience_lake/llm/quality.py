@@ -1,7 +1,7 @@
 """Quality rules in a short-circuit cascade, in Spark's own functions only.
 
 Each rule is a SQL condition that holds for a document to reject. On a bounded sample the
-cascade measures how much text-scanning each rule does and how many documents it rejects, then
+cascade counts how much text each rule reads and how many documents it rejects, then
 orders the rules by rejections per cost. One CASE expression applies them in that order, so a
 document stops at the first rule that rejects it and dear rules see few documents. The order
 changes the cost and the reported reason, never the verdict.
@@ -9,10 +9,11 @@ changes the cost and the reported reason, never the verdict.
 
 from __future__ import annotations
 
-import time
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from audience_lake.sources.tables import read_table
 
@@ -84,21 +85,22 @@ def measure(documents: DataFrame) -> DataFrame:
 
 
 def order_rules(measured: DataFrame, rules: dict[str, str], sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Names of ``rules``, the most rejections per second on a sample first.
+    """Names of ``rules``, the most rejections per cost on a sample first, ties by name.
 
-    The sample is the first ``sample_rows`` rows that a scan returns. It only decides the order
-    of evaluation.
+    The cost of a rule is the characters it reads: all of the text columns it names, and one for each
+    document. Unlike seconds it is the same in every run. The sample is the first ``sample_rows`` rows
+    that a scan returns. It only decides the order of evaluation.
     """
     sample = measured.limit(sample_rows).collect()
-    if not sample:
+    if not sample or not rules:
         return list(rules)
-    rows = measured.sparkSession.createDataFrame(sample, measured.schema).coalesce(1)
-    worth = {}
-    for name, condition in rules.items():
-        began = time.perf_counter()
-        rejected = rows.where(condition).count()
-        worth[name] = (rejected + 0.5) / (time.perf_counter() - began)
-    return sorted(rules, key=worth.get, reverse=True)
+    texts = {name: [field.name for field in measured.schema if isinstance(field.dataType, StringType)
+                    and re.search(rf"\b{re.escape(field.name)}\b", condition)] for name, condition in rules.items()}
+    found = measured.sparkSession.createDataFrame(sample, measured.schema).coalesce(1).agg(*[
+        (F.count_if(F.expr(condition)) + 0.5).alias(f"rejected {name}") for name, condition in rules.items()], *[
+        F.sum(sum((F.coalesce(F.length(F.col(f"`{text}`")), F.lit(0)) for text in texts[name]), F.lit(1))).alias(f"cost {name}")
+        for name in rules]).first()
+    return sorted(rules, key=lambda name: (-found[f"rejected {name}"] / found[f"cost {name}"], name))
 
 
 def cascade(measured: DataFrame, rules: dict[str, str], into: str = "rejected_by") -> DataFrame:
