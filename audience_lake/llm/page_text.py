@@ -59,12 +59,16 @@ def page_lines(page: str) -> list[tuple[str, str]]:
     Character references are decoded and white space within a block becomes one space. Unclosed
     elements end with the element around them. A class, id or role can mark a box as furniture, but not
     the body, an ``article`` or a ``main`` element, nor those of the latter two that stand in such a box.
+    Some sites put the whole page into one form. A form is such a plain box if it holds an ``article`` or
+    ``main`` element or, on pages without these, most of the text; other forms are furniture.
     """
     lines, parts, boxes, place = [], [], [], "open"
+    # Number of the outermost form around the current text, and how many boxes stand around that form.
+    form, outside, forms = None, 0, 0
 
     def flush() -> None:
         if parts and (text := " ".join(html.unescape("".join(parts)).split())):
-            lines.append((text, "furniture" if place == "named" else place))
+            lines.append((text, "furniture" if place == "named" else place, form))
         parts.clear()
 
     end = 0
@@ -89,6 +93,7 @@ def page_lines(page: str) -> list[tuple[str, str]]:
                         flush()
                     place = boxes[depth][1]
                     del boxes[depth:]
+                    form = form if depth > outside else None
                     break
             continue
         if tag == "p" and boxes and boxes[-1][0] == "p":
@@ -96,7 +101,11 @@ def page_lines(page: str) -> list[tuple[str, str]]:
         boxes.append((tag, place))
         names = " ".join(filter(None, (n for m in _NAMES.findall(found["attributes"]) for n in m)))
         inside = place
-        if place == "furniture" or tag in _FURNITURE:
+        if tag == "form" and place in ("open", "form"):
+            inside = "form"
+            if form is None:
+                form, outside, forms = forms, len(boxes) - 1, forms + 1
+        elif place == "furniture" or tag in _FURNITURE:
             inside = "furniture"
         elif tag in _CONTENT:
             inside = "content"
@@ -107,7 +116,13 @@ def page_lines(page: str) -> list[tuple[str, str]]:
             place = inside
     parts.append(page[end:])
     flush()
-    return lines
+    holding = {number for _, where, number in lines if where == "content"}
+    if forms and not holding:
+        sizes = Counter()
+        for text, _, number in lines:
+            sizes[number] += len(text)
+        holding = {number for number, size in sizes.items() if 2 * size > sizes.total()}
+    return [(text, where if where != "form" else "open" if number in holding else "furniture") for text, where, number in lines]
 
 
 def shared_lines(lines: list, other: list) -> set[int]:

@@ -49,6 +49,17 @@ def test_names_never_hide_an_article(page):
     assert [text for text, place in page_text.page_lines(page) if place != "furniture"] == ["Text"]
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<body><form><nav>Menu</nav><article>Text</article><footer>End</footer></form>", ["Text"]),
+    ("<body><form><div class='menu'>Menu</div><p>Long enough text</p></form><p>Tail</p>", ["Long enough text", "Tail"]),
+    ("<body><form><p>Name and address</p></form><main>Text</main>", ["Text"]),
+    ("<article>Text<form>Your comment on this</form></article>", ["Text"]),
+    ("<form>Search</form><div><p>A longer text</p></div><form><p>Mail</p></form>", ["A longer text"]),
+    ("<body><form><div><p>First part</p></div><main>Text</main><p>Last</form><form>Search</form>", ["First part", "Text", "Last"])])
+def test_a_form_around_the_page_is_no_furniture(page, text):
+    assert [line for line, place in page_text.page_lines(page) if place != "furniture"] == text
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     assert page_text.shared_lines(list("abcab"), list("xbcaa")) == {1, 2, 3}
     assert page_text.shared_lines(["a"] * 5000, ["a"] * 4000) == set(range(4000))
