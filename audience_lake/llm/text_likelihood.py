@@ -3,20 +3,22 @@
 The model predicts a text bit by bit. Each of several predictors looks up the last few bytes and the
 bits so far of this one in a hashed table of how often a one followed. Their votes are added in the
 logistic domain with weights chosen by a gate, the predictors' experience, and the weights are
-refined online, bit after bit, on texts the tables have not counted. The sum over a text is its
-log-probability; divided by its bytes it gives bits per byte.
+refined online, bit after bit, on a share of the texts that the tables have not counted. The sum over
+a text is its log-probability; divided by its bytes it gives bits per byte.
 
 A prediction depends on the last bytes alone, so each distinct byte sequence of a batch is predicted
-once however often it occurs. Tables are of fixed size and count all training texts; those that refine
-the weights are added when that is done.
+once however often it occurs. Tables grow with the corpus and count all training texts; those that
+refine the weights are added when that is done.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +26,16 @@ from audience_lake.llm.storage import settle
 from audience_lake.llm.text import lower, mix, ranges, rolling, span_hashes, text_bytes, text_slices, words
 from audience_lake.sources.tables import read_table
 
-# Bytes of context of each predictor, and the slots of each one's table.
+# Bytes of context of each predictor.
 ORDERS = (1, 2, 3, 4, 5)
+# Slots of each predictor's table for up to ``SLOT_TOKENS`` training tokens. Distinct contexts grow more slowly
+# than text, so beyond that the slots grow with the cube root of the tokens.
 SLOTS = 1 << 21
+SLOT_TOKENS = 1 << 24
 # Text bytes handled at once. The more there are, the more byte sequences repeat and are looked up once.
 SLICE = 4 << 20
-# Texts on which the mixing weights are refined.
-TUNING_TEXTS = 400
+# One in this many training texts refines the mixing weights.
+TUNING_SHARE = 16
 # Frequent words whose counts every task holds; the counts of the others are joined.
 HELD_WORDS = 200_000
 SMOOTHING = 0.1
@@ -68,47 +73,58 @@ def _sequences(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
-def _slots(sequences: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def table_slots(tokens: int) -> int:
+    """Slots of each predictor's table for a corpus of so many tokens."""
+    return round(SLOTS * max(1.0, tokens / SLOT_TOKENS) ** (1 / 3))
+
+
+def _slots(sequences: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each of the eight bits: its value, and every predictor's slot."""
     last = (sequences & np.uint64(255)).astype(np.int64)
     contexts = [mix((sequences & _KEEP[order]) >> np.uint64(8) | np.uint64(order << 56)) for order in ORDERS]
     for bit in range(8):
         node = (1 << bit | last >> (8 - bit)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         yield (last >> (7 - bit)) & 1, np.stack([
-            ((context ^ node) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - SLOTS.bit_length() + 1)).astype(np.int64) + k * SLOTS
+            (((context ^ node) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).astype(np.int64) + k * size
             for k, context in enumerate(contexts)])
 
 
 class MixingModel:
     """Votes and experience of every table slot, and the weights that mix them."""
 
-    def __init__(self, slots: np.ndarray, ones: np.ndarray, totals: np.ndarray):
-        self.votes = np.zeros(len(ORDERS) * SLOTS, np.float16)
-        self.levels = np.zeros(len(ORDERS) * SLOTS, np.int8)
+    def __init__(self, ones: np.ndarray, totals: np.ndarray):
+        self.size = len(totals) // len(ORDERS)
         self.weights = np.full((4 ** 3, len(ORDERS)), 0.25, np.float32)
-        self.count(slots, ones, totals)
+        self.count(ones, totals)
 
-    def count(self, slots: np.ndarray, ones: np.ndarray, totals: np.ndarray) -> None:
-        """Set what the slots have counted."""
-        self.votes[slots] = np.log((ones + 0.2) / (totals - ones + 0.2))
-        self.levels[slots] = 1 + (totals > 10) + (totals > 200)
+    def count(self, ones: np.ndarray, totals: np.ndarray) -> None:
+        """Set what every slot has counted."""
+        self.votes = np.log((ones + np.float32(0.2)) / (totals - ones + np.float32(0.2))).astype(np.float16)
+        self.levels = (totals > 0).astype(np.int8) + (totals > 10) + (totals > 200)
 
     def _inputs(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         levels = self.levels[slots[-3:]].astype(np.int64)
         return self.votes[slots].astype(np.float32), levels[0] * 16 + levels[1] * 4 + levels[2]
 
-    def refine(self, sequences: np.ndarray, batch: int = 256, rate: float = 0.01) -> None:
-        """Move the weights against the error of each prediction, in small steps along the texts."""
+    def refine(self, sequences: np.ndarray, batch: int = 256, rate: float = 0.01) -> np.ndarray:
+        """Move the weights against the error of each prediction, in small steps along the texts.
+
+        Returns how many bits each row of weights has met.
+        """
+        met = np.zeros(len(self.weights), np.int64)
         for first in range(0, len(sequences), batch):
-            for value, slots in _slots(sequences[first:first + batch]):
+            for value, slots in _slots(sequences[first:first + batch], self.size):
                 votes, gate = self._inputs(slots)
                 error = value - 1 / (1 + np.exp(-np.clip((self.weights[gate].T * votes).sum(0), -20, 20)))
-                np.add.at(self.weights, gate, (rate / 16 * error * votes).T.astype(np.float32))
+                for k, steps in enumerate(rate / 16 * error * votes):
+                    self.weights[:, k] += np.bincount(gate, steps, len(met))
+                met += np.bincount(gate, minlength=len(met))
+        return met
 
     def log10(self, sequences: np.ndarray) -> np.ndarray:
         """Log-probability of the last byte of each sequence after those before it."""
         out = np.zeros(len(sequences))
-        for value, slots in _slots(sequences):
+        for value, slots in _slots(sequences, self.size):
             votes, gate = self._inputs(slots)
             total = np.clip((self.weights[gate].T * votes).sum(0), -16, 16)
             out -= np.logaddexp(0, np.where(value, -total, total))
@@ -121,17 +137,46 @@ def _prepared(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.
         yield i, j, *normal_form(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
 
 
-def learn(training: DataFrame) -> MixingModel:
-    """Fit a model on the texts of rows (``doc_id``, ``text``).
+def learn(training: DataFrame, slots: int = SLOTS) -> MixingModel:
+    """Fit a model with tables of ``slots`` on the texts of rows (``doc_id``, ``text``).
 
-    The tables count all of them but a bounded sample of about ``TUNING_TEXTS``, chosen by hash, on
-    which the mixing weights are refined.
+    One in ``TUNING_SHARE`` texts, chosen by hash, refines the mixing weights before the tables count it.
+    Every task refines weights of its own, which are averaged by how often each was used.
     """
-    chance = int(min(0.5, TUNING_TEXTS / max(1, training.count())) * (1 << 30))
-    tuning = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 30)) < chance
+    tuning = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(TUNING_SHARE)) == 0
+    context = training.sparkSession.sparkContext
+    ones, totals = (np.zeros(len(ORDERS) * slots, np.float32) for _ in range(2))
+    _count(training.where(~tuning), ones, totals)
+    model = MixingModel(ones, totals)
+    shared = context.broadcast(model)
+
+    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = copy(shared.value)
+        own.weights, met = own.weights.copy(), 0
+        for batch in batches:
+            for _, _, data, offsets in _prepared(batch):
+                met = met + own.refine(_sequences(data, offsets))
+        if np.any(met):
+            yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "met": [met], "weights": [own.weights.ravel()]})
+
+    held = training.where(tuning).select("text").coalesce(context.defaultParallelism)
+    found = sorted(held.mapInArrow(refine, "part long, met array<long>, weights array<float>").collect())
+    if found:
+        met = np.array([row.met for row in found], np.float64)[:, :, None]
+        weights = np.array([row.weights for row in found]).reshape(len(found), *model.weights.shape)
+        model.weights = np.where(met.sum(0) > 0, (met * weights).sum(0) / np.maximum(met.sum(0), 1), model.weights).astype(np.float32)
+        _count(held, ones, totals)
+        model.count(ones, totals)
+    shared.destroy()
+    return model
+
+
+def _count(texts: DataFrame, ones: np.ndarray, totals: np.ndarray) -> None:
+    """Add what the texts hold to the tables."""
+    size = len(totals)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, ones = (np.zeros(len(ORDERS) * SLOTS, np.int32) for _ in range(2))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, ones = (np.zeros(size, np.int32) for _ in range(2))
         for batch in batches:
             for _, _, data, offsets in _prepared(batch):
                 _add(_sequences(data, offsets), ones, totals)
@@ -140,29 +185,19 @@ def learn(training: DataFrame) -> MixingModel:
             yield pa.RecordBatch.from_pydict({"slot": part.astype(np.int32), "ones": ones[part], "total": totals[part]})
 
     # Every task hands on a table of its own, so there are no more of them than run at the same time.
-    tasks = training.sparkSession.sparkContext.defaultParallelism
-    found = (training.where(~tuning).select("text").coalesce(tasks).mapInArrow(count, "slot int, ones int, total int")
+    found = (texts.select("text").coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+             .mapInArrow(run, "slot int, ones int, total int")
              .groupBy("slot").agg(F.sum("ones").cast("float").alias("ones"), F.sum("total").cast("float").alias("total")).toArrow())
-    slots, ones, totals = (found.column(c).to_numpy() for c in ("slot", "ones", "total"))
-    model, held = MixingModel(slots, ones, totals), []
-    for text in training.where(tuning).select("text").toLocalIterator():
-        for _, _, data, offsets in _prepared(pa.RecordBatch.from_pydict({"text": pa.array([text[0]], pa.string())})):
-            held.append(_sequences(data, offsets))
-            model.refine(held[-1])
-    if held:
-        both = [np.zeros(len(ORDERS) * SLOTS, np.float32) for _ in range(2)]
-        both[0][slots], both[1][slots] = ones, totals
-        _add(np.concatenate(held), *both)
-        counted = np.flatnonzero(both[1])
-        model.count(counted, both[0][counted], both[1][counted])
-    return model
+    slots = found.column("slot").to_numpy()
+    ones[slots] += found.column("ones").to_numpy()
+    totals[slots] += found.column("total").to_numpy()
 
 
 def _add(sequences: np.ndarray, ones: np.ndarray, totals: np.ndarray) -> None:
     """Count every bit of the last bytes in its slots."""
     found, times = np.unique(sequences, return_counts=True)
     times = times.astype(totals.dtype)
-    for value, slots in _slots(found):
+    for value, slots in _slots(found, len(totals) // len(ORDERS)):
         one = np.flatnonzero(value)
         for row in slots:
             np.add.at(totals, row, times)
@@ -223,7 +258,8 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     codes = frequent.column("code").to_numpy()
     order = np.argsort(codes.view(np.uint64))
     shared = documents.sparkSession.sparkContext.broadcast(
-        (codes.view(np.uint64)[order], np.log10(frequent.column("n").to_numpy()[order] + SMOOTHING), learn(training)))
+        (codes.view(np.uint64)[order], np.log10(frequent.column("n").to_numpy()[order] + SMOOTHING),
+         learn(training, table_slots(total))))
     end = float(np.log10(n_texts + SMOOTHING))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,8 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -121,12 +123,27 @@ def test_base_scores_and_a_proper_distribution(docs, rows):
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(found), sum(t in counts for t in found), total)
         assert math.isclose(row.base_score, base, rel_tol=1e-9) and row.score < 0
     # The probabilities of all possible next bytes add up to one.
-    import numpy as np
     model = text_likelihood.learn(docs.where("doc_id % 2 = 1"))
     following = np.uint64(int.from_bytes(b"abca", "big") << 8) + np.arange(256, dtype=np.uint64)
     assert math.isclose((10 ** model.log10(following)).sum(), 1, rel_tol=1e-4)
 
 
+def test_tables_and_weights_follow_the_corpus(docs):
+    sizes = [text_likelihood.table_slots(n) for n in (0, 1 << 24, 1 << 27, 1 << 30)]
+    assert sizes == [1 << 21, 1 << 21, 1 << 22, 1 << 23]
+    # Texts that refine the weights are counted too: each byte stands in every predictor's table once per bit.
+    texts = docs.where("doc_id is not null").select("doc_id", "text")
+    model = text_likelihood.learn(texts, slots=1 << 16)
+    again = text_likelihood.learn(texts, slots=1 << 16)
+    assert (model.weights == again.weights).all() and (model.weights != 0.25).any()
+    ones, totals = np.zeros((2, 5 << 16), np.float32)
+    for row in texts.collect():
+        (_, _, data, offsets), = text_likelihood._prepared(pa.RecordBatch.from_pydict({"text": pa.array([row.text], pa.string())}))
+        text_likelihood._add(text_likelihood._sequences(data, offsets), ones, totals)
+    whole = text_likelihood.MixingModel(ones, totals)
+    assert (whole.votes == model.votes).all() and (whole.levels == model.levels).all()
+
+
 def test_language_uses_all_evidence(spark):
     # Made-up training texts in three languages that share no letters but one.
     labelled = spark.createDataFrame([("aba abba bab " * 30, "xa"), ("cdc dcdc ccd " * 30, "xb"), ("efe eff fe " * 30, "xc")],
