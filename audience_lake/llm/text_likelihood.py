@@ -35,7 +35,7 @@ SLOT_TOKENS = 1 << 24
 # Text bytes handled at once. The more there are, the more byte sequences repeat and are looked up once.
 SLICE = 4 << 20
 # One in this many training texts refines the mixing weights.
-TUNING_SHARE = 16
+TUNING_SHARE = 32
 # Frequent words whose counts every task holds; the counts of the others are joined.
 HELD_WORDS = 200_000
 SMOOTHING = 0.1
@@ -106,7 +106,7 @@ class MixingModel:
         levels = self.levels[slots[-3:]].astype(np.int64)
         return self.votes[slots].astype(np.float32), levels[0] * 16 + levels[1] * 4 + levels[2]
 
-    def refine(self, sequences: np.ndarray, batch: int = 256, rate: float = 0.01) -> np.ndarray:
+    def refine(self, sequences: np.ndarray, batch: int = 1024, rate: float = 0.01) -> np.ndarray:
         """Move the weights against the error of each prediction, in small steps along the texts.
 
         Returns how many bits each row of weights has met.

@@ -128,7 +128,8 @@ def test_base_scores_and_a_proper_distribution(docs, rows):
     assert math.isclose((10 ** model.log10(following)).sum(), 1, rel_tol=1e-4)
 
 
-def test_tables_and_weights_follow_the_corpus(docs):
+def test_tables_and_weights_follow_the_corpus(docs, monkeypatch):
+    monkeypatch.setattr(text_likelihood, "TUNING_SHARE", 4)
     sizes = [text_likelihood.table_slots(n) for n in (0, 1 << 24, 1 << 27, 1 << 30)]
     assert sizes == [1 << 21, 1 << 21, 1 << 22, 1 << 23]
     # Texts that refine the weights are counted too: each byte stands in every predictor's table once per bit.
