@@ -1,10 +1,10 @@
 """Joining texts whose sets of word n-grams overlap, by Jaccard similarity in prefix trees.
 
-All n-grams have one global order, rare ones first. Two sets that are similar enough share several
-n-grams among their first ones, so only those are dealt over the cluster, and texts that meet on
-enough of them form candidate groups. Each group's ordered sets are stored in a trie. A text walks the trie from the
-root; the overlap counted on a shared path serves every set below it, and a subtree is left as soon
-as its remaining length can't reach the overlap needed. Every link is exact, none is sampled.
+Two sets that are similar enough differ in few n-grams. If their n-grams are cut by hash into more parts
+than that, some part is the same in both, so texts that share a part form candidate groups. N-grams that
+stand in very many texts are left out of the parts. Each group's ordered sets are stored in a trie. A text
+walks the trie from the root; the overlap counted on a shared path serves every set below it, and a subtree
+is left as soon as its remaining length can't reach the overlap needed. Every link is exact.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from audience_lake.llm.graph import connected_components
 from audience_lake.llm.joins import leave_out, likely_in
-from audience_lake.llm.meetings import pair_meetings
 from audience_lake.llm.storage import settle
 from audience_lake.llm.text import mix, ranges, shingles, text_bytes, text_slices
 from audience_lake.sources.tables import read_table
@@ -26,17 +25,15 @@ from audience_lake.sources.tables import read_table
 SIZE = 5
 # Least similarity in hundredths.
 SIMILARITY = 80
-# N-grams are told common on this share of the texts, or on the least number if that is more. The share
-# doesn't shrink as the corpus grows, so neither does the frequency from which an n-gram is seen as common.
-ORDER_SHARE = 0.2
-ORDER_LEAST = 20_000
-# Sampled texts that make an n-gram common, and the most n-grams that every task holds.
-COMMON_FROM = 3
-ORDERED = 1 << 21
+# An n-gram is common if it makes up one in this many of all n-grams, so no more than these are common.
+COMMON = 1 << 19
+# Texts that an n-gram stands in at least to be common.
+COMMON_FROM = 32
+# N-grams that a task counts at once, and how often one must be among them to be handed on.
+COUNTED = 1 << 22
+HANDED_ON = 4
 # Parts that the texts behind one common n-gram are dealt to.
 SPREAD = 64
-# N-grams that two similar sets share among their first ones. Smaller sets are similar only if equal.
-MEETINGS = 4
 # Text bytes of a candidate group that are joined in one piece.
 BLOCK_BYTES = 8 << 20
 # Depths of the trie at which paths part.
@@ -63,32 +60,39 @@ def _ordered_sets(data: np.ndarray, offsets: np.ndarray, size: int, common: np.n
     return codes & np.uint64((1 << _HASH_BITS + 3) - 1), edges
 
 
-def common_ngrams(texts: DataFrame, size: int = SIZE) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of the n-grams common in a sample, with a level from 1 to 7 by frequency.
+def common_ngrams(texts: DataFrame, total: int, size: int = SIZE) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the n-grams common in ``texts``, with a level from 1 to 7 by frequency.
 
-    They only set the global order, so any sample gives the same links. If more than ``ORDERED`` are
-    common, the most frequent ones count.
+    All texts are counted; ``total`` is the sum of their set sizes. Tasks count ``COUNTED`` n-grams at a
+    time and hand on those common among them. What an n-gram loses by that is less than makes one common,
+    and less than ``HANDED_ON`` for each task with few texts. Which ones are known sets the cost of the
+    join, not its links.
     """
-    share = max(ORDER_SHARE, ORDER_LEAST / max(ORDER_LEAST, texts.count()))
-    sample = texts.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 20)) < int(share * (1 << 20)))
     none = np.zeros(0, np.uint64)
 
+    def counted(waiting: list[np.ndarray]) -> pa.RecordBatch:
+        codes = np.concatenate(waiting)
+        found, counts = np.unique(codes, return_counts=True)
+        often = counts >= max(HANDED_ON, len(codes) / COMMON)
+        return pa.RecordBatch.from_pydict({"code": found[often].view(np.int64), "n": counts[often]})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, held = [], 0
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
             for i, j in text_slices(offsets):
-                codes, _ = _ordered_sets(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], size, none, none)
-                codes, counts = np.unique(codes, return_counts=True)
-                yield pa.RecordBatch.from_pydict({"code": codes.view(np.int64), "n": counts})
-
-    least = COMMON_FROM
-    found = settle(sample.select("text").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-                   .where(F.col("n") >= least), "overlap")
-    while found.where(F.col("n") >= least).count() > ORDERED:
-        least *= 2
-    rows = found.where(F.col("n") >= least).toArrow().sort_by("code")
-    counts = rows.column("n").to_numpy()
-    levels = np.clip(np.log2(np.maximum(counts, 1) / COMMON_FROM).astype(np.int64) + 1, 1, 7)
+                waiting.append(_ordered_sets(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], size, none, none)[0])
+                held += len(waiting[-1])
+                if held >= COUNTED:
+                    yield counted(waiting)
+                    waiting, held = [], 0
+        if held:
+            yield counted(waiting)
+
+    least = max(COMMON_FROM, -(-total // COMMON))
+    rows = (texts.select("text").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+            .where(F.col("n") >= least).toArrow().sort_by("code"))
+    levels = np.clip(np.log2(rows.column("n").to_numpy() / least).astype(np.int64) + 1, 1, 7)
     return rows.column("code").to_numpy().astype(np.uint64), levels
 
 
@@ -108,15 +112,72 @@ def ngram_sets(texts: DataFrame, size: int) -> DataFrame:
     return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, print long")
 
 
-def candidate_groups(texts: DataFrame, size: int, similarity: int) -> DataFrame:
-    """(``node``, ``component``) of texts joined by enough shared rare n-grams, in any number of steps.
+def _size_classes(largest: int, similarity: int) -> np.ndarray:
+    """Upper bounds of classes of set sizes, so that similar sets are in the same class or in neighbouring ones."""
+    bounds = [1]
+    while bounds[-1] < largest:
+        bounds.append(max(bounds[-1] + 1, bounds[-1] * 100 // similarity))
+    return np.array(bounds)
+
+
+def shared_parts(codes: np.ndarray, edges: np.ndarray, similarity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Marks of each ordered set, of which any two similar sets share one: mark, text, and if it is a common n-gram.
+
+    A pair belongs to the size class of its larger set, so a set is cut once for each class that its pairs may
+    be in. Parts of one n-gram are left out where there are enough others. A set with too few parts, as
+    most of its n-grams are common, is marked by its first n-grams instead, rare ones first.
+    """
+    sizes = np.diff(edges)
+    rare = np.diff(np.concatenate([[0], np.cumsum(codes >> np.uint64(_HASH_BITS) == 0)])[edges])
+    most = sizes * 100 // similarity
+    bounds = _size_classes(int(most.max(initial=1)), similarity)
+    parts = -(-11 * (2 * bounds * (100 - similarity) // (100 + similarity) + 1) // 9)
+    lowest, highest = np.searchsorted(bounds, sizes), np.searchsorted(bounds, most)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(codes + np.uint64(1)))])
+    marks, owners, few = [], [], np.zeros(len(sizes), bool)
+    for step in range(int((highest - lowest).max(initial=-1)) + 1):
+        texts = np.flatnonzero((lowest + step <= highest) & (sizes > 0))
+        own = (lowest + step)[texts]
+        at, owner = ranges(edges[texts], rare[texts]), np.repeat(np.arange(len(texts)), rare[texts])
+        part = (codes[at] >> np.uint64(_HASH_BITS - 32)) * parts[own[owner]].astype(np.uint64) >> np.uint64(32)
+        heads = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])])[:len(at)])
+        lengths, first, owner = np.diff(np.append(heads, len(at))), at[heads], owner[heads]
+        # N-grams in which a similar set of this class may differ; each of them spoils one part.
+        spoilt = (sizes[texts] + np.minimum(bounds[own], most[texts])) * (100 - similarity) // (100 + similarity)
+        enough = np.bincount(owner[lengths > 1], minlength=len(texts)) > spoilt
+        few[texts[np.bincount(owner, minlength=len(texts)) <= spoilt]] = True
+        kept = (lengths > 1) | ~enough[owner]
+        marks.append(mix(sums[first + lengths] - sums[first] + own[owner].astype(np.uint64))[kept])
+        owners.append(texts[owner[kept]])
+    texts = np.flatnonzero(few)
+    lengths = sizes[texts] - -(-similarity * sizes[texts] // 100) + 1
+    single = codes[ranges(edges[texts], lengths)]
+    often = np.concatenate([*(np.zeros(len(m), bool) for m in marks), single >> np.uint64(_HASH_BITS) > 0])
+    return np.concatenate([*marks, mix(single)]), np.concatenate([*owners, np.repeat(texts, lengths)]), often
+
+
+def _chained(postings: DataFrame) -> DataFrame:
+    """Edges (``src``, ``dst``) between neighbours, in order of id, among the rows (``code``, ``doc``) of each code."""
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code, doc = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in batches:
+            code = np.concatenate([code[-1:], batch.column("code").to_numpy()])
+            doc = np.concatenate([doc[-1:], batch.column("doc").to_numpy()])
+            same = np.flatnonzero((code[1:] == code[:-1]) & (doc[1:] != doc[:-1]))
+            yield pa.RecordBatch.from_pydict({"src": doc[same + 1], "dst": doc[same]})
+
+    return postings.repartition("code").sortWithinPartitions("code", "doc").mapInArrow(chain, "src long, dst long")
+
+
+def candidate_groups(texts: DataFrame, total: int, size: int, similarity: int) -> DataFrame:
+    """(``node``, ``component``) of texts joined by shared parts, in any number of steps; ``total`` is the sum of set sizes.
 
-    Every similar pair is within one group. Texts behind a common n-gram are dealt to ``SPREAD``
-    parts and chained there; one text of each part and slice of rows also goes to a part that ties
-    the chains together. So no n-gram gathers its texts in one task, and none emits their pairs.
+    Every similar pair is within one group. The texts behind a mark are chained, so there are never more
+    edges than marks. Texts behind a common n-gram are dealt to ``SPREAD`` parts and chained there; one
+    text of each part and slice of rows also goes to a part that ties the chains together.
     """
     texts = texts.where("doc_id is not null").select("doc_id", "text")
-    shared = texts.sparkSession.sparkContext.broadcast(common_ngrams(texts, size))
+    shared = texts.sparkSession.sparkContext.broadcast(common_ngrams(texts, total, size))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = shared.value
@@ -124,23 +185,16 @@ def candidate_groups(texts: DataFrame, size: int, similarity: int) -> DataFrame:
             data, offsets = text_bytes(batch.column("text"))
             for i, j in text_slices(offsets):
                 codes, edges = _ordered_sets(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], size, *order)
-                sizes = np.diff(edges)
-                # Of a similar set, all but these are shared; with MEETINGS more, as many must meet.
-                needed = -(-similarity * sizes // 100)
-                lengths = np.where(needed >= MEETINGS, sizes - needed + MEETINGS, 0)
-                codes = codes[ranges(edges[:-1], lengths)]
-                docs = np.repeat(batch.column("doc_id")[i:j].to_numpy(), lengths)
-                often = codes >> np.uint64(_HASH_BITS) > 0
+                marks, owners, often = shared_parts(codes, edges, similarity)
+                docs = batch.column("doc_id")[i:j].to_numpy()[owners]
                 part = np.where(often, mix(docs.astype(np.uint64)) % np.uint64(SPREAD) + np.uint64(1), np.uint64(0))
-                # The lowest bit tells chained n-grams from counted ones.
-                dealt = mix(codes + (part << np.uint64(_HASH_BITS + 4))) & ~np.uint64(1) | often.astype(np.uint64)
+                dealt = np.where(often, mix(marks + part), marks)
                 _, first = np.unique(dealt[often], return_index=True)
-                ties = mix(codes[often][first] + np.uint64(99)) | np.uint64(1)
                 yield pa.RecordBatch.from_pydict({
-                    "code": np.concatenate([dealt, ties]).view(np.int64), "doc": np.concatenate([docs, docs[often][first]])})
+                    "code": np.concatenate([dealt, marks[often][first]]).view(np.int64),
+                    "doc": np.concatenate([docs, docs[often][first]])})
 
-    postings = texts.mapInArrow(deal, "code long, doc long")
-    return connected_components(pair_meetings(postings, MEETINGS).where(F.col("n") >= MEETINGS))
+    return connected_components(_chained(texts.mapInArrow(deal, "code long, doc long")))
 
 
 class Trie:
@@ -262,7 +316,8 @@ def similar_texts(documents: DataFrame, size: int = SIZE, similarity: int = SIMI
         F.min("doc_id").alias("first")), "overlap")
     # Of equal sets the first stands for all, so the others are not dealt.
     others = settle(sets.join(classes, F.col("doc_id") == F.col("first"), "left_anti").select("doc_id"), "overlap")
-    groups = settle(candidate_groups(leave_out(texts, others, "doc_id"), size, similarity)
+    total = classes.agg(F.sum("n_shingles")).first()[0] or 0
+    groups = settle(candidate_groups(leave_out(texts, others, "doc_id"), total, size, similarity)
                     .select(F.col("node").alias("doc_id"), "component"), "overlap")
 
     members = likely_in(texts, groups, "doc_id").join(groups, "doc_id").withColumn("bytes", F.octet_length("text"))

@@ -56,6 +56,39 @@ def test_similar_texts_match_all_pairs(docs, rows, monkeypatch, block_bytes):
     assert got == {doc: (len(sets[doc]), expected[doc]) for doc in sets}
 
 
+def test_common_ngrams_are_counted_over_all_texts(spark, monkeypatch):
+    monkeypatch.setattr(overlap_join, "COMMON", 256)
+    monkeypatch.setattr(overlap_join, "COUNTED", 1000)
+    # Made-up texts: every tenth has a line of its own kind, and one in 500 a line that is not common.
+    texts = [" ".join(f"w{i}x{k}" for k in range(12)) + " this line stands in a tenth" * (i % 10 == 0)
+             + " that line stands in few texts" * (i % 500 == 0) for i in range(5000)]
+    counts = Counter(gram for text in texts for gram in {tuple(text.split()[i:i + 5]) for i in range(len(text.split()) - 4)})
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    codes, levels = overlap_join.common_ngrams(frame, sum(counts.values()))
+    often = [" ".join(gram) for gram, n in counts.items() if n * 256 >= sum(counts.values())]
+    expected, _ = overlap_join.shingles(*overlap_join.text_bytes(pa.array(often)), 5)
+    assert len(often) == 2 and codes.tolist() == sorted((expected >> np.uint64(16)).tolist()) and levels.tolist() == [2, 2]
+
+
+@pytest.mark.parametrize("similarity", [50, 80, 95])
+def test_similar_sets_share_a_part(similarity):
+    random = np.random.default_rng(similarity)
+    sets = []
+    for size in [*range(1, 40), *random.integers(40, 900, 160).tolist()]:
+        # Two sets as different as allowed: some n-grams go, others come; a varying share is common.
+        codes = random.integers(0, 1 << 48, 2 * size + 2, dtype=np.uint64)
+        codes |= (random.random(len(codes)) < random.choice([0, 0.1, 0.5, 1])).astype(np.uint64) << np.uint64(48)
+        changed = size * (100 - similarity) // 100
+        gone = int(random.integers(0, changed + 1))
+        come = max(0, (size - gone) * 100 // similarity - size)
+        sets += [np.sort(codes[:size]), np.sort(codes[gone:size + come])]
+        assert 100 * (size - gone) >= similarity * (size + come)
+    edges = np.concatenate([[0], np.cumsum([len(codes) for codes in sets])])
+    marks, owners, often = overlap_join.shared_parts(np.concatenate(sets), edges, similarity)
+    found = [set(marks[owners == text].tolist()) for text in range(len(sets))]
+    assert len(often) == len(marks) and all(found[i] & found[i + 1] for i in range(0, len(sets), 2))
+
+
 @pytest.mark.parametrize("indexed", [4000, 2])
 def test_repeats_match_every_window(docs, rows, monkeypatch, indexed):
     monkeypatch.setattr(repeats, "INDEXED", indexed)
