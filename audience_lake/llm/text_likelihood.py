@@ -33,7 +33,9 @@ ORDERS = (1, 2, 3, 4, 5)
 SLOTS = 1 << 21
 SLOT_TOKENS = 1 << 24
 # Text bytes handled at once. The more there are, the more byte sequences repeat and are looked up once.
-SLICE = 4 << 20
+SLICE = 2 << 20
+# Sequences looked up at once, so that memory does not follow their number.
+LOOKED_UP = 1 << 16
 # One in this many training texts refines the mixing weights.
 TUNING_SHARE = 32
 # Frequent words whose counts every task holds; the counts of the others are joined.
@@ -123,12 +125,14 @@ class MixingModel:
 
     def log10(self, sequences: np.ndarray) -> np.ndarray:
         """Log-probability of the last byte of each sequence after those before it."""
-        out = np.zeros(len(sequences))
-        for value, slots in _slots(sequences, self.size):
-            votes, gate = self._inputs(slots)
-            total = np.clip((self.weights[gate].T * votes).sum(0), -16, 16)
-            out -= np.logaddexp(0, np.where(value, -total, total))
-        return out / np.log(10)
+        # One over the probability. Each of the eight bits is likelier than e**-17, so the product has room.
+        out = np.ones(len(sequences))
+        for first in range(0, len(sequences), LOOKED_UP):
+            for value, slots in _slots(sequences[first:first + LOOKED_UP], self.size):
+                votes, gate = self._inputs(slots)
+                total = np.clip((self.weights[gate].T * votes).sum(0), -16, 16)
+                out[first:first + LOOKED_UP] *= 1 + np.exp(np.where(value, -total, total)).astype(np.float64)
+        return -np.log10(out)
 
 
 def _prepared(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -195,13 +199,16 @@ def _count(texts: DataFrame, ones: np.ndarray, totals: np.ndarray) -> None:
 
 def _add(sequences: np.ndarray, ones: np.ndarray, totals: np.ndarray) -> None:
     """Count every bit of the last bytes in its slots."""
-    found, times = np.unique(sequences, return_counts=True)
-    times = times.astype(totals.dtype)
-    for value, slots in _slots(found, len(totals) // len(ORDERS)):
-        one = np.flatnonzero(value)
-        for row in slots:
-            np.add.at(totals, row, times)
-            np.add.at(ones, row[one], times[one])
+    # With the last byte highest, neighbours share their latest bytes and so most of their slots.
+    found, times = np.unique(sequences.byteswap(), return_counts=True)
+    found, times = found.byteswap(), times.astype(totals.dtype)
+    for first in range(0, len(found), LOOKED_UP):
+        some = times[first:first + LOOKED_UP]
+        for value, slots in _slots(found[first:first + LOOKED_UP], len(totals) // len(ORDERS)):
+            one = np.flatnonzero(value)
+            for row in slots:
+                np.add.at(totals, row, some)
+                np.add.at(ones, row[one], some[one])
 
 
 def word_counts(training: DataFrame) -> DataFrame:
@@ -268,8 +275,8 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
             for (i, j), found, bounds in _words(batch):
                 part = batch.slice(i, j - i)
                 (_, _, data, offsets), = _prepared(part)
-                sequences, where = np.unique(_sequences(data, offsets), return_inverse=True)
-                scores = np.add.reduceat(model.log10(sequences)[where], offsets[:-1])
+                sequences, where = np.unique(_sequences(data, offsets).byteswap(), return_inverse=True)
+                scores = np.add.reduceat(model.log10(sequences.byteswap())[where], offsets[:-1])
                 at = np.minimum(np.searchsorted(held, found), max(0, len(held) - 1))
                 known = held[at] == found if len(held) else np.zeros(len(found), bool)
                 sums = np.concatenate([[0.0], np.cumsum(np.where(known, logs[at] if len(held) else 0.0, 0.0))])

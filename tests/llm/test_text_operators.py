@@ -178,6 +178,21 @@ def test_tables_and_weights_follow_the_corpus(docs, monkeypatch):
     assert (whole.votes == model.votes).all() and (whole.levels == model.levels).all()
 
 
+def test_sequences_are_looked_up_in_blocks(monkeypatch):
+    random = np.random.default_rng(5)
+    sequences, size = random.integers(0, 1 << 48, 1000, dtype=np.uint64), 1 << 10
+    ones, totals = np.zeros((2, 5 * size), np.float32)
+    text_likelihood._add(sequences, ones, totals)
+    whole = text_likelihood.MixingModel(ones, totals).log10(sequences)
+    slots, met = text_likelihood._slots, []
+    monkeypatch.setattr(text_likelihood, "_slots", lambda some, n: met.append(len(some)) or slots(some, n))
+    monkeypatch.setattr(text_likelihood, "LOOKED_UP", 64)
+    again = np.zeros((2, 5 * size), np.float32)
+    text_likelihood._add(sequences, *again)
+    assert (again == [ones, totals]).all()
+    assert np.allclose(text_likelihood.MixingModel(*again).log10(sequences), whole, rtol=1e-9) and max(met) == 64
+
+
 def test_language_uses_all_evidence(spark):
     # Made-up training texts in three languages that share no letters but one.
     labelled = spark.createDataFrame([("aba abba bab " * 30, "xa"), ("cdc dcdc ccd " * 30, "xb"), ("efe eff fe " * 30, "xc")],
