@@ -25,8 +25,6 @@ from audience_lake.llm.url_rules import url_host
 from audience_lake.sources.tables import read_table
 
 BINS = 1 << 14
-# Labelled texts of each language that its trigram model is fitted on; all of them where there are fewer.
-TRAINING_TEXTS = 20_000
 # Neighbouring trigrams overlap, so each counts as a part of an independent observation.
 TRIGRAM_WEIGHT = 0.3
 PRIOR_STRENGTH = 20.0
@@ -55,18 +53,20 @@ class LanguageModel:
         self.languages, self.logs = languages, logs
 
 
-def fit(labelled: DataFrame, most_texts: int = TRAINING_TEXTS) -> LanguageModel:
-    """A trigram model of every language in rows (``text``, ``language``), each on at most about ``most_texts`` texts.
+def fit(labelled: DataFrame, most_texts: int | None = None) -> LanguageModel:
+    """A trigram model of every language in rows (``text``, ``language``), counted over all of its texts.
 
-    The texts are chosen by hash, evenly over each language's rows, so a rare language keeps all of
-    its texts however large the others are. Rows without a language are ignored.
+    Rows without a language are ignored. With ``most_texts``, each language is fitted on at most about
+    so many texts. They are chosen by hash, evenly over each language's rows, so a rare language keeps
+    all of its texts however large the others are.
     """
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
-    known = labelled.where("language is not null and text is not null").select("text", "language")
-    # The text with the lowest hash is always in, so many copies of few texts are never all left out.
-    limits = known.groupBy("language").agg(F.greatest(
-        F.lit(float(most_texts)) / F.count("*") * float(1 << 40), F.min(place) + F.lit(1.0)).alias("limit"))
-    chosen = known.join(F.broadcast(limits), "language").where(place < F.col("limit"))
+    chosen = labelled.where("language is not null and text is not null").select("text", "language")
+    if most_texts is not None:
+        place = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
+        # The text with the lowest hash is always in, so many copies of few texts are never all left out.
+        limits = chosen.groupBy("language").agg(F.greatest(
+            F.lit(float(most_texts)) / F.count("*") * float(1 << 40), F.min(place) + F.lit(1.0)).alias("limit"))
+        chosen = chosen.join(F.broadcast(limits), "language").where(place < F.col("limit"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}

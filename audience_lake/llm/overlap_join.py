@@ -29,9 +29,8 @@ SIMILARITY = 80
 COMMON = 1 << 19
 # Texts that an n-gram stands in at least to be common.
 COMMON_FROM = 32
-# N-grams that a task counts at once, and how often one must be among them to be handed on.
-COUNTED = 1 << 22
-HANDED_ON = 4
+# N-grams that are counted at once, about.
+COUNTED = 1 << 20
 # Parts that the texts behind one common n-gram are dealt to.
 SPREAD = 64
 # Text bytes of a candidate group that are joined in one piece.
@@ -63,18 +62,27 @@ def _ordered_sets(data: np.ndarray, offsets: np.ndarray, size: int, common: np.n
 def common_ngrams(texts: DataFrame, total: int, size: int = SIZE) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes of the n-grams common in ``texts``, with a level from 1 to 7 by frequency.
 
-    All texts are counted; ``total`` is the sum of their set sizes. Tasks count ``COUNTED`` n-grams at a
-    time and hand on those common among them. What an n-gram loses by that is less than makes one common,
-    and less than ``HANDED_ON`` for each task with few texts. Which ones are known sets the cost of the
-    join, not its links.
+    Every n-gram of every text is counted; ``total`` is the sum of the texts' set sizes. Tasks add up
+    ``COUNTED`` n-grams at a time and deal them by hash to parts of about that size, where the counts of
+    all tasks are added. An n-gram in very many texts is one entry for each time a task adds up.
     """
     none = np.zeros(0, np.uint64)
+    parts = max(1, -(-total // COUNTED))
+    least = max(COMMON_FROM, -(-total // COMMON))
 
     def counted(waiting: list[np.ndarray]) -> pa.RecordBatch:
-        codes = np.concatenate(waiting)
-        found, counts = np.unique(codes, return_counts=True)
-        often = counts >= max(HANDED_ON, len(codes) / COMMON)
-        return pa.RecordBatch.from_pydict({"code": found[often].view(np.int64), "n": counts[often]})
+        found, counts = np.unique(np.concatenate(waiting), return_counts=True)
+        part = (found >> np.uint64(_HASH_BITS - 32)) * np.uint64(parts) >> np.uint64(32)
+        first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        edges = pa.array(np.append(first, len(found)), pa.int32())
+        return pa.RecordBatch.from_pydict({"part": part[first].view(np.int64), "codes": pa.ListArray.from_arrays(
+            edges, pa.array(found.view(np.int64))), "counts": pa.ListArray.from_arrays(edges, pa.array(counts))})
+
+    def added(part: pa.Table) -> pa.Table:
+        codes, counts = (part.column(name).combine_chunks().flatten().to_numpy() for name in ("codes", "counts"))
+        found, where = np.unique(codes, return_inverse=True)
+        n = np.bincount(where, counts).astype(np.int64)
+        return pa.table({"code": found[n >= least], "n": n[n >= least]})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, held = [], 0
@@ -89,9 +97,8 @@ def common_ngrams(texts: DataFrame, total: int, size: int = SIZE) -> tuple[np.nd
         if held:
             yield counted(waiting)
 
-    least = max(COMMON_FROM, -(-total // COMMON))
-    rows = (texts.select("text").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= least).toArrow().sort_by("code"))
+    rows = (texts.select("text").mapInArrow(run, "part long, codes array<long>, counts array<long>")
+            .groupBy("part").applyInArrow(added, "code long, n long").toArrow().sort_by("code"))
     levels = np.clip(np.log2(rows.column("n").to_numpy() / least).astype(np.int64) + 1, 1, 7)
     return rows.column("code").to_numpy().astype(np.uint64), levels
 

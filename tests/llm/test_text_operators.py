@@ -70,6 +70,15 @@ def test_common_ngrams_are_counted_over_all_texts(spark, monkeypatch):
     assert len(often) == 2 and codes.tolist() == sorted((expected >> np.uint64(16)).tolist()) and levels.tolist() == [2, 2]
 
 
+def test_ngrams_rare_in_every_part_are_common_in_all(spark):
+    # Made-up texts: three in each of twelve parts end in the same line.
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(8)) + " this line stands in some" * (i % 10 < 3)) for i in range(120)]
+    frame = spark.createDataFrame(spark.sparkContext.parallelize(rows, 12), "doc_id long, text string")
+    codes, levels = overlap_join.common_ngrams(frame, 120 * 9)
+    expected, _ = overlap_join.shingles(*overlap_join.text_bytes(pa.array(["this line stands in some"])), 5)
+    assert codes.tolist() == (expected >> np.uint64(16)).tolist() and levels.tolist() == [1]
+
+
 @pytest.mark.parametrize("similarity", [50, 80, 95])
 def test_similar_sets_share_a_part(similarity):
     random = np.random.default_rng(similarity)
@@ -210,6 +219,16 @@ def test_language_uses_all_evidence(spark):
     assert got[52].language is None and not got[52].accepted and not got[53].accepted
 
 
+def test_languages_are_fitted_on_all_texts(spark):
+    # Made-up texts of one language, more than 20,000, each with one trigram.
+    labelled = spark.range(50_000).select(F.lit("aba").alias("text"), F.lit("xa").alias("language")).unionAll(
+        spark.range(50_000).select(F.format_string("%03x", F.col("id") % 4096).alias("text"), F.lit("xa").alias("language")))
+    table = np.exp(language.fit(labelled).logs[0])
+    bins, _ = language._trigram_bins(*language.text_bytes(pa.array(["aba", *(f"{i % 4096:03x}" for i in range(50_000))])))
+    counts = np.bincount(bins, minlength=language.BINS) + 49_999 * (np.arange(language.BINS) == bins[0]) + 0.5
+    assert np.allclose(table, counts / counts.sum(), rtol=1e-9)
+
+
 def test_every_declared_language_has_a_model(spark):
     # Made-up languages: one with many texts, one with many copies of one text, and 80 with one text each.
     rows = [(f"aba abba {i}", "big") for i in range(3000)] + [("cdc dcd", "copied")] * 500
