@@ -9,7 +9,7 @@ from audience_lake.session import run_folder
 
 # Bytes of rows that a Python worker gets at once. Rows of text are large, and Spark's default of
 # 64 MB, several times over in each worker, is more than a small executor has.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 
 def small_batches(spark: SparkSession) -> None:

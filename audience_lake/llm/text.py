@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 WORD_PATTERN = "[^\\x20\\x09-\\x0D]+"
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 SLICE_TEXTS = 1 << 13
 
 _SEPARATOR = np.zeros(256, bool)

@@ -6,6 +6,7 @@ import base64
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -15,6 +16,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from audience_lake.llm import byte_pairs, language, mixing, overlap_join, quality, repeats, text_likelihood
+from audience_lake.llm.text import text_slices
 from tests.llm.samples import SCHEMA, documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -79,6 +81,17 @@ def test_ngrams_rare_in_every_part_are_common_in_all(spark):
     assert codes.tolist() == (expected >> np.uint64(16)).tolist() and levels.tolist() == [1]
 
 
+def test_texts_are_cut_into_segments_in_little_memory():
+    data = np.random.default_rng(3).integers(97, 123, 2 << 20, dtype=np.uint8)
+    offsets = np.arange(0, len(data) + 1, 1 << 11)
+    tracemalloc.start()
+    for i, j in text_slices(offsets):
+        repeats.segments(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], repeats.LENGTH, repeats.ANCHOR)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 50 << 20
+
+
 @pytest.mark.parametrize("similarity", [50, 80, 95])
 def test_similar_sets_share_a_part(similarity):
     random = np.random.default_rng(similarity)
