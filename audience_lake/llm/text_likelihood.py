@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_lake.llm.storage import settle
-from audience_lake.llm.text import lower, mix, ranges, rolling, span_hashes, text_bytes, text_slices, words
+from audience_lake.llm.text import SLICE_BYTES, lower, mix, ranges, rolling, span_hashes, text_bytes, text_slices, words
 from audience_lake.sources.tables import read_table
 
 # Bytes of context of each predictor.
@@ -36,6 +36,10 @@ SLOT_TOKENS = 1 << 24
 SLICE = 2 << 20
 # Sequences looked up at once, so that memory does not follow their number.
 LOOKED_UP = 1 << 16
+# Slots of a counted table that are handed on at once.
+HANDED_ON = 1 << 19
+# Distinct words, by slice of text, that a task adds up at once.
+ADDED_WORDS = 1_000_000
 # One in this many training texts refines the mixing weights.
 TUNING_SHARE = 32
 # Frequent words whose counts every task holds; the counts of the others are joined.
@@ -135,12 +139,26 @@ class MixingModel:
         return -np.log10(out)
 
 
-def _prepared(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def _prepared(batch: pa.RecordBatch, limit: int = SLICE) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     data, offsets = text_bytes(batch.column("text"))
-    for i, j in text_slices(offsets, SLICE):
+    for i, j in text_slices(offsets, limit):
         yield i, j, *normal_form(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The byte sequences of all texts, about ``SLICE`` at a time, prepared from smaller slices of text."""
+    waiting, held = [], 0
+    for batch in batches:
+        for _, _, data, offsets in _prepared(batch, SLICE_BYTES):
+            waiting.append(_sequences(data, offsets))
+            held += len(data)
+            if held >= SLICE:
+                yield np.concatenate(waiting)
+                waiting, held = [], 0
+    if waiting:
+        yield np.concatenate(waiting)
+
+
 def learn(training: DataFrame, slots: int = SLOTS) -> MixingModel:
     """Fit a model with tables of ``slots`` on the texts of rows (``doc_id``, ``text``).
 
@@ -181,12 +199,9 @@ def _count(texts: DataFrame, ones: np.ndarray, totals: np.ndarray) -> None:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, ones = (np.zeros(size, np.int32) for _ in range(2))
-        for batch in batches:
-            for _, _, data, offsets in _prepared(batch):
-                _add(_sequences(data, offsets), ones, totals)
-        full = np.flatnonzero(totals)
-        for part in np.array_split(full, 1 + len(full) // 500_000):
-            yield pa.RecordBatch.from_pydict({"slot": part.astype(np.int32), "ones": ones[part], "total": totals[part]})
+        for sequences in _gathered(batches):
+            _add(sequences, ones, totals)
+        yield from _filled(ones, totals)
 
     # Every task hands on a table of its own, so there are no more of them than run at the same time.
     found = (texts.select("text").coalesce(texts.sparkSession.sparkContext.defaultParallelism)
@@ -197,6 +212,13 @@ def _count(texts: DataFrame, ones: np.ndarray, totals: np.ndarray) -> None:
     totals[slots] += found.column("total").to_numpy()
 
 
+def _filled(ones: np.ndarray, totals: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The slots that have counted something, a piece of the table at a time."""
+    for first in range(0, len(totals), HANDED_ON):
+        part = np.flatnonzero(totals[first:first + HANDED_ON]) + first
+        yield pa.RecordBatch.from_pydict({"slot": part.astype(np.int32), "ones": ones[part], "total": totals[part]})
+
+
 def _add(sequences: np.ndarray, ones: np.ndarray, totals: np.ndarray) -> None:
     """Count every bit of the last bytes in its slots."""
     # With the last byte highest, neighbours share their latest bytes and so most of their slots.
@@ -224,10 +246,10 @@ def word_counts(training: DataFrame) -> DataFrame:
             for _, codes, _ in _words(batch):
                 waiting.append(np.unique(codes, return_counts=True))
                 size += len(waiting[-1][0])
-                if size > 2_000_000:
+                if size > ADDED_WORDS:
                     waiting = [added()]
                     size = len(waiting[0][0])
-                    if size > 1_000_000:
+                    if size > ADDED_WORDS // 2:
                         yield pa.RecordBatch.from_pydict({"code": waiting[0][0].view(np.int64), "n": waiting[0][1]})
                         waiting, size = [], 0
         if waiting:

@@ -215,6 +215,18 @@ def test_sequences_are_looked_up_in_blocks(monkeypatch):
     assert np.allclose(text_likelihood.MixingModel(*again).log10(sequences), whole, rtol=1e-9) and max(met) == 64
 
 
+def test_counted_tables_are_handed_on_in_pieces():
+    totals = np.ones(1 << 22, np.int32)
+    totals[::3] = 0
+    ones, slots = totals * 2, 0
+    tracemalloc.start()
+    for batch in text_likelihood._filled(ones, totals):
+        slots += batch.num_rows
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert slots == np.count_nonzero(totals) and peak < totals.nbytes
+
+
 def test_language_uses_all_evidence(spark):
     # Made-up training texts in three languages that share no letters but one.
     labelled = spark.createDataFrame([("aba abba bab " * 30, "xa"), ("cdc dcdc ccd " * 30, "xb"), ("efe eff fe " * 30, "xc")],
