@@ -94,11 +94,13 @@ def balanced_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 def tokenized(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document; ``restored`` tells whether decoding them gives back the text's bytes."""
     tokens = byte_pairs.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = byte_pairs.encode(docs.select("doc_id", "lang", "source", "text"), tokens)
     text = F.coalesce("text", F.lit("")).cast("binary")
+    # Stored in between, as a task that encodes and decodes holds two Python workers, which keep their memory when idle.
+    encoded = settle(byte_pairs.encode(docs.select("doc_id", "lang", "source", "text"), tokens).select(
+        "doc_id", "lang", "source", "token_ids", F.sha2(text, 256).alias("digest")), "pipeline")
     return byte_pairs.decode(encoded, tokens).select(
         "doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == text).alias("restored"))
+        (F.sha2("decoded", 256) == F.col("digest")).alias("restored"))
 
 
 STAGES = [

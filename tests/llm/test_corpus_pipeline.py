@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+
 import corpus_pipeline
 from tests.llm.samples import SCHEMA
 
@@ -27,3 +29,16 @@ def test_a_rejected_text_leaves_others_of_its_id(spark):
     rows = [(1, good, "xa", "a", 0, 0, None), (1, "", "xa", "a", 0, 0, None), (None, good, "xa", "a", 0, 0, None)]
     kept = corpus_pipeline.recognised_languages(spark, spark.createDataFrame(rows, SCHEMA), "")
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, good), (1, good)]
+
+
+def test_texts_are_encoded_and_decoded_in_separate_tasks(spark, tmp_path, monkeypatch):
+    # A vocabulary of single bytes, made up for the test.
+    lines = [f"{base64.b64encode(bytes([i])).decode()} {i}" for i in range(256)]
+    (tmp_path / "byte_bpe_50k.tiktoken").write_text("\n".join(lines))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    rows = [(1, "né ab", "en", "a", 5, 0, None), (None, None, "en", "a", 0, 0, None), (1, "", None, None, 0, 0, None)]
+    tokens = corpus_pipeline.tokenized(spark, spark.createDataFrame(rows, SCHEMA), "")
+    found = [(r.doc_id, r.lang, r.token_ids, r.n_tokens, r.restored) for r in tokens.collect()]
+    assert sorted(found, key=str) == sorted([(1, "en", list("né ab".encode()), 6, True), (None, "en", [], 0, True),
+                                             (1, None, [], 0, True)], key=str)
+    assert tokens._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
