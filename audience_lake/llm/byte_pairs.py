@@ -2,8 +2,9 @@
 
 A text is split by the vocabulary's pattern into pre-tokens. A minimal perfect hash over the
 vocabulary resolves every pre-token that is itself a token with one probe and one comparison.
-Only the rest are merged: their bytes form a linked list, and a heap yields the best-ranked
-adjacent pair. Ids equal those of the reference tokenizer for the same rank file.
+Only the rest are merged, the best-ranked adjacent pair first. Short ones are merged together, one
+pair of each at a time; in a long one a heap yields the pairs. Ids equal those of the reference
+tokenizer for the same rank file.
 """
 
 from __future__ import annotations
@@ -11,7 +12,9 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,8 @@ from audience_lake.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pre-tokens whose ids a worker remembers between texts; forgetting them only costs time.
 REMEMBERED = 250_000
+# Bytes of the longest pre-token that is merged together with others.
+SHORT = 32
 
 
 def load_ranks(path: str) -> list[bytes]:
@@ -129,36 +134,105 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return out
 
 
+class PairRanks:
+    """The rank of the token that two adjacent tokens make, for merging many short pre-tokens together."""
+
+    def __init__(self, tokens: list[bytes]):
+        ranks = {token: rank for rank, token in enumerate(tokens)}
+        self.bytes = np.array([ranks.get(bytes([byte]), -1) for byte in range(256)], np.int64)
+        self.size = len(tokens)
+        made = {ranks[token[:i]] * self.size + ranks[token[i:]]: rank for token, rank in ranks.items()
+                for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
+        pairs = np.array(sorted(made), np.int64)
+        self.pairs = np.append(pairs, -1)
+        self.made = np.array([*(made[pair] for pair in pairs.tolist()), -1], np.int64)
+
+    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair, -1 where it makes no token."""
+        pairs = left * self.size + right
+        at = np.searchsorted(self.pairs[:-1], pairs)
+        return np.where(self.pairs[at] == pairs, self.made[at], -1)
+
+    def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of pre-tokens of 1 to ``SHORT`` bytes, equal to those of ``merge``, and their number for each."""
+        lengths = np.array([len(piece) for piece in pieces], np.int64)
+        ends = np.cumsum(lengths)
+        starts = ends - lengths
+        tokens = self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]
+        follower, previous = np.arange(1, len(tokens) + 1), np.arange(-1, len(tokens) - 1)
+        alive = np.ones(len(tokens), bool)
+        # By place in the pre-token: the rank of the pair that starts there, then the place, so that of equal
+        # ranks the leftmost is the least.
+        none = np.iinfo(np.int64).max
+        owner, place = np.repeat(np.arange(len(pieces)), lengths), ranges(np.zeros_like(lengths), lengths)
+        queue = np.full((SHORT, len(pieces)), none)
+        inner = np.flatnonzero(owner[:-1] == owner[1:])
+        found = self.find(tokens[inner], tokens[inner + 1])
+        queue[place[inner], owner[inner]] = np.where(found < 0, none, found * SHORT + place[inner])
+        while True:
+            best = queue.min(0)
+            going = np.flatnonzero(best < none)
+            if not len(going):
+                break
+            if len(going) < len(best):
+                queue, starts, ends, best = queue[:, going], starts[going], ends[going], best[going]
+            column = np.arange(len(going))
+            at = starts + best % SHORT
+            gone = follower[at]
+            after = follower[gone]
+            tokens[at], follower[at], alive[gone] = best // SHORT, after, False
+            queue[at - starts, column] = queue[gone - starts, column] = none
+            right, left = np.flatnonzero(after < ends), np.flatnonzero(at > starts)
+            previous[after[right]] = at[right]
+            for some, first, second in ((right, at[right], after[right]), (left, previous[at[left]], at[left])):
+                found, place = self.find(tokens[first], tokens[second]), first - starts[some]
+                queue[place, some] = np.where(found < 0, none, found * SHORT + place)
+        return tokens[alive], np.bincount(owner[alive], minlength=len(pieces))
+
+
 class Encoder:
     """Encodes lists of texts, remembering the ids of the pre-tokens it has met."""
 
-    def __init__(self, index: TokenIndex, pattern: str):
-        self.index, self.split = index, regex.compile(pattern).findall
+    def __init__(self, index: TokenIndex, pairs: PairRanks, pattern: str):
+        self.index, self.pairs, self.split = index, pairs, regex.compile(pattern).findall
         self.ranks = {token: rank for rank, token in enumerate(index.tokens)}
+        self.short = SHORT if pairs.bytes.min() >= 0 else 0
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.lengths = [], []
+        # Pre-tokens are numbered as they are first looked up.
+        self.known: defaultdict[str, int] = defaultdict(count().__next__)
+        self.ids, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int64)
+
+    def _learn(self, keys: list[bytes]) -> None:
+        """Add the ids of new pre-tokens to those remembered."""
+        ranks = self.index.find(keys)
+        lengths = np.ones(len(keys), np.int64)
+        rest = np.flatnonzero(ranks < 0).tolist()
+        short = [i for i in rest if len(keys[i]) <= self.short]
+        merged, lengths[short] = self.pairs.merge([keys[i] for i in short])
+        long = {i: merge(keys[i], self.ranks) for i in rest if len(keys[i]) > self.short}
+        lengths[list(long)] = [len(ids) for ids in long.values()]
+        starts = np.cumsum(lengths) - lengths
+        ids = np.zeros(int(lengths.sum()), np.int32)
+        ids[starts[ranks >= 0]] = ranks[ranks >= 0]
+        ids[ranges(starts[short], lengths[short])] = merged
+        for i, found in long.items():
+            ids[starts[i]:starts[i] + len(found)] = found
+        self.ids, self.lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in text order, and the number of ids of each text."""
         if len(self.known) > REMEMBERED:
             self._forget()
         pieces = [self.split(text) for text in texts]
-        fresh = list({piece for found in pieces for piece in found if piece not in self.known})
-        keys = [piece.encode() for piece in fresh]
-        for piece, key, rank in zip(fresh, keys, self.index.find(keys).tolist()):
-            ids = [rank] if rank >= 0 else merge(key, self.ranks)
-            self.known[piece] = len(self.lengths)
-            self.lengths.append(len(ids))
-            self.ids.extend(ids)
-        lengths = np.array(self.lengths, np.int64)
-        starts = np.cumsum(lengths) - lengths
         counts = np.array([len(found) for found in pieces], np.int64)
-        codes = np.fromiter((self.known[piece] for found in pieces for piece in found), np.int64, int(counts.sum()))
+        codes = np.fromiter(map(self.known.__getitem__, chain.from_iterable(pieces)), np.int64, int(counts.sum()))
+        self._learn([piece.encode() for piece in islice(self.known, len(self.lengths), None)])
+        lengths = self.lengths
+        starts = np.cumsum(lengths) - lengths
         edges = np.concatenate([[0], np.cumsum(lengths[codes])])[np.concatenate([[0], np.cumsum(counts)])]
-        return np.array(self.ids, np.int32)[ranges(starts[codes], lengths[codes])], np.diff(edges)
+        return self.ids[ranges(starts[codes], lengths[codes])], np.diff(edges)
 
 
 def encode(texts: DataFrame, tokens: list[bytes], column: str = "text", into: str = "token_ids",
@@ -171,11 +245,11 @@ def encode(texts: DataFrame, tokens: list[bytes], column: str = "text", into: st
     """
     texts = texts.drop(into)
     small_batches(texts.sparkSession)
-    shared = texts.sparkSession.sparkContext.broadcast(TokenIndex(tokens))
+    shared = texts.sparkSession.sparkContext.broadcast((TokenIndex(tokens), PairRanks(tokens)))
     schema = StructType([*texts.schema, StructField(into, ArrayType(IntegerType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value, pattern)
+        encoder = Encoder(*shared.value, pattern)
         for batch in batches:
             _, offsets = text_bytes(batch.column(column))
             for i, j in text_slices(offsets):

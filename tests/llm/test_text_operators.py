@@ -138,6 +138,24 @@ def test_tokens_match_a_reference_encoder_and_round_trip(docs, rows):
         assert bytes(got[doc].decoded) == (text or "").encode()
 
 
+def test_short_new_words_are_merged_together(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    tokens = byte_pairs.load_ranks(path)
+    reference = tiktoken.Encoding("reference", pat_str=byte_pairs.SPLIT_PATTERN, special_tokens={},
+                                  mergeable_ranks={token: rank for rank, token in enumerate(tokens)})
+    random, one_by_one, merge = np.random.default_rng(5), [], byte_pairs.merge
+    monkeypatch.setattr(byte_pairs, "merge", lambda piece, ranks: one_by_one.append(piece) or merge(piece, ranks))
+    # Invented words: of many lengths, of few and of many letters, and one too long to be merged with others.
+    texts = ["", " ".join("".join(random.choice(list(letters), random.integers(1, 32)))
+                          for letters in ("aab", "etaoinshr", "abcdefghijklmnopqrstuvwxyz", "0123456789", "=-_#") * 400),
+             "", " ".join("".join(random.choice(list("éßñ語😀a"), random.integers(1, 8))) for _ in range(400)), "ab" * 300, "one"]
+    encoder = byte_pairs.Encoder(byte_pairs.TokenIndex(tokens), byte_pairs.PairRanks(tokens), byte_pairs.SPLIT_PATTERN)
+    for some in (texts, [""], [], texts[::-1]):
+        ids, counts = encoder.encode(some)
+        assert [part.tolist() for part in np.split(ids, np.cumsum(counts))[:-1]] == [reference.encode_ordinary(t) for t in some]
+    assert one_by_one == [b"ab" * 300]
+
+
 def test_quality_statistics(docs, rows):
     got = {r.doc_id: r for r in quality.cascade(quality.measure(docs), quality.RULES).collect()}
     for doc, text, *_ in rows:
