@@ -6,8 +6,8 @@ logistic domain with weights chosen by a gate, the predictors' experience, and t
 refined online, bit after bit, on a share of the texts that the tables have not counted. The sum over
 a text is its log-probability; divided by its bytes it gives bits per byte.
 
-A prediction depends on the last bytes alone, so each distinct byte sequence of a batch is predicted
-once however often it occurs. Tables grow with the corpus and count all training texts; those that
+A prediction depends on the last bytes alone, so a task predicts a distinct byte sequence once however
+often it occurs, as long as it remembers it. Tables grow with the corpus and count all training texts; those that
 refine the weights are added when that is done.
 """
 
@@ -36,6 +36,12 @@ SLOT_TOKENS = 1 << 24
 SLICE = 2 << 20
 # Sequences looked up at once, so that memory does not follow their number.
 LOOKED_UP = 1 << 16
+# Sequences whose scores a task remembers between slices; forgetting them only costs time.
+REMEMBERED = 1 << 20
+# Distinct sequences, by slice of text, that a task adds up before it counts them in its tables.
+ADDED_SEQUENCES = 1 << 20
+# Steps of refining for which the tables are looked up at once.
+STEPS = 128
 # Slots of a counted table that are handed on at once.
 HANDED_ON = 1 << 19
 # Distinct words, by slice of text, that a task adds up at once.
@@ -84,15 +90,46 @@ def table_slots(tokens: int) -> int:
     return round(SLOTS * max(1.0, tokens / SLOT_TOKENS) ** (1 / 3))
 
 
-def _slots(sequences: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each of the eight bits: its value, and every predictor's slot."""
+def _turned(sequences: np.ndarray) -> np.ndarray:
+    """The bytes before the last from the latest to the earliest, then the last.
+
+    In this order sequences that are alike before the last byte are neighbours, next to others that share the latest
+    of these bytes and so most of their slots.
+    """
+    turned = sequences.byteswap()
+    return turned << np.uint64(8) | turned >> np.uint64(56)
+
+
+def _turned_back(turned: np.ndarray) -> np.ndarray:
+    return (turned >> np.uint64(8) | turned << np.uint64(56)).byteswap()
+
+
+def _distinct(sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct sequences, turned and in order, and the place of each given one among them."""
+    found = pa.array(sequences).dictionary_encode()
+    turned = _turned(found.dictionary.to_numpy())
+    order = np.argsort(turned)
+    places = np.empty(len(order), np.int64)
+    places[order] = np.arange(len(order))
+    return turned[order], places[found.indices.to_numpy()]
+
+
+def _slots(sequences: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each of the eight bits: its value, the length of each run of sequences alike before it, and the runs' slots.
+
+    A bit is predicted from what stands before it, so a run has one slot in each predictor's table.
+    """
     last = (sequences & np.uint64(255)).astype(np.int64)
-    contexts = [mix((sequences & _KEEP[order]) >> np.uint64(8) | np.uint64(order << 56)) for order in ORDERS]
+    differ = np.append(np.uint64(1 << 63), sequences[1:] ^ sequences[:-1])[:len(sequences)]
+    new = differ >> np.uint64(8) > 0
+    before, owner = sequences[new], np.cumsum(new) - 1
+    contexts = np.stack([mix((before & _KEEP[order]) >> np.uint64(8) | np.uint64(order << 56)) for order in ORDERS])
+    tables = np.arange(len(ORDERS))[:, None] * size
     for bit in range(8):
-        node = (1 << bit | last >> (8 - bit)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        yield (last >> (7 - bit)) & 1, np.stack([
-            (((context ^ node) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).astype(np.int64) + k * size
-            for k, context in enumerate(contexts)])
+        first = np.flatnonzero(differ >> np.uint64(8 - bit))
+        node = (1 << bit | last[first] >> (8 - bit)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        slots = ((contexts.take(owner[first], axis=1) ^ node) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)
+        yield (last >> (7 - bit)) & 1, np.diff(first, append=len(last)), slots.astype(np.int64) + tables
 
 
 class MixingModel:
@@ -109,8 +146,11 @@ class MixingModel:
         self.levels = (totals > 0).astype(np.int8) + (totals > 10) + (totals > 200)
 
     def _inputs(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        levels = self.levels[slots[-3:]].astype(np.int64)
-        return self.votes[slots].astype(np.float32), levels[0] * 16 + levels[1] * 4 + levels[2]
+        levels = self.levels.take(slots[-3:])
+        return self.votes.take(slots).astype(np.float32), (levels[0] * 16 + levels[1] * 4 + levels[2]).astype(np.int64)
+
+    def _mixed(self, votes: np.ndarray, gate: np.ndarray) -> np.ndarray:
+        return (self.weights.T.take(gate, axis=1) * votes).sum(0)
 
     def refine(self, sequences: np.ndarray, batch: int = 1024, rate: float = 0.01) -> np.ndarray:
         """Move the weights against the error of each prediction, in small steps along the texts.
@@ -118,13 +158,19 @@ class MixingModel:
         Returns how many bits each row of weights has met.
         """
         met = np.zeros(len(self.weights), np.int64)
-        for first in range(0, len(sequences), batch):
-            for value, slots in _slots(sequences[first:first + batch], self.size):
-                votes, gate = self._inputs(slots)
-                error = value - 1 / (1 + np.exp(-np.clip((self.weights[gate].T * votes).sum(0), -20, 20)))
-                for k, steps in enumerate(rate / 16 * error * votes):
-                    self.weights[:, k] += np.bincount(gate, steps, len(met))
-                met += np.bincount(gate, minlength=len(met))
+        # What the tables say does not depend on the weights, so it is looked up for many steps at once.
+        for first in range(0, len(sequences), STEPS * batch):
+            found, where = _distinct(sequences[first:first + STEPS * batch])
+            bits = [(value, np.repeat(np.arange(len(runs)), runs), *self._inputs(slots))
+                    for value, runs, slots in _slots(_turned_back(found), self.size)]
+            for step in range(0, len(where), batch):
+                some = where[step:step + batch]
+                for value, run, all_votes, gates in bits:
+                    votes, gate = all_votes.take(run[some], axis=1), gates[run[some]]
+                    error = value[some] - 1 / (1 + np.exp(-np.clip(self._mixed(votes, gate), -20, 20)))
+                    for k, steps in enumerate(rate / 16 * error * votes):
+                        self.weights[:, k] += np.bincount(gate, steps, len(met))
+                    met += np.bincount(gate, minlength=len(met))
         return met
 
     def log10(self, sequences: np.ndarray) -> np.ndarray:
@@ -132,13 +178,30 @@ class MixingModel:
         # One over the probability. Each of the eight bits is likelier than e**-17, so the product has room.
         out = np.ones(len(sequences))
         for first in range(0, len(sequences), LOOKED_UP):
-            for value, slots in _slots(sequences[first:first + LOOKED_UP], self.size):
-                votes, gate = self._inputs(slots)
-                total = np.clip((self.weights[gate].T * votes).sum(0), -16, 16)
+            for value, runs, slots in _slots(sequences[first:first + LOOKED_UP], self.size):
+                total = np.repeat(np.clip(self._mixed(*self._inputs(slots)), -16, 16), runs)
                 out[first:first + LOOKED_UP] *= 1 + np.exp(np.where(value, -total, total)).astype(np.float64)
         return -np.log10(out)
 
 
+class Remembered:
+    """Log-probabilities by a model, each distinct sequence predicted once until too many are remembered."""
+
+    def __init__(self, model: MixingModel):
+        self.model, self.turned, self.scores = model, np.zeros(0, np.uint64), np.zeros(0)
+
+    def log10(self, sequences: np.ndarray) -> np.ndarray:
+        """What ``MixingModel.log10`` gives."""
+        found, where = _distinct(sequences)
+        if len(self.turned) > REMEMBERED:
+            self.turned, self.scores = self.turned[:0], self.scores[:0]
+        at = np.searchsorted(self.turned, found)
+        new = np.append(self.turned, np.uint64(2**64 - 1))[at] != found
+        self.scores = np.insert(self.scores, at[new], self.model.log10(_turned_back(found[new])))
+        self.turned = np.insert(self.turned, at[new], found[new])
+        return self.scores[at + np.cumsum(new) - new][where]
+
+
 def _prepared(batch: pa.RecordBatch, limit: int = SLICE) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     data, offsets = text_bytes(batch.column("text"))
     for i, j in text_slices(offsets, limit):
@@ -195,21 +258,31 @@ def learn(training: DataFrame, slots: int = SLOTS) -> MixingModel:
 
 def _count(texts: DataFrame, ones: np.ndarray, totals: np.ndarray) -> None:
     """Add what the texts hold to the tables."""
-    size = len(totals)
+    slots = len(totals)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, ones = (np.zeros(size, np.int32) for _ in range(2))
+        totals, ones = (np.zeros(slots, np.int32) for _ in range(2))
+        waiting, size = [], 0
         for sequences in _gathered(batches):
-            _add(sequences, ones, totals)
+            waiting.append(np.unique(_turned(sequences), return_counts=True))
+            size += len(waiting[-1][0])
+            if size > ADDED_SEQUENCES:
+                waiting = [_added(waiting)]
+                size = len(waiting[0][0])
+                if size > ADDED_SEQUENCES // 2:
+                    _enter(*waiting[0], ones, totals)
+                    waiting, size = [], 0
+        if waiting:
+            _enter(*_added(waiting), ones, totals)
         yield from _filled(ones, totals)
 
     # Every task hands on a table of its own, so there are no more of them than run at the same time.
     found = (texts.select("text").coalesce(texts.sparkSession.sparkContext.defaultParallelism)
              .mapInArrow(run, "slot int, ones int, total int")
              .groupBy("slot").agg(F.sum("ones").cast("float").alias("ones"), F.sum("total").cast("float").alias("total")).toArrow())
-    slots = found.column("slot").to_numpy()
-    ones[slots] += found.column("ones").to_numpy()
-    totals[slots] += found.column("total").to_numpy()
+    at = found.column("slot").to_numpy()
+    ones[at] += found.column("ones").to_numpy()
+    totals[at] += found.column("total").to_numpy()
 
 
 def _filled(ones: np.ndarray, totals: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -221,16 +294,27 @@ def _filled(ones: np.ndarray, totals: np.ndarray) -> Iterator[pa.RecordBatch]:
 
 def _add(sequences: np.ndarray, ones: np.ndarray, totals: np.ndarray) -> None:
     """Count every bit of the last bytes in its slots."""
-    # With the last byte highest, neighbours share their latest bytes and so most of their slots.
-    found, times = np.unique(sequences.byteswap(), return_counts=True)
-    found, times = found.byteswap(), times.astype(totals.dtype)
-    for first in range(0, len(found), LOOKED_UP):
+    _enter(*np.unique(_turned(sequences), return_counts=True), ones, totals)
+
+
+def _enter(turned: np.ndarray, times: np.ndarray, ones: np.ndarray, totals: np.ndarray) -> None:
+    """Count every bit of the last bytes of distinct sequences, turned and in order, as often as they were met."""
+    times = times.astype(totals.dtype)
+    for first in range(0, len(turned), LOOKED_UP):
         some = times[first:first + LOOKED_UP]
-        for value, slots in _slots(found[first:first + LOOKED_UP], len(totals) // len(ORDERS)):
-            one = np.flatnonzero(value)
+        for value, runs, slots in _slots(_turned_back(turned[first:first + LOOKED_UP]), len(totals) // len(ORDERS)):
+            starts = np.cumsum(runs) - runs
+            met, set_ = (np.add.reduceat(n, starts, dtype=n.dtype) for n in (some, some * value.astype(some.dtype)))
+            one = np.flatnonzero(set_)
             for row in slots:
-                np.add.at(totals, row, some)
-                np.add.at(ones, row[one], some[one])
+                np.add.at(totals, row, met)
+                np.add.at(ones, row[one], set_[one])
+
+
+def _added(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in order with the sums of their counts."""
+    codes, where = np.unique(np.concatenate([c for c, _ in counts]), return_inverse=True)
+    return codes, np.bincount(where, np.concatenate([n for _, n in counts])).astype(np.int64)
 
 
 def word_counts(training: DataFrame) -> DataFrame:
@@ -238,22 +322,18 @@ def word_counts(training: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
 
-        def added() -> tuple[np.ndarray, np.ndarray]:
-            codes, where = np.unique(np.concatenate([c for c, _ in waiting]), return_inverse=True)
-            return codes, np.bincount(where, np.concatenate([n for _, n in waiting])).astype(np.int64)
-
         for batch in batches:
             for _, codes, _ in _words(batch):
                 waiting.append(np.unique(codes, return_counts=True))
                 size += len(waiting[-1][0])
                 if size > ADDED_WORDS:
-                    waiting = [added()]
+                    waiting = [_added(waiting)]
                     size = len(waiting[0][0])
                     if size > ADDED_WORDS // 2:
                         yield pa.RecordBatch.from_pydict({"code": waiting[0][0].view(np.int64), "n": waiting[0][1]})
                         waiting, size = [], 0
         if waiting:
-            codes, n = added()
+            codes, n = _added(waiting)
             yield pa.RecordBatch.from_pydict({"code": codes.view(np.int64), "n": n})
 
     return training.select("text").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
@@ -293,12 +373,12 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, logs, model = shared.value
+        remembered = Remembered(model)
         for batch in batches:
             for (i, j), found, bounds in _words(batch):
                 part = batch.slice(i, j - i)
                 (_, _, data, offsets), = _prepared(part)
-                sequences, where = np.unique(_sequences(data, offsets).byteswap(), return_inverse=True)
-                scores = np.add.reduceat(model.log10(sequences.byteswap())[where], offsets[:-1])
+                scores = np.add.reduceat(remembered.log10(_sequences(data, offsets)), offsets[:-1])
                 at = np.minimum(np.searchsorted(held, found), max(0, len(held) - 1))
                 known = held[at] == found if len(held) else np.zeros(len(found), bool)
                 sums = np.concatenate([[0.0], np.cumsum(np.where(known, logs[at] if len(held) else 0.0, 0.0))])

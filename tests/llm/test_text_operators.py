@@ -233,6 +233,38 @@ def test_sequences_are_looked_up_in_blocks(monkeypatch):
     assert np.allclose(text_likelihood.MixingModel(*again).log10(sequences), whole, rtol=1e-9) and max(met) == 64
 
 
+@pytest.mark.parametrize("remembered", [1 << 20, 100])
+def test_sequences_met_again_are_not_predicted_again(monkeypatch, remembered):
+    monkeypatch.setattr(text_likelihood, "REMEMBERED", remembered)
+    random, size = np.random.default_rng(6), 1 << 12
+    texts = [random.choice(random.integers(0, 1 << 48, 300, dtype=np.uint64), 2000) for _ in range(2)]
+    texts = [texts[0], texts[1], np.concatenate(texts), texts[0][:1]]
+    tables = np.zeros((2, 5 * size), np.float32)
+    text_likelihood._add(np.concatenate(texts), *tables)
+    model, predicted = text_likelihood.MixingModel(*tables), []
+    alone = {code: model.log10(np.array([code]))[0] for code in np.unique(np.concatenate(texts))}
+    log10 = model.log10
+    monkeypatch.setattr(model, "log10", lambda some: predicted.append(len(some)) or log10(some))
+    scores = text_likelihood.Remembered(model)
+    for text in texts:
+        assert np.allclose(scores.log10(text), [alone[code] for code in text], rtol=1e-9)
+    assert remembered == 100 or sum(predicted) == len(alone)
+
+
+def test_sequences_alike_so_far_share_their_slots():
+    sequences = np.array([[ord(a) << 8 | ord(b) for b in "abcdefgh"] for a in "xy"], np.uint64).ravel()
+    found = [slots.shape[1] for _, _, slots in text_likelihood._slots(sequences, 1 << 10)]
+    assert found == [2, 2, 2, 2, 2, 4, 6, 10]
+
+
+def test_texts_are_counted_alike_however_often_sums_are_entered(docs, monkeypatch):
+    whole = text_likelihood.learn(docs, slots=1 << 12)
+    monkeypatch.setattr(text_likelihood, "ADDED_SEQUENCES", 1)
+    monkeypatch.setattr(text_likelihood, "SLICE", 1 << 10)
+    again = text_likelihood.learn(docs, slots=1 << 12)
+    assert (again.votes == whole.votes).all() and (again.levels == whole.levels).all()
+
+
 def test_counted_tables_are_handed_on_in_pieces():
     totals = np.ones(1 << 22, np.int32)
     totals[::3] = 0
